@@ -147,3 +147,48 @@ def validate_resource(payloads: DataFrame) -> DataFrame:
               .when(~F.coalesce(mem_ok, F.lit(False)), "bad_memory")
               .when(~(number_ok("cpu_usage") & number_ok("battery_level")), "bad_number"))
     return payloads.withColumn("reason", reason)
+
+
+RESEND_WINDOW_SECONDS = 10
+
+
+def mark_resends(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS,
+                 bucket_seconds: int = 600) -> DataFrame:
+    """Add ``resend``: whether a record repeats the previous record of its group.
+
+    Groups are ``(topic, key, value)``, byte-exact, NULL forming its own group. Within a
+    group in ``(timestamp, partition, offset)`` order, a record is a resend when it comes
+    at most ``window_seconds`` after the previous record of the group. A group of copies
+    may be huge, so the ordered scan is bucketed by time (see ``operators.ordered``).
+    """
+    from fleetlens.operators import ordered
+
+    keys = ["topic", "key", "value"]
+    order = ["timestamp", "partition", "offset"]
+    rows = messages.withColumn("_bucket", ordered.time_bucket("timestamp", bucket_seconds))
+    with_prev = ordered.previous_row(rows, keys, "_bucket", order, ["timestamp"])
+    gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    return (with_prev.withColumn(
+        "resend", F.coalesce(gap_us <= F.lit(int(window_seconds * 1_000_000)), F.lit(False)))
+        .drop("prev_timestamp"))
+
+
+def message_dedup(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS,
+                  bucket_seconds: int = 600) -> DataFrame:
+    """Records that are not producer resends, with how many resends followed each."""
+    from fleetlens.operators import ordered
+
+    keys = ["topic", "key", "value"]
+    order = ["timestamp", "partition", "offset"]
+    marked = mark_resends(messages, window_seconds, bucket_seconds)
+    numbered = ordered.running_sum(marked, keys, "_bucket", order,
+                                   (~F.col("resend")).cast("int"), "_kept_no")
+    # Each kept record opens a run of resends; the run count minus one is its resends.
+    runs = numbered.groupBy(*keys, "_kept_no").agg(
+        F.min_by(F.struct("partition", "offset", "timestamp"),
+                 F.when(~F.col("resend"), F.struct(*order))).alias("kept"),
+        F.count_if("resend").alias("resent"))
+    return runs.select("topic", F.col("kept.partition").alias("partition"),
+                       F.col("kept.offset").alias("offset"),
+                       F.col("kept.timestamp").alias("timestamp"),
+                       F.col("value").cast("string").alias("value"), "resent")

@@ -45,6 +45,16 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    """Left-join per-bucket carries back on ``(keys, bucket)``; NULL keys match NULL keys."""
+    names = [*keys, bucket]
+    renamed = carry.select(*[F.col(n).alias(f"_carry_key{i}") for i, n in enumerate(names)],
+                           *[c for c in carry.columns if c not in names])
+    cond = [df[n].eqNullSafe(renamed[f"_carry_key{i}"]) for i, n in enumerate(names)]
+    return df.join(renamed, cond, "left").drop(
+        *[f"_carry_key{i}" for i in range(len(names))])
+
+
 def running_max(df: DataFrame, keys: Sequence[str], bucket: str,
                 order: Sequence[str | Column], value: str | Column, out: str,
                 include_current: bool = True) -> DataFrame:
@@ -62,8 +72,8 @@ def running_max(df: DataFrame, keys: Sequence[str], bucket: str,
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select(*keys, bucket,
                               F.max("_bucket_max").over(across).alias("_carry_max"))
-    return (df.withColumn("_local_max", F.max(value).over(inner))
-            .join(carry, [*keys, bucket], "left")
+    return (_join_carry(df.withColumn("_local_max", F.max(value).over(inner)),
+                        carry, keys, bucket)
             .withColumn(out, F.greatest("_local_max", "_carry_max"))
             .drop("_local_max", "_carry_max"))
 
@@ -80,8 +90,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], bucket: str,
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.select(*keys, bucket,
                               F.sum("_bucket_sum").over(across).alias("_carry_sum"))
-    return (df.withColumn("_local_sum", F.sum(value).over(inner))
-            .join(carry, [*keys, bucket], "left")
+    return (_join_carry(df.withColumn("_local_sum", F.sum(value).over(inner)),
+                        carry, keys, bucket)
             .withColumn(out, F.col("_local_sum") + F.coalesce("_carry_sum", F.lit(0)))
             .drop("_local_sum", "_carry_sum"))
 
@@ -102,8 +112,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], bucket: str,
         *keys, bucket,
         F.lag("_bucket_last").over(Window.partitionBy(*keys).orderBy(bucket))
         .alias("_carry_row"))
-    out = (df.withColumn("_local_prev", F.lag(row).over(inner))
-           .join(carry, [*keys, bucket], "left")
+    out = (_join_carry(df.withColumn("_local_prev", F.lag(row).over(inner)),
+                       carry, keys, bucket)
            .withColumn("_prev_row", F.coalesce("_local_prev", "_carry_row")))
     for f in fields:
         out = out.withColumn(prefix + f, F.col("_prev_row")[f])

@@ -87,3 +87,107 @@ def logcat_records(spark: SparkSession, root: str) -> DataFrame:
 def error_log_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Log lines encoded as JSON strings, with a decoding check."""
     return L.error_log_payloads(_lines(spark, root))
+
+
+def _folder(spark: SparkSession, job: str, root: str) -> str:
+    from fleetlens.session import job_folder, table_path
+
+    return job_folder(spark, job, table_path(root, "device_lines"))
+
+
+def _publish(spark: SparkSession, payloads: DataFrame, topic: str, path: str) -> DataFrame:
+    """Publish keyed payloads to the file-backed topic at ``path``; a rerun adds nothing.
+
+    Records are merged by ``(topic, key, offset)``: the offset is the device's seq, so
+    republishing the same lines replaces them instead of repeating them.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetlens.sources import marts
+
+    records = payloads.select(
+        F.col("device_id").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+        F.pmod(F.hash("device_id"), F.lit(8)).cast("int").alias("partition"),
+        F.col("seq").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    return marts.merge_into(spark, path, records, ["topic", "key", "offset"])
+
+
+def captures_to_resource_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Turn capture lines into resource messages and publish them keyed by device.
+
+    Returns the published messages as ``(device_id, seq, payload)``.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetlens import schemas
+
+    payloads = R.resource_payloads(R.resource_samples(_lines(spark, root)))
+    topic = _publish(spark, payloads, schemas.RESOURCE_TOPIC,
+                     f"{_folder(spark, 'captures_to_resource_topic', root)}/topic")
+    return topic.select(F.col("key").cast("string").alias("device_id"),
+                        F.col("offset").alias("seq"),
+                        F.col("value").cast("string").alias("payload"))
+
+
+def captures_to_error_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Publish error lines naming an installed package, JSON-encoded with their newline."""
+    from pyspark.sql import functions as F
+
+    from fleetlens import schemas
+    from fleetlens.functions import codecs
+
+    payloads = L.package_error_lines(_lines(spark, root)).select(
+        "device_id", "seq",
+        codecs.encode_json_string(F.concat(F.col("line"), F.lit("\n"))).alias("payload"))
+    topic = _publish(spark, payloads, schemas.ERROR_TOPIC,
+                     f"{_folder(spark, 'captures_to_error_topic', root)}/topic")
+    return topic.select(F.col("key").cast("string").alias("device_id"),
+                        F.col("offset").alias("seq"),
+                        F.col("value").cast("string").alias("payload"))
+
+
+def captures_to_live_status(spark: SparkSession, root: str) -> DataFrame:
+    """End to end in batch: capture lines -> resource messages -> mart -> live status.
+
+    Each sample is serialised as the collector's message, parsed as the mart job does
+    (memory through 32-bit floats), reduced to the newest sample per device and
+    formatted as the dashboard prints it.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions import codecs
+    from fleetlens.operators import feeds as FD
+
+    payloads = R.resource_payloads(R.resource_samples(_lines(spark, root)))
+    parsed = codecs.parse_resource(F.col("payload"))
+    docs = payloads.select(
+        "device_id", "seq", parsed["created_at"].alias("created_at"),
+        codecs.memory_array(parsed["memory_info"]).alias("memory_info"),
+        parsed["cpu_usage"].alias("cpu_usage"), parsed["battery_level"].alias("battery_level"))
+    latest = (docs.groupBy("device_id")
+              .agg(F.max_by(F.struct(*FD.DOCUMENT_FIELDS), F.col("seq")).alias("d"))
+              .select("device_id", "d.*"))
+    return FD.format_status(latest)
+
+
+def capture_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest capture lines into a channel-partitioned table, quarantining invalid rows.
+
+    Runs as a checkpointed stream over the capture files, so a restart ingests each
+    file once. Returns the valid table.
+    """
+    from fleetlens.sources.tables import stream_table
+    from fleetlens.streaming import ingest
+
+    prepare(spark)
+    folder = _folder(spark, "capture_ingest", root)
+    for q in ingest.capture_ingest(stream_table(spark, root, "device_lines"),
+                                   f"{folder}/table", f"{folder}/quarantine",
+                                   f"{folder}/checkpoint"):
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+    return spark.read.parquet(f"{folder}/table").select(
+        "device_id", "seq", "captured_at", "channel", "line")
