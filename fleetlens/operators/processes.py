@@ -32,15 +32,18 @@ def process_cpu_leaders(processes: DataFrame, k: int = 50) -> DataFrame:
     """Process names ranked fleet-wide by mean CPU share; the top ``k``.
 
     The per-name grouping is partially aggregated; the top ``k`` is taken with a bounded
-    sort (``TakeOrderedAndProject``), and only those ``k`` rows are numbered.
+    sort (``TakeOrderedAndProject``), and only those ``k`` rows are numbered. Shares
+    carry one decimal, so the mean is summed in decimal: the ranking is exact and does not
+    depend on the order in which partial sums meet.
     """
     stats = (distinct_processes(processes)
              .where(F.col("name").isNotNull() & F.col("cpu_pct").isNotNull())
              .groupBy("name")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("device_id").alias("devices"),
+                  F.avg(F.col("cpu_pct").cast("decimal(20,1)")).alias("mean"),
                   F.avg("cpu_pct").alias("avg_cpu"), F.max("cpu_pct").alias("max_cpu")))
-    top = stats.orderBy(F.col("avg_cpu").desc(), F.col("name")).limit(k)
+    top = stats.orderBy(F.col("mean").desc(), F.col("name")).limit(k)
     ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("avg_cpu").desc(), F.col("name"))))
+        "rank", F.row_number().over(Window.orderBy(F.col("mean").desc(), F.col("name"))))
     return ranked.select(F.col("rank").cast("int"), "name", "rows", "devices", "avg_cpu",
                          "max_cpu")
