@@ -5,7 +5,7 @@ WITH r AS (
                 THEN regexp_replace(split_part(line, ':', 2), '^\s+|\s+$', '', 'g') END AS lv
     FROM device_lines
     WHERE channel = 'battery' AND contains(line, 'level') AND captured_at IS NOT NULL),
-l AS (SELECT device_id, seq, captured_at, CAST(captured_at AS DATE) AS day,
+l AS (SELECT device_id, seq, captured_at, CAST(timezone('UTC', captured_at) AS DATE) AS day,
              TRY_CAST(lv AS BIGINT) AS level FROM r WHERE regexp_matches(lv, '^\d+$')),
 g AS (SELECT device_id, day, count(*) AS readings,
              arg_min(level, (captured_at, seq)) AS first_level,

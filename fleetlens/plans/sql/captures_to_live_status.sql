@@ -22,7 +22,7 @@ m AS (
     SELECT *, regexp_extract(tline, 'Mem:\s+(\d+)K total,\s+(\d+)K used,\s+(\d+)K free',
                              ['t', 'u', 'f']) AS mem FROM g),
 v AS (
-    SELECT device_id, poll_id AS seq, strftime(tat, '%Y-%m-%d %H:%M:%S') AS time,
+    SELECT device_id, poll_id AS seq, strftime(timezone('UTC', tat), '%Y-%m-%d %H:%M:%S') AS time,
            regexp_replace(split_part(cline, '%', 1), '^\s+|\s+$', '', 'g') AS cpu,
            CASE WHEN contains(bline, ':')
                 THEN regexp_replace(split_part(bline, ':', 2), '^\s+|\s+$', '', 'g') END AS battery,

@@ -3,7 +3,7 @@ WITH r AS (
     SELECT key, value, min(("timestamp", "partition", "offset")) AS f
     FROM topic_messages WHERE topic = 'Android_System_Resource' AND key IS NOT NULL
     GROUP BY key, value),
-p AS (SELECT decode(key) AS device_id, CAST(f[1] AS DATE) AS day,
+p AS (SELECT decode(key) AS device_id, CAST(timezone('UTC', f[1]) AS DATE) AS day,
              CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v FROM r),
 x AS (
     SELECT device_id, day,

@@ -8,7 +8,7 @@ e AS (
            regexp_extract(line, '^\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\s+(?:\d+\s+\d+\s+)?([VDIWEF]) ',
                           1) AS priority
     FROM device_lines WHERE channel = 'logcat' AND captured_at IS NOT NULL)
-SELECT CAST(e.captured_at AS DATE) AS day, pk.package,
+SELECT CAST(timezone('UTC', e.captured_at) AS DATE) AS day, pk.package,
        CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT e.device_id) AS BIGINT) AS devices,
        CAST(count(*) FILTER (WHERE priority = 'F') AS BIGINT) AS fatal
 FROM e JOIN pk ON pk.device_id = e.device_id AND contains(e.line, pk.package)

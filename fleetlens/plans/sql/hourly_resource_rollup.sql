@@ -15,7 +15,7 @@ x AS (
            json_extract_string(v, '$.cpu_usage') AS cpu_t,
            json_extract_string(v, '$.battery_level') AS bat_t
     FROM p)
-SELECT device_id, date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS samples,
+SELECT device_id, date_trunc('hour', timezone('UTC', ts)) AS hour, CAST(count(*) AS BIGINT) AS samples,
        CAST(count(*) FILTER (WHERE used_gb IS NOT NULL AND total_gb > 0) AS BIGINT) AS mem_samples,
        avg(used_gb / total_gb) FILTER (WHERE used_gb IS NOT NULL AND total_gb > 0) AS avg_used_ratio,
        max(used_gb) AS max_used_gb,
