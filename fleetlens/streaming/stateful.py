@@ -1,0 +1,256 @@
+"""Per-device (or per-group) state with ``applyInPandasWithState``.
+
+Each function here turns a stream into a stateful stream; the caller picks the sink.
+Every group's state is small and bounded: one open poll, one alert, the sessions still
+inside the lateness horizon, or one timestamp per resend group. Rows reach the Python
+functions already projected to the few columns they need, with times as epoch
+microseconds, so the Arrow batches stay narrow.
+
+The stream must deliver each device's rows in seq order (a device's captures are
+appended in arrival order). Repeated rows are identical copies: a row whose seq is not
+above the last seq the device's state has seen is skipped.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleetlens.functions import text
+from fleetlens.operators import lines as L
+
+# The state functions travel with the job by value, so Python workers need not have this
+# package installed (a checkout submitted from the driver alone still runs).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Trigger reading of the streaming sample job: total and used kilobytes only.
+TOTAL_USED_PATTERN = r"Mem:\s+(\d+)K total,\s+(\d+)K used,"
+
+
+def _fresh(pdf: pd.DataFrame, last_seq: int | None) -> pd.DataFrame:
+    """Rows of one batch in seq order, copies and already-seen seqs removed."""
+    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
+    return pdf if last_seq is None else pdf[pdf["seq"] > last_seq]
+
+
+# ----------------------------------------------------------------------------- samples
+
+SAMPLE_SCHEMA = ("device_id string, seq bigint, total_kb bigint, used_kb bigint, "
+                 "cpu_usage string, battery_level string")
+SAMPLE_STATE = ("last_seq bigint, poll_seq bigint, total_kb bigint, used_kb bigint, "
+                "cpu_usage string, battery_level string, has_cpu boolean, has_battery boolean")
+
+
+def _assemble_polls(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    (device,) = key
+    (last_seq, poll_seq, total, used, cpu, battery, has_cpu, has_battery) = (
+        state.get if state.exists else (None, None, None, None, None, None, False, False))
+    rows = pd.concat(list(batches), ignore_index=True)
+    out, changed = [], False
+    for r in _fresh(rows, last_seq).itertuples(index=False):
+        last_seq = int(r.seq)
+        if r.kind == "trigger":
+            if poll_seq is not None and changed:
+                out.append((device, poll_seq, total, used, cpu, battery))
+            poll_seq, total, used = int(r.seq), r.total_kb, r.used_kb
+            cpu = battery = None
+            has_cpu = has_battery = False
+            changed = True
+        elif poll_seq is None:
+            continue
+        elif r.kind == "cpu" and not has_cpu:
+            cpu, has_cpu, changed = r.reading, True, True
+        elif r.kind == "battery" and not has_battery:
+            battery, has_battery, changed = r.reading, True, True
+    if poll_seq is not None and changed:
+        out.append((device, poll_seq, total, used, cpu, battery))
+    state.update((last_seq, poll_seq, _int(total), _int(used), cpu, battery, has_cpu,
+                  has_battery))
+    if out:
+        yield pd.DataFrame(out, columns=["device_id", "seq", "total_kb", "used_kb",
+                                         "cpu_usage", "battery_level"]).astype(
+            {"total_kb": "Int64", "used_kb": "Int64"})
+
+
+def _int(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
+def assemble_samples(lines: DataFrame) -> DataFrame:
+    """Resource samples from a capture stream, holding one open poll per device.
+
+    The open poll is re-emitted whenever it changes (update mode), so a sink keyed by
+    ``(device_id, seq)`` holds every poll in its latest form, the last one included.
+    """
+    kind = (F.when(L.is_trigger(), "trigger").when(L.is_cpu_probe(), "cpu")
+            .when(L.is_battery_probe(), "battery"))
+    reading = (F.when(F.col("kind") == "cpu", text.cpu_text("line"))
+               .when(F.col("kind") == "battery", text.battery_text("line")))
+    rows = (lines.withColumn("kind", kind).where(F.col("kind").isNotNull())
+            .select("device_id", "seq", "kind", reading.alias("reading"),
+                    F.when(F.col("kind") == "trigger",
+                           text.extract_long("line", TOTAL_USED_PATTERN, 1)).alias("total_kb"),
+                    F.when(F.col("kind") == "trigger",
+                           text.extract_long("line", TOTAL_USED_PATTERN, 2)).alias("used_kb")))
+    return rows.groupBy("device_id").applyInPandasWithState(
+        _assemble_polls, SAMPLE_SCHEMA, SAMPLE_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+# ---------------------------------------------------------------------- battery alerts
+
+ALERT_SCHEMA = "device_id string, start_seq bigint, start_at_us bigint, end_seq bigint"
+ALERT_STATE = ("last_seq bigint, prev_level bigint, open_seq bigint, open_at_us bigint")
+
+
+def _track_alerts(threshold: int):
+    def track(key: tuple, batches: Iterator[pd.DataFrame],
+              state: GroupState) -> Iterator[pd.DataFrame]:
+        (device,) = key
+        last_seq, prev, open_seq, open_at = state.get if state.exists else (None, None, None, None)
+        rows = pd.concat(list(batches), ignore_index=True)
+        out = {}
+        for r in _fresh(rows, last_seq).itertuples(index=False):
+            last_seq, level = int(r.seq), int(r.level)
+            if level <= threshold and open_seq is None and (prev is None or prev > threshold):
+                open_seq, open_at = last_seq, _int(r.captured_us)
+                out[open_seq] = (device, open_seq, open_at, None)
+            elif level > threshold and open_seq is not None:
+                out[open_seq] = (device, open_seq, open_at, last_seq)
+                open_seq = open_at = None
+            prev = level
+        state.update((last_seq, prev, open_seq, open_at))
+        if out:
+            yield pd.DataFrame(list(out.values()), columns=[
+                "device_id", "start_seq", "start_at_us", "end_seq"]).astype(
+                {"start_at_us": "Int64", "end_seq": "Int64"})
+    return track
+
+
+def track_low_battery(lines: DataFrame, threshold: int = 15) -> DataFrame:
+    """Low-battery alerts from a capture stream: one row of state per device.
+
+    An alert is emitted when it opens (``end_seq`` NULL) and again when it closes, so a
+    sink keyed by ``(device_id, start_seq)`` updates it in place.
+    """
+    readings = (lines.where(L.is_battery_probe())
+                .select("device_id", "seq", F.unix_micros("captured_at").alias("captured_us"),
+                        text.digits_or_null(text.battery_text("line")).alias("level"))
+                .where(F.col("level").isNotNull()))
+    return (readings.groupBy("device_id")
+            .applyInPandasWithState(_track_alerts(threshold), ALERT_SCHEMA, ALERT_STATE,
+                                    "update", GroupStateTimeout.NoTimeout)
+            .select("device_id", "start_seq",
+                    F.timestamp_micros("start_at_us").alias("start_at"), "end_seq"))
+
+
+# ------------------------------------------------------------------------ crash sessions
+
+SESSION_SCHEMA = ("device_id string, start_us bigint, end_us bigint, lines bigint, "
+                  "fatal bigint, removed boolean")
+SESSION_STATE = "last_seq bigint, sessions string"
+
+
+def _sessionize(gap_us: int, horizon_us: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        (device,) = key
+        last_seq, raw = state.get if state.exists else (None, "[]")
+        sessions = [list(s) for s in json.loads(raw)]   # [start, end, lines, fatal]
+        rows = pd.concat(list(batches), ignore_index=True)
+        fresh = _fresh(rows, last_seq)
+        if len(fresh):
+            last_seq = int(fresh["seq"].max())
+        before = {s[0]: tuple(s) for s in sessions}
+        for r in fresh.sort_values(["captured_us", "seq"]).itertuples(index=False):
+            t, fatal = int(r.captured_us), int(r.fatal)
+            near = [s for s in sessions if s[0] - gap_us < t < s[1] + gap_us]
+            merged = [min([t] + [s[0] for s in near]), max([t] + [s[1] for s in near]),
+                      1 + sum(s[2] for s in near), fatal + sum(s[3] for s in near)]
+            sessions = [s for s in sessions if s not in near] + [merged]
+        after = {s[0]: tuple(s) for s in sessions}
+        out = [(device, s[0], s[1], s[2], s[3], False)
+               for k, s in after.items() if before.get(k) != s]
+        out += [(device, k, s[1], s[2], s[3], True) for k, s in before.items() if k not in after]
+        # Sessions ending before the lateness horizon can no longer change.
+        newest = max((s[1] for s in sessions), default=0)
+        kept = sorted(s for s in sessions if s[1] >= newest - horizon_us)
+        state.update((last_seq, json.dumps(kept)))
+        if out:
+            yield pd.DataFrame(out, columns=["device_id", "start_us", "end_us", "lines",
+                                             "fatal", "removed"])
+    return run
+
+
+def sessionize_errors(lines: DataFrame, gap_seconds: int = 300,
+                      horizon_seconds: int = 86_400) -> DataFrame:
+    """Crash sessions from a capture stream, merged as late lines arrive.
+
+    A session whose start changes (it was extended backwards or merged into another) is
+    emitted with ``removed`` under its old start, so a sink keyed by
+    ``(device_id, start_us)`` drops it. Sessions older than ``horizon_seconds`` before
+    the device's newest line are closed and leave the state.
+    """
+    errs = (lines.where((F.col("channel") == "logcat") & F.col("captured_at").isNotNull())
+            .select("device_id", "seq", F.unix_micros("captured_at").alias("captured_us"),
+                    text.log_priority("line").alias("priority"))
+            .where(F.col("priority").isin("E", "F"))
+            .select("device_id", "seq", "captured_us",
+                    (F.col("priority") == "F").cast("int").alias("fatal")))
+    return errs.groupBy("device_id").applyInPandasWithState(
+        _sessionize(gap_seconds * 1_000_000, horizon_seconds * 1_000_000),
+        SESSION_SCHEMA, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+# -------------------------------------------------------------------------- resend dedup
+
+DEDUP_SCHEMA = "topic string, partition int, offset bigint, timestamp_us bigint, value binary"
+DEDUP_STATE = "last_us bigint"
+
+
+def _drop_resends(window_us: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        topic, _, value = key
+        (last,) = state.get if state.exists else (None,)
+        rows = (pd.concat(list(batches), ignore_index=True)
+                .sort_values(["timestamp_us", "partition", "offset"], kind="stable"))
+        keep = []
+        for r in rows.itertuples(index=False):
+            t = int(r.timestamp_us)
+            if last is None or t - last > window_us:
+                keep.append((topic, int(r.partition), int(r.offset), t, value))
+            last = t
+        state.update((last,))
+        state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
+        if keep:
+            yield pd.DataFrame(keep, columns=["topic", "partition", "offset", "timestamp_us",
+                                              "value"])
+    return run
+
+
+def drop_resends(messages: DataFrame, window_seconds: float = 10,
+                 lateness: str = "1 hour") -> DataFrame:
+    """Topic records without producer resends (same topic, key and value within
+    ``window_seconds`` of the previous copy). A group's state is one timestamp and leaves
+    when the watermark passes the end of its resend window."""
+    rows = (messages.withWatermark("timestamp", lateness)
+            .select("topic", "key", "value", "partition", "offset", "timestamp",
+                    F.unix_micros("timestamp").alias("timestamp_us")))
+    return (rows.groupBy("topic", "key", "value")
+            .applyInPandasWithState(_drop_resends(int(window_seconds * 1_000_000)),
+                                    DEDUP_SCHEMA, DEDUP_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout)
+            .select("topic", "partition", "offset",
+                    F.timestamp_micros("timestamp_us").alias("timestamp"),
+                    F.col("value").cast("string").alias("value")))
