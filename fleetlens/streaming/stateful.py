@@ -231,8 +231,12 @@ def _drop_resends(window_us: int):
             if last is None or t - last > window_us:
                 keep.append((topic, int(r.partition), int(r.offset), t, value))
             last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
+        expiry_ms = last // 1000 + window_us // 1000 + 1
+        if expiry_ms <= state.getCurrentWatermarkMs():
+            state.remove()
+        else:
+            state.update((last,))
+            state.setTimeoutTimestamp(expiry_ms)
         if keep:
             yield pd.DataFrame(keep, columns=["topic", "partition", "offset", "timestamp_us",
                                               "value"])
