@@ -27,8 +27,9 @@ def lines_df(spark, rows):
 
 
 def one(df, col):
-    name = col if isinstance(col, str) else df.columns[col]
-    return [r[0] for r in df.select(name).collect()]
+    if not isinstance(col, str):
+        return [r[col] for r in df.collect()]
+    return [r[0] for r in df.select(col).collect()]
 
 
 @pytest.mark.parametrize("line, expected", [
