@@ -29,10 +29,10 @@ def low_battery_alerts(lines: DataFrame, threshold: int = LOW_BATTERY,
     previous reading was above it (or absent) and ends at the next reading above it
     (``end_seq`` NULL while open). ``min_level`` is the lowest level during the alert.
     """
-    readings = (R.battery_levels(lines)
+    readings = (R.battery_levels(lines, distinct=False)
                 .withColumn("_bucket", ordered.seq_bucket("seq", width))
                 .transform(lambda df: ordered.previous_row(
-                    df, ["device_id"], "_bucket", ["seq"], ["level"]))
+                    df, ["device_id"], "_bucket", ["seq"], ["level"], distinct_on=["seq"]))
                 .withColumn("low", F.col("level") <= threshold)
                 .withColumn("starts", F.col("low") & F.coalesce(
                     F.col("prev_level") > threshold, F.lit(True))))
@@ -59,7 +59,6 @@ def memory_pressure_episodes(lines: DataFrame, share: float = PRESSURE_SHARE,
     kb = text.memory_kb("line")
     samples = (lines.where(L.is_trigger())
                .select("device_id", "seq", "line")
-               .transform(L.distinct_lines)
                .select("device_id", "seq", kb[0].alias("total"), kb[1].alias("used"))
                .where(F.col("total").isNotNull())
                .withColumn("hot", F.col("used") > F.lit(share) * F.col("total"))
@@ -67,7 +66,7 @@ def memory_pressure_episodes(lines: DataFrame, share: float = PRESSURE_SHARE,
     # Every cool sample ends a run, so hot samples sharing a count of earlier cool samples
     # form one run.
     runs = ordered.running_sum(samples, ["device_id"], "_bucket", ["seq"],
-                               (~F.col("hot")).cast("int"), "run_no")
+                               (~F.col("hot")).cast("int"), "run_no", distinct_on=["seq"])
     return (runs.where("hot")
             .groupBy("device_id", "run_no")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
@@ -77,13 +76,17 @@ def memory_pressure_episodes(lines: DataFrame, share: float = PRESSURE_SHARE,
             .drop("run_no"))
 
 
-def error_lines(lines: DataFrame) -> DataFrame:
-    """Distinct E and F log lines with a capture time, with priority and tag."""
-    return (lines.where((F.col("channel") == "logcat") & F.col("captured_at").isNotNull())
+def error_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """E and F log lines with a capture time, with their priority.
+
+    With ``distinct=False`` repeated copies stay, for callers that drop them in a later
+    ordered scan.
+    """
+    rows = (lines.where((F.col("channel") == "logcat") & F.col("captured_at").isNotNull())
             .select("device_id", "seq", "captured_at", "line")
             .transform(L.with_priority)
-            .where(F.col("priority").isin("E", "F"))
-            .transform(L.distinct_lines))
+            .where(F.col("priority").isin("E", "F")))
+    return rows.transform(L.distinct_lines) if distinct else rows
 
 
 def crash_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
@@ -92,11 +95,12 @@ def crash_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
 
     Lines are ordered by capture time, then seq.
     """
-    errs = (error_lines(lines)
+    errs = (error_lines(lines, distinct=False)
             .withColumn("tag", text.error_tag("line"))
             .withColumn("_bucket", ordered.time_bucket("captured_at", bucket_seconds)))
     order = ["captured_at", "seq"]
-    with_prev = ordered.previous_row(errs, ["device_id"], "_bucket", order, ["captured_at"])
+    with_prev = ordered.previous_row(errs, ["device_id"], "_bucket", order, ["captured_at"],
+                                     distinct_on=["seq"])
     starts = F.coalesce(
         F.unix_micros("captured_at") - F.unix_micros("prev_captured_at")
         >= F.lit(gap_seconds * 1_000_000), F.lit(True))
@@ -118,10 +122,9 @@ def late_line_report(lines: DataFrame, threshold_seconds: float = 60.0,
     """
     rows = (lines.where(F.col("captured_at").isNotNull())
             .select("device_id", "seq", "channel", "captured_at")
-            .transform(L.distinct_lines)
             .withColumn("_bucket", ordered.seq_bucket("seq", width)))
     marked = ordered.running_max(rows, ["device_id"], "_bucket", ["seq"], "captured_at",
-                                 "high_water", include_current=False)
+                                 "high_water", include_current=False, distinct_on=["seq"])
     lateness = (F.unix_micros("high_water") - F.unix_micros("captured_at")) / F.lit(1e6)
     return (marked.withColumn("lateness_seconds", lateness)
             .where(F.col("lateness_seconds") > threshold_seconds)

@@ -17,31 +17,37 @@ from fleetlens.operators import ordered
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(device_id, seq)``: repeated captures are identical copies.
 
-    The shuffle hashes ``(device_id, seq)``, so even a device holding a large share of
-    all rows spreads over every partition.
+    Rows equal in ``(device_id, seq)`` are equal in every column, so a plain ``distinct``
+    over the projected columns is the same and runs as a hash aggregate with map-side
+    de-duplication. The shuffle hashes whole rows, so even a device holding a large share
+    of all rows spreads over every partition.
     """
-    return lines.dropDuplicates(["device_id", "seq"])
+    return lines.distinct()
 
 
 def is_trigger(channel: Column | str = "channel", line: Column | str = "line") -> Column:
-    """A `top` line containing 'Mem' (case-sensitive) opens a resource poll."""
+    """A `top` line containing 'Mem' (case-sensitive) opens a resource poll.
+
+    NULL for a NULL line, which filters and CASE branches treat as false; written as a
+    plain conjunction so the channel test reaches the Parquet scan.
+    """
     channel, line = F.col(channel) if isinstance(channel, str) else channel, \
         F.col(line) if isinstance(line, str) else line
-    return F.coalesce((channel == "top") & line.contains("Mem"), F.lit(False))
+    return (channel == "top") & line.contains("Mem")
 
 
 def is_cpu_probe(channel: Column | str = "channel", line: Column | str = "line") -> Column:
     """A CPU probe line: channel `cpuinfo` and the text 'TOTAL'."""
     channel, line = F.col(channel) if isinstance(channel, str) else channel, \
         F.col(line) if isinstance(line, str) else line
-    return F.coalesce((channel == "cpuinfo") & line.contains("TOTAL"), F.lit(False))
+    return (channel == "cpuinfo") & line.contains("TOTAL")
 
 
 def is_battery_probe(channel: Column | str = "channel", line: Column | str = "line") -> Column:
     """A battery probe line: channel `battery` and the text 'level'."""
     channel, line = F.col(channel) if isinstance(channel, str) else channel, \
         F.col(line) if isinstance(line, str) else line
-    return F.coalesce((channel == "battery") & line.contains("level"), F.lit(False))
+    return (channel == "battery") & line.contains("level")
 
 
 def sample_trigger_lines(lines: DataFrame) -> DataFrame:
@@ -61,21 +67,21 @@ def probe_lines(lines: DataFrame) -> DataFrame:
 def assign_polls(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
     """Add ``poll_id``: the seq of the latest trigger at or before each line of its device.
 
-    Lines before a device's first trigger get NULL. Input must already be distinct on
-    ``(device_id, seq)``. The scan runs per seq bucket (see ``operators.ordered``), so a
-    busy device is spread over many tasks.
+    Lines before a device's first trigger get NULL; repeated copies of a line are kept
+    once. The scan runs per seq bucket (see ``operators.ordered``), so a busy device is
+    spread over many tasks, and the copies are dropped in the same shuffle.
     """
     return (lines.withColumn("_bucket", ordered.seq_bucket("seq", width))
             .withColumn("_trigger_seq", F.when(is_trigger(), F.col("seq")))
-            .transform(lambda df: ordered.running_max(
-                df, ["device_id"], "_bucket", ["seq"], "_trigger_seq", "poll_id"))
+            .transform(lambda df: ordered.ordered_scan(
+                df, ["device_id"], "_bucket", ["seq"], distinct_on=["seq"],
+                running_max={"poll_id": "_trigger_seq"}))
             .drop("_bucket", "_trigger_seq"))
 
 
 def poll_assignment(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
     """Every distinct capture line with the poll it belongs to."""
     return (lines.select("device_id", "seq", "channel", "line")
-            .transform(distinct_lines)
             .transform(lambda df: assign_polls(df, width))
             .select("device_id", "seq", "channel", "poll_id"))
 

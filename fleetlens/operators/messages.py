@@ -166,7 +166,8 @@ def mark_resends(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECO
     keys = ["topic", "key", "value"]
     order = ["timestamp", "partition", "offset"]
     rows = messages.withColumn("_bucket", ordered.time_bucket("timestamp", bucket_seconds))
-    with_prev = ordered.previous_row(rows, keys, "_bucket", order, ["timestamp"])
+    with_prev = ordered.previous_row(rows, keys, "_bucket", order, ["timestamp"],
+                                     null_safe_keys=True)
     gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     return (with_prev.withColumn(
         "resend", F.coalesce(gap_us <= F.lit(int(window_seconds * 1_000_000)), F.lit(False)))
@@ -181,8 +182,8 @@ def message_dedup(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SEC
     keys = ["topic", "key", "value"]
     order = ["timestamp", "partition", "offset"]
     marked = mark_resends(messages, window_seconds, bucket_seconds)
-    numbered = ordered.running_sum(marked, keys, "_bucket", order,
-                                   (~F.col("resend")).cast("int"), "_kept_no")
+    numbered = ordered.ordered_scan(marked, keys, "_bucket", order, null_safe_keys=True,
+                                    running_sum={"_kept_no": (~F.col("resend")).cast("int")})
     # Each kept record opens a run of resends; the run count minus one is its resends.
     runs = numbered.groupBy(*keys, "_kept_no").agg(
         F.min_by(F.struct("partition", "offset", "timestamp"),

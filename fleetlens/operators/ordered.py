@@ -5,18 +5,21 @@ device holding a third of all lines would run a third of the job in one task. Th
 partition by ``(key, bucket)`` instead, where the bucket is a coarse range of the order
 column (a seq range or a time slice), and carry each bucket's result into the next:
 
-1. the scan runs inside each ``(key, bucket)`` window, in parallel;
-2. a per-bucket aggregate (one row per bucket, partially aggregated before its shuffle)
-   is scanned over the buckets of each key, which is small;
-3. the carried value is joined back on ``(key, bucket)`` and combined.
-
-The results equal a plain window over the key, for every bucket width. The width only
+1. the rows are shuffled once by ``(key, bucket)`` and sorted by the order; repeated
+   copies of a row are dropped in that same pass, so de-duplication costs no shuffle;
+2. each scan (running max, running sum, previous row) runs inside its bucket;
+3. a per-bucket aggregate (one row per bucket, computed on the already partitioned rows)
+   is scanned across the buckets of each key, which is small;
+4. the carried values are joined back on ``(key, bucket)``; the large side keeps its
+   partitioning, so only the small carry side moves.
+
+The results equal a plain window over the key, for every bucket width; the width only
 bounds how many rows one window partition holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,76 +48,117 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    """Left-join per-bucket carries back on ``(keys, bucket)``; NULL keys match NULL keys."""
-    names = [*keys, bucket]
-    renamed = carry.select(*[F.col(n).alias(f"_carry_key{i}") for i, n in enumerate(names)],
-                           *[c for c in carry.columns if c not in names])
-    cond = [df[n].eqNullSafe(renamed[f"_carry_key{i}"]) for i, n in enumerate(names)]
-    return df.join(renamed, cond, "left").drop(
-        *[f"_carry_key{i}" for i in range(len(names))])
+def _value(v: str | Column) -> Column:
+    return F.col(v) if isinstance(v, str) else v
+
 
+def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                 *, distinct_on: Sequence[str] | None = None,
+                 running_max: Mapping[str, str | Column] | None = None,
+                 running_max_before: Mapping[str, str | Column] | None = None,
+                 running_sum: Mapping[str, str | Column] | None = None,
+                 previous: Sequence[str] | None = None, prefix: str = "prev_",
+                 null_safe_keys: bool = False) -> DataFrame:
+    """Scan the rows of each key in ``order`` and add running results as columns.
 
-def running_max(df: DataFrame, keys: Sequence[str], bucket: str,
-                order: Sequence[str | Column], value: str | Column, out: str,
-                include_current: bool = True) -> DataFrame:
-    """Add ``out``: the max of ``value`` over the rows of the same key up to this row.
+    - ``distinct_on``: drop rows repeating these columns within the key (identical
+      copies; they must sort next to each other under ``order``).
+    - ``running_max``: ``{out: value}``, max of value over rows up to and including this one.
+    - ``running_max_before``: the same over strictly earlier rows.
+    - ``running_sum``: ``{out: value}``, sum up to and including this row (NULL as 0).
+    - ``previous``: columns whose value on the previous row is added as ``prefix + col``.
 
-    With ``include_current=False`` only strictly earlier rows count. NULL values are
-    ignored; ``out`` is NULL when no earlier (or current) row has a value.
+    NULL values are ignored by the maxima. ``bucket`` must be a column of ``df`` that is
+    non-decreasing in ``order`` within a key.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    end = Window.currentRow if include_current else -1
-    inner = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
-             .rowsBetween(Window.unboundedPreceding, end))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.max(value).alias("_bucket_max"))
-    across = (Window.partitionBy(*keys).orderBy(bucket)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*keys, bucket,
-                              F.max("_bucket_max").over(across).alias("_carry_max"))
-    return (_join_carry(df.withColumn("_local_max", F.max(value).over(inner)),
-                        carry, keys, bucket)
-            .withColumn(out, F.greatest("_local_max", "_carry_max"))
-            .drop("_local_max", "_carry_max"))
-
-
-def running_sum(df: DataFrame, keys: Sequence[str], bucket: str,
-                order: Sequence[str | Column], value: str | Column, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows of the same key up to and including
-    this row (NULL values count as 0)."""
-    value = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
-    inner = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_bucket_sum"))
+    running_max = dict(running_max or {})
+    running_max_before = dict(running_max_before or {})
+    running_sum = dict(running_sum or {})
+    previous = list(previous or [])
+    w = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+
+    base = df
+    if distinct_on:
+        row = F.struct(*[F.col(c) for c in distinct_on])
+        base = (base.withColumn("_same_as_prev", F.coalesce(F.lag(row).over(w) == row,
+                                                            F.lit(False)))
+                .where(~F.col("_same_as_prev")).drop("_same_as_prev"))
+
+    local, per_bucket, carry, final = [], [], [], []
+    for out, v in running_max.items():
+        local.append(F.max(_value(v)).over(upto).alias(f"_lmax_{out}"))
+        per_bucket.append(F.max(_value(v)).alias(f"_bmax_{out}"))
+        carry.append((F.max(f"_bmax_{out}"), f"_cmax_{out}"))
+        final.append(F.greatest(f"_lmax_{out}", f"_cmax_{out}").alias(out))
+    for out, v in running_max_before.items():
+        local.append(F.max(_value(v)).over(before).alias(f"_lmaxb_{out}"))
+        per_bucket.append(F.max(_value(v)).alias(f"_bmaxb_{out}"))
+        carry.append((F.max(f"_bmaxb_{out}"), f"_cmaxb_{out}"))
+        final.append(F.greatest(f"_lmaxb_{out}", f"_cmaxb_{out}").alias(out))
+    for out, v in running_sum.items():
+        value = F.coalesce(_value(v), F.lit(0))
+        local.append(F.sum(value).over(upto).alias(f"_lsum_{out}"))
+        per_bucket.append(F.sum(value).alias(f"_bsum_{out}"))
+        carry.append((F.sum(f"_bsum_{out}"), f"_csum_{out}"))
+        final.append((F.col(f"_lsum_{out}") + F.coalesce(f"_csum_{out}", F.lit(0))).alias(out))
+    if previous:
+        row = F.struct(*[F.col(c) for c in previous])
+        local.append(F.lag(row).over(w).alias("_lprev"))
+        per_bucket.append(F.max_by(row, F.struct(*_cols(order))).alias("_blast"))
+
+    local_df = base.select("*", *local)
+    buckets = local_df.groupBy(*keys, bucket).agg(*per_bucket)
     across = (Window.partitionBy(*keys).orderBy(bucket)
               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*keys, bucket,
-                              F.sum("_bucket_sum").over(across).alias("_carry_sum"))
-    return (_join_carry(df.withColumn("_local_sum", F.sum(value).over(inner)),
-                        carry, keys, bucket)
-            .withColumn(out, F.col("_local_sum") + F.coalesce("_carry_sum", F.lit(0)))
-            .drop("_local_sum", "_carry_sum"))
-
-
-def previous_row(df: DataFrame, keys: Sequence[str], bucket: str,
-                 order: Sequence[str], fields: Sequence[str],
-                 prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + f`` for each field: its value on the previous row of the same key.
-
-    The previous row is the nearest earlier row in ``order``, possibly in an earlier
-    bucket; the first row of a key gets NULLs.
-    """
-    row = F.struct(*[F.col(f) for f in fields])
-    inner = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
-    per_bucket = df.groupBy(*keys, bucket).agg(
-        F.max_by(row, F.struct(*_cols(order))).alias("_bucket_last"))
-    carry = per_bucket.select(
-        *keys, bucket,
-        F.lag("_bucket_last").over(Window.partitionBy(*keys).orderBy(bucket))
-        .alias("_carry_row"))
-    out = (_join_carry(df.withColumn("_local_prev", F.lag(row).over(inner)),
-                       carry, keys, bucket)
-           .withColumn("_prev_row", F.coalesce("_local_prev", "_carry_row")))
-    for f in fields:
-        out = out.withColumn(prefix + f, F.col("_prev_row")[f])
-    return out.drop("_local_prev", "_carry_row", "_prev_row")
+    carry_cols = [fn.over(across).alias(name) for fn, name in carry]
+    if previous:
+        carry_cols.append(F.lag("_blast").over(Window.partitionBy(*keys).orderBy(bucket))
+                          .alias("_cprev"))
+    carry_df = buckets.select(*keys, bucket, *carry_cols)
+
+    if null_safe_keys:
+        names = [*keys, bucket]
+        renamed = carry_df.select(
+            *[F.col(n).alias(f"_ck{i}") for i, n in enumerate(names)],
+            *[c for c in carry_df.columns if c not in names])
+        cond = [local_df[n].eqNullSafe(renamed[f"_ck{i}"]) for i, n in enumerate(names)]
+        joined = local_df.join(renamed, cond, "left").drop(*[f"_ck{i}" for i in range(len(names))])
+    else:
+        joined = local_df.join(carry_df, [*keys, bucket], "left")
+
+    if previous:
+        prev = F.coalesce("_lprev", "_cprev")
+        final += [prev[c].alias(prefix + c) for c in previous]
+    helper = [c for c in joined.columns if c.startswith(("_lmax", "_cmax", "_lsum", "_csum",
+                                                          "_lprev", "_cprev"))]
+    return joined.select(*[c for c in joined.columns if c not in helper], *final)
+
+
+def running_max(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                value: str | Column, out: str, include_current: bool = True,
+                distinct_on: Sequence[str] | None = None) -> DataFrame:
+    """Add ``out``: the max of ``value`` over the key's rows up to this row (or before it)."""
+    if include_current:
+        return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
+                            running_max={out: value})
+    return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
+                        running_max_before={out: value})
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                value: str | Column, out: str,
+                distinct_on: Sequence[str] | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this row."""
+    return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
+                        running_sum={out: value})
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                 fields: Sequence[str], prefix: str = "prev_",
+                 distinct_on: Sequence[str] | None = None,
+                 null_safe_keys: bool = False) -> DataFrame:
+    """Add ``prefix + f`` for each field: its value on the previous row of the same key."""
+    return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on, previous=fields,
+                        prefix=prefix, null_safe_keys=null_safe_keys)

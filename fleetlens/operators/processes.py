@@ -9,8 +9,9 @@ SNAPSHOT_KEYS = ["device_id", "snapshot_id", "pid"]
 
 
 def distinct_processes(processes: DataFrame) -> DataFrame:
-    """One row per ``(device_id, snapshot_id, pid)``; repeats are identical copies."""
-    return processes.dropDuplicates(SNAPSHOT_KEYS)
+    """One row per ``(device_id, snapshot_id, pid)``; repeats are identical copies, so a
+    hash ``distinct`` over the row is the same."""
+    return processes.distinct()
 
 
 def top_processes(processes: DataFrame, k: int = 20) -> DataFrame:

@@ -51,11 +51,17 @@ def battery_readings(lines: DataFrame) -> DataFrame:
                     text.digits_or_null(F.col("battery_level")).alias("level_pct")))
 
 
-def battery_levels(lines: DataFrame) -> DataFrame:
-    """Numeric battery readings ``(device_id, seq, captured_at, level)`` (digits only)."""
-    return (lines.where(L.is_battery_probe())
-            .select("device_id", "seq", "captured_at", "line")
-            .transform(L.distinct_lines)
+def battery_levels(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Numeric battery readings ``(device_id, seq, captured_at, level)`` (digits only).
+
+    With ``distinct=False`` repeated copies stay, for callers that drop them in a later
+    ordered scan.
+    """
+    rows = (lines.where(L.is_battery_probe())
+            .select("device_id", "seq", "captured_at", "line"))
+    if distinct:
+        rows = rows.transform(L.distinct_lines)
+    return (rows
             .select("device_id", "seq", "captured_at",
                     text.digits_or_null(text.battery_text("line")).alias("level"))
             .where(F.col("level").isNotNull()))
@@ -83,9 +89,9 @@ def poll_lines(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataF
     kind = (F.when(L.is_trigger(), "trigger").when(L.is_cpu_probe(), "cpu")
             .when(L.is_battery_probe(), "battery"))
     return (lines.select("device_id", "seq", "captured_at", "channel", "line")
+            .where(F.col("channel").isin("top", "cpuinfo", "battery")
+                   & (L.is_trigger() | L.is_cpu_probe() | L.is_battery_probe()))
             .withColumn("kind", kind)
-            .where(F.col("kind").isNotNull())
-            .transform(L.distinct_lines)
             .transform(lambda df: L.assign_polls(df, width))
             .where(F.col("poll_id").isNotNull()))
 
