@@ -28,6 +28,8 @@ def low_battery_alerts(lines: DataFrame, threshold: int = LOW_BATTERY,
     Per device in seq order, an alert starts at a reading at or below the threshold whose
     previous reading was above it (or absent) and ends at the next reading above it
     (``end_seq`` NULL while open). ``min_level`` is the lowest level during the alert.
+    Every reading is tagged with the start of the latest alert at or before it; the
+    readings after an alert's end carry its start too, and the first of them ends it.
     """
     readings = (R.battery_levels(lines, distinct=False)
                 .withColumn("_bucket", ordered.seq_bucket("seq", width))
@@ -36,16 +38,13 @@ def low_battery_alerts(lines: DataFrame, threshold: int = LOW_BATTERY,
                 .withColumn("low", F.col("level") <= threshold)
                 .withColumn("starts", F.col("low") & F.coalesce(
                     F.col("prev_level") > threshold, F.lit(True))))
-    numbered = ordered.running_sum(readings, ["device_id"], "_bucket", ["seq"],
-                                   F.col("starts").cast("int"), "alert_no")
-    return (numbered.where(F.col("alert_no") > 0)
-            .groupBy("device_id", "alert_no")
-            .agg(F.min_by(F.struct("seq", "captured_at"), F.when(F.col("starts"), F.col("seq")))
-                 .alias("start"),
+    tagged = ordered.group_start(readings, ["device_id"], "_bucket", ["seq"], "starts",
+                                 "alert")
+    return (tagged.where(F.col("alert").isNotNull())
+            .groupBy("device_id", F.col("alert.seq").alias("start_seq"))
+            .agg(F.max(F.when(F.col("starts"), F.col("captured_at"))).alias("start_at"),
                  F.min(F.when(F.col("low"), F.col("level"))).alias("min_level"),
-                 F.min(F.when(~F.col("low"), F.col("seq"))).alias("end_seq"))
-            .select("device_id", F.col("start.seq").alias("start_seq"),
-                    F.col("start.captured_at").alias("start_at"), "min_level", "end_seq"))
+                 F.min(F.when(~F.col("low"), F.col("seq"))).alias("end_seq")))
 
 
 def memory_pressure_episodes(lines: DataFrame, share: float = PRESSURE_SHARE,
@@ -54,26 +53,25 @@ def memory_pressure_episodes(lines: DataFrame, share: float = PRESSURE_SHARE,
     """Runs of at least ``min_samples`` consecutive memory samples above ``share`` use.
 
     Samples are trigger lines with a kilobyte reading; triggers without one are skipped
-    and do not break a run.
+    and do not break a run. Each sample is tagged with the seq of the latest sample at
+    or below the share before it, so the hot samples of one run share a tag.
     """
     kb = text.memory_kb("line")
     samples = (lines.where(L.is_trigger())
-               .select("device_id", "seq", "line")
                .select("device_id", "seq", kb[0].alias("total"), kb[1].alias("used"))
                .where(F.col("total").isNotNull())
                .withColumn("hot", F.col("used") > F.lit(share) * F.col("total"))
                .withColumn("_bucket", ordered.seq_bucket("seq", width)))
-    # Every cool sample ends a run, so hot samples sharing a count of earlier cool samples
-    # form one run.
-    runs = ordered.running_sum(samples, ["device_id"], "_bucket", ["seq"],
-                               (~F.col("hot")).cast("int"), "run_no", distinct_on=["seq"])
+    runs = ordered.ordered_scan(samples, ["device_id"], "_bucket", ["seq"],
+                                distinct_on=["seq"],
+                                running_max={"run": F.when(~F.col("hot"), F.col("seq"))})
     return (runs.where("hot")
-            .groupBy("device_id", "run_no")
+            .groupBy("device_id", "run")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("samples"),
                  F.max(F.col("used") / F.col("total")).alias("peak_ratio"))
             .where(F.col("samples") >= min_samples)
-            .drop("run_no"))
+            .drop("run"))
 
 
 def error_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
@@ -104,14 +102,14 @@ def crash_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     starts = F.coalesce(
         F.unix_micros("captured_at") - F.unix_micros("prev_captured_at")
         >= F.lit(gap_seconds * 1_000_000), F.lit(True))
-    sessions = ordered.running_sum(with_prev, ["device_id"], "_bucket", order,
-                                   starts.cast("int"), "session_no")
-    return (sessions.groupBy("device_id", "session_no")
+    sessions = ordered.group_start(with_prev, ["device_id"], "_bucket", order, starts,
+                                   "session")
+    return (sessions.groupBy("device_id", "session")
             .agg(F.min("captured_at").alias("start_at"), F.max("captured_at").alias("end_at"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("priority") == "F").alias("fatal"),
                  F.count_distinct("tag").alias("distinct_tags"))
-            .drop("session_no"))
+            .drop("session"))
 
 
 def late_line_report(lines: DataFrame, threshold_seconds: float = 60.0,

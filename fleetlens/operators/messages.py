@@ -152,6 +152,19 @@ def validate_resource(payloads: DataFrame) -> DataFrame:
 RESEND_WINDOW_SECONDS = 10
 
 
+def resend_group(topic: Column | str = "topic", key: Column | str = "key",
+                 value: Column | str = "value") -> Column:
+    """One non-null identity of a ``(topic, key, value)`` group: a SHA-256 digest of the
+    three fields, NULL fields told apart from empty ones.
+
+    A single non-null column lets the scans partition and join groups with plain
+    equality, so the large side is shuffled once; the original fields are kept beside it.
+    """
+    encoded = F.to_json(F.struct(F.col(topic).alias("t") if isinstance(topic, str) else topic,
+                                 F.base64(key).alias("k"), F.base64(value).alias("v")))
+    return F.sha2(encoded, 256)
+
+
 def mark_resends(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS,
                  bucket_seconds: int = 600) -> DataFrame:
     """Add ``resend``: whether a record repeats the previous record of its group.
@@ -163,11 +176,10 @@ def mark_resends(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECO
     """
     from fleetlens.operators import ordered
 
-    keys = ["topic", "key", "value"]
     order = ["timestamp", "partition", "offset"]
-    rows = messages.withColumn("_bucket", ordered.time_bucket("timestamp", bucket_seconds))
-    with_prev = ordered.previous_row(rows, keys, "_bucket", order, ["timestamp"],
-                                     null_safe_keys=True)
+    rows = (messages.withColumn("_group", resend_group())
+            .withColumn("_bucket", ordered.time_bucket("timestamp", bucket_seconds)))
+    with_prev = ordered.previous_row(rows, ["_group"], "_bucket", order, ["timestamp"])
     gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     return (with_prev.withColumn(
         "resend", F.coalesce(gap_us <= F.lit(int(window_seconds * 1_000_000)), F.lit(False)))
@@ -176,20 +188,21 @@ def mark_resends(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECO
 
 def message_dedup(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS,
                   bucket_seconds: int = 600) -> DataFrame:
-    """Records that are not producer resends, with how many resends followed each."""
+    """Records that are not producer resends, with how many resends followed each.
+
+    Each record is tagged with the order key of the latest kept record of its group at or
+    before it; a kept record and the resends after it share that tag.
+    """
     from fleetlens.operators import ordered
 
-    keys = ["topic", "key", "value"]
     order = ["timestamp", "partition", "offset"]
     marked = mark_resends(messages, window_seconds, bucket_seconds)
-    numbered = ordered.ordered_scan(marked, keys, "_bucket", order, null_safe_keys=True,
-                                    running_sum={"_kept_no": (~F.col("resend")).cast("int")})
-    # Each kept record opens a run of resends; the run count minus one is its resends.
-    runs = numbered.groupBy(*keys, "_kept_no").agg(
-        F.min_by(F.struct("partition", "offset", "timestamp"),
-                 F.when(~F.col("resend"), F.struct(*order))).alias("kept"),
-        F.count_if("resend").alias("resent"))
-    return runs.select("topic", F.col("kept.partition").alias("partition"),
-                       F.col("kept.offset").alias("offset"),
-                       F.col("kept.timestamp").alias("timestamp"),
-                       F.col("value").cast("string").alias("value"), "resent")
+    tagged = ordered.group_start(marked, ["_group"], "_bucket", order, ~F.col("resend"),
+                                 "kept")
+    return (tagged.groupBy("_group", "kept")
+            .agg(F.first("topic").alias("topic"), F.first("value").alias("value"),
+                 F.count_if("resend").alias("resent"))
+            .select("topic", F.col("kept.partition").alias("partition"),
+                    F.col("kept.offset").alias("offset"),
+                    F.col("kept.timestamp").alias("timestamp"),
+                    F.col("value").cast("string").alias("value"), "resent"))

@@ -7,14 +7,19 @@ column (a seq range or a time slice), and carry each bucket's result into the ne
 
 1. the rows are shuffled once by ``(key, bucket)`` and sorted by the order; repeated
    copies of a row are dropped in that same pass, so de-duplication costs no shuffle;
-2. each scan (running max, running sum, previous row) runs inside its bucket;
-3. a per-bucket aggregate (one row per bucket, computed on the already partitioned rows)
-   is scanned across the buckets of each key, which is small;
-4. the carried values are joined back on ``(key, bucket)``; the large side keeps its
-   partitioning, so only the small carry side moves.
+2. each scan (running max, previous row) runs inside its bucket;
+3. the same input is aggregated per bucket with order-free aggregates (max, last row by
+   ``max_by``) that copies cannot change; these are combined map-side, so this branch
+   shuffles one row per bucket and task, never the rows themselves;
+4. the per-bucket values are scanned across the buckets of each key (a small table) and
+   joined back on ``(key, bucket)``; the large side keeps its partitioning.
 
 The results equal a plain window over the key, for every bucket width; the width only
 bounds how many rows one window partition holds.
+
+Groups of consecutive rows (runs, sessions, alerts) are found by marking the row that
+starts each group and taking the running max of the start's order key: every row then
+carries the key of the group it belongs to, and an ordinary grouping finishes the job.
 """
 
 from __future__ import annotations
@@ -56,24 +61,22 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
                  *, distinct_on: Sequence[str] | None = None,
                  running_max: Mapping[str, str | Column] | None = None,
                  running_max_before: Mapping[str, str | Column] | None = None,
-                 running_sum: Mapping[str, str | Column] | None = None,
                  previous: Sequence[str] | None = None, prefix: str = "prev_",
                  null_safe_keys: bool = False) -> DataFrame:
     """Scan the rows of each key in ``order`` and add running results as columns.
 
     - ``distinct_on``: drop rows repeating these columns within the key (identical
-      copies; they must sort next to each other under ``order``).
+      copies; they sort next to each other under ``order``).
     - ``running_max``: ``{out: value}``, max of value over rows up to and including this one.
     - ``running_max_before``: the same over strictly earlier rows.
-    - ``running_sum``: ``{out: value}``, sum up to and including this row (NULL as 0).
     - ``previous``: columns whose value on the previous row is added as ``prefix + col``.
 
     NULL values are ignored by the maxima. ``bucket`` must be a column of ``df`` that is
-    non-decreasing in ``order`` within a key.
+    non-decreasing in ``order`` within a key. Values may be structs (compared field by
+    field).
     """
     running_max = dict(running_max or {})
     running_max_before = dict(running_max_before or {})
-    running_sum = dict(running_sum or {})
     previous = list(previous or [])
     w = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -87,29 +90,24 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
                 .where(~F.col("_same_as_prev")).drop("_same_as_prev"))
 
     local, per_bucket, carry, final = [], [], [], []
-    for out, v in running_max.items():
-        local.append(F.max(_value(v)).over(upto).alias(f"_lmax_{out}"))
-        per_bucket.append(F.max(_value(v)).alias(f"_bmax_{out}"))
-        carry.append((F.max(f"_bmax_{out}"), f"_cmax_{out}"))
-        final.append(F.greatest(f"_lmax_{out}", f"_cmax_{out}").alias(out))
-    for out, v in running_max_before.items():
-        local.append(F.max(_value(v)).over(before).alias(f"_lmaxb_{out}"))
-        per_bucket.append(F.max(_value(v)).alias(f"_bmaxb_{out}"))
-        carry.append((F.max(f"_bmaxb_{out}"), f"_cmaxb_{out}"))
-        final.append(F.greatest(f"_lmaxb_{out}", f"_cmaxb_{out}").alias(out))
-    for out, v in running_sum.items():
-        value = F.coalesce(_value(v), F.lit(0))
-        local.append(F.sum(value).over(upto).alias(f"_lsum_{out}"))
-        per_bucket.append(F.sum(value).alias(f"_bsum_{out}"))
-        carry.append((F.sum(f"_bsum_{out}"), f"_csum_{out}"))
-        final.append((F.col(f"_lsum_{out}") + F.coalesce(f"_csum_{out}", F.lit(0))).alias(out))
+    for i, (out, v) in enumerate(running_max.items()):
+        local.append(F.max(_value(v)).over(upto).alias(f"_lmax{i}"))
+        per_bucket.append(F.max(_value(v)).alias(f"_bmax{i}"))
+        carry.append((F.max(f"_bmax{i}"), f"_cmax{i}"))
+        final.append(F.greatest(f"_lmax{i}", f"_cmax{i}").alias(out))
+    for i, (out, v) in enumerate(running_max_before.items()):
+        local.append(F.max(_value(v)).over(before).alias(f"_lmaxb{i}"))
+        per_bucket.append(F.max(_value(v)).alias(f"_bmaxb{i}"))
+        carry.append((F.max(f"_bmaxb{i}"), f"_cmaxb{i}"))
+        final.append(F.greatest(f"_lmaxb{i}", f"_cmaxb{i}").alias(out))
     if previous:
         row = F.struct(*[F.col(c) for c in previous])
         local.append(F.lag(row).over(w).alias("_lprev"))
         per_bucket.append(F.max_by(row, F.struct(*_cols(order))).alias("_blast"))
 
     local_df = base.select("*", *local)
-    buckets = local_df.groupBy(*keys, bucket).agg(*per_bucket)
+    # Order-free, copy-insensitive aggregates straight from the input: combined map-side.
+    buckets = df.groupBy(*keys, bucket).agg(*per_bucket)
     across = (Window.partitionBy(*keys).orderBy(bucket)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry_cols = [fn.over(across).alias(name) for fn, name in carry]
@@ -124,35 +122,29 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
             *[F.col(n).alias(f"_ck{i}") for i, n in enumerate(names)],
             *[c for c in carry_df.columns if c not in names])
         cond = [local_df[n].eqNullSafe(renamed[f"_ck{i}"]) for i, n in enumerate(names)]
-        joined = local_df.join(renamed, cond, "left").drop(*[f"_ck{i}" for i in range(len(names))])
+        joined = (local_df.join(renamed, cond, "left")
+                  .drop(*[f"_ck{i}" for i in range(len(names))]))
     else:
         joined = local_df.join(carry_df, [*keys, bucket], "left")
 
     if previous:
         prev = F.coalesce("_lprev", "_cprev")
         final += [prev[c].alias(prefix + c) for c in previous]
-    helper = [c for c in joined.columns if c.startswith(("_lmax", "_cmax", "_lsum", "_csum",
-                                                          "_lprev", "_cprev"))]
+    helper = [c for c in joined.columns
+              if c.startswith(("_lmax", "_cmax", "_lprev", "_cprev"))]
     return joined.select(*[c for c in joined.columns if c not in helper], *final)
 
 
 def running_max(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
                 value: str | Column, out: str, include_current: bool = True,
-                distinct_on: Sequence[str] | None = None) -> DataFrame:
+                distinct_on: Sequence[str] | None = None,
+                null_safe_keys: bool = False) -> DataFrame:
     """Add ``out``: the max of ``value`` over the key's rows up to this row (or before it)."""
     if include_current:
         return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
-                            running_max={out: value})
+                            running_max={out: value}, null_safe_keys=null_safe_keys)
     return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
-                        running_max_before={out: value})
-
-
-def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                value: str | Column, out: str,
-                distinct_on: Sequence[str] | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this row."""
-    return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
-                        running_sum={out: value})
+                        running_max_before={out: value}, null_safe_keys=null_safe_keys)
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
@@ -162,3 +154,17 @@ def previous_row(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
     """Add ``prefix + f`` for each field: its value on the previous row of the same key."""
     return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on, previous=fields,
                         prefix=prefix, null_safe_keys=null_safe_keys)
+
+
+def group_start(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                starts: Column | str, out: str, distinct_on: Sequence[str] | None = None,
+                null_safe_keys: bool = False) -> DataFrame:
+    """Add ``out``: the order key (a struct of ``order``) of the latest row at or before
+    this one where ``starts`` holds; NULL before the key's first start.
+
+    Rows sharing ``(keys, out)`` form one group of consecutive rows.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
+                        running_max={out: F.when(_value(starts), key)},
+                        null_safe_keys=null_safe_keys)
