@@ -41,7 +41,8 @@ def battery_runout_forecast(lines: DataFrame, window_hours: float = 24.0,
                 F.count_distinct("captured_at").alias("times"),
                 F.regr_slope("y", "x").alias("b"), F.regr_intercept("y", "x").alias("a"))
            .where((F.col("readings") >= min_readings) & (F.col("times") >= 2)))
-    runout_us = F.unix_micros("latest") + (-F.col("a") / F.col("b") * F.lit(3.6e9)).cast("bigint")
+    runout_us = (F.unix_micros("latest")
+                 + F.round(-F.col("a") / F.col("b") * F.lit(3.6e9)).cast("bigint"))
     return fit.select(
         "device_id", "readings", F.col("b").alias("slope_per_hour"),
         F.col("a").alias("level_now"),
