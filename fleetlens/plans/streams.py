@@ -31,9 +31,24 @@ def _changelog(spark: SparkSession, stream: DataFrame, folder: str, keys: list[s
 
 
 def streaming_hourly_resource_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly per-device resource statistics maintained from the resource topic stream."""
+    """Hourly per-device resource statistics maintained from the resource topic stream.
+
+    Two checkpointed stages: the first keeps the earliest copy of every resent record
+    and appends it to a table of distinct records; the second streams that table into
+    event-time hourly windows. The earliest copy decides the hour even when a record and
+    its resend arrive in the same micro-batch.
+    """
     folder = _folder(spark, "streaming_hourly_resource_rollup", root, "topic_messages")
-    stream = windows.hourly_resource_stats(stream_table(spark, root, "topic_messages"))
+    records = stream_table(spark, root, "topic_messages").where(
+        F.col("topic") == "Android_System_Resource")
+    first = marts.append_stream(stateful.first_copies(records), f"{folder}/distinct",
+                                f"{folder}/distinct_checkpoint")
+    first.awaitTermination()
+    if first.exception() is not None:
+        raise first.exception()
+    distinct = (spark.readStream.schema(read_table(spark, root, "topic_messages").schema)
+                .parquet(f"{folder}/distinct"))
+    stream = windows.hourly_resource_stats(distinct, deduplicate=False)
     return _changelog(spark, stream, folder, ["device_id", "window_start"])
 
 

@@ -73,6 +73,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Layout of the jobs' checkpoints and tables. A checkpoint only fits the query shape that
+# wrote it, so this number changes whenever a stateful job's plan changes; older folders
+# are then left alone and new ones started.
+STATE_LAYOUT = 4
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 
@@ -80,7 +86,7 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     resumes from its checkpoint instead of starting over.
     """
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/fleetlens/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/fleetlens/layout-{STATE_LAYOUT}/{job}/{digest}"
 
 
 def table_path(root: str, name: str) -> str:

@@ -258,3 +258,52 @@ def drop_resends(messages: DataFrame, window_seconds: float = 10,
             .select("topic", "partition", "offset",
                     F.timestamp_micros("timestamp_us").alias("timestamp"),
                     F.col("value").cast("string").alias("value")))
+
+
+# --------------------------------------------------------------------------- first copies
+
+FIRST_COPY_STATE = "first_us bigint"
+
+
+def _keep_first_copy(horizon_us: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = (pd.concat(list(batches), ignore_index=True)
+                .sort_values(["timestamp_us", "partition", "offset"], kind="stable"))
+        if state.exists or rows.empty:
+            return
+        first = rows.iloc[:1]
+        first_us = int(first["timestamp_us"].iloc[0])
+        expiry_ms = (first_us + horizon_us) // 1000 + 1
+        if expiry_ms > state.getCurrentWatermarkMs():
+            state.update((first_us,))
+            state.setTimeoutTimestamp(expiry_ms)
+        yield first[["key", "value", "topic", "partition", "offset", "timestamp_us",
+                     "timestampType"]]
+    return run
+
+
+def first_copies(messages: DataFrame, lateness: str = "1 day",
+                 horizon_seconds: int = 86_400) -> DataFrame:
+    """Each distinct ``(topic, key, value)`` once: its earliest copy by (timestamp,
+    partition, offset), even when several copies arrive in one micro-batch.
+
+    A group's state is one timestamp, kept until the watermark passes ``horizon_seconds``
+    after the first copy.
+    """
+    from fleetlens.operators.messages import resend_group
+
+    rows = (messages.withWatermark("timestamp", lateness)
+            .withColumn("_group", resend_group())
+            .withColumn("timestamp_us", F.unix_micros("timestamp")))
+    return (rows.groupBy("_group")
+            .applyInPandasWithState(
+                _keep_first_copy(horizon_seconds * 1_000_000),
+                "key binary, value binary, topic string, partition int, offset bigint, "
+                "timestamp_us bigint, timestampType int",
+                FIRST_COPY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+            .select("key", "value", "topic", "partition", "offset",
+                    F.timestamp_micros("timestamp_us").alias("timestamp"), "timestampType"))

@@ -26,10 +26,19 @@ def _resource_records(messages: DataFrame, lateness: str) -> DataFrame:
             .dropDuplicatesWithinWatermark(["key", "value"]))
 
 
-def hourly_resource_stats(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per device and UTC hour: samples, mean used-memory share and mean CPU."""
+def hourly_resource_stats(messages: DataFrame, lateness: str = DEFAULT_LATENESS,
+                          deduplicate: bool = True) -> DataFrame:
+    """Per device and UTC hour: samples, mean used-memory share and mean CPU.
+
+    With ``deduplicate=False`` the stream must already hold each (key, value) once, for
+    example the output of ``stateful.first_copies``.
+    """
     parsed = F.from_json(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
-    recs = _resource_records(messages, lateness).select(
+    source = (_resource_records(messages, lateness) if deduplicate else
+              messages.where((F.col("topic") == schemas.RESOURCE_TOPIC)
+                             & F.col("key").isNotNull())
+              .withWatermark("timestamp", lateness))
+    recs = source.select(
         F.col("key").cast("string").alias("device_id"), "timestamp",
         parsed["memory_info"]["Used"].alias("used"), parsed["memory_info"]["Total"].alias("total"),
         text.decimal_or_null(parsed["cpu_usage"]).alias("cpu"))

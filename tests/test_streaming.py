@@ -139,3 +139,22 @@ def test_resource_mart_restart_loses_and_repeats_nothing(spark, parts):
         read_table(spark, parts, "topic_messages"), "Android_System_Resource").drop("topic"))
     assert got.count() == expected.count()
     same(got, expected)
+
+
+def test_stream_hourly_rollup_equals_batch(spark, parts):
+    folder = tempfile.mkdtemp(prefix="fleetlens-hourly-")
+    records = stream_table(spark, parts, "topic_messages", 1)
+    q = marts.append_stream(stateful.first_copies(records), f"{folder}/distinct",
+                            f"{folder}/c1")
+    q.awaitTermination()
+    assert q.exception() is None
+    schema = read_table(spark, parts, "topic_messages").schema
+    distinct = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+        f"{folder}/distinct")
+    got = run_changelog(spark, windows.hourly_resource_stats(distinct, deduplicate=False),
+                        ["device_id", "window_start"])
+    from fleetlens.operators import rollups
+    expected = (rollups.hourly_resource_rollup(read_table(spark, parts, "topic_messages"))
+                .select("device_id", F.col("hour").alias("window_start"), "samples",
+                        "avg_used_ratio", "avg_cpu"))
+    same(got.select(*expected.columns), expected)
