@@ -286,13 +286,18 @@ def _keep_first_copy(horizon_us: int):
     return run
 
 
+# How long a record's identity is remembered: equal records count once only while a
+# copy can still meet the first one's state.
+FIRST_COPY_HORIZON_SECONDS = 30 * 86_400
+
+
 def first_copies(messages: DataFrame, lateness: str = "1 day",
-                 horizon_seconds: int = 86_400) -> DataFrame:
+                 horizon_seconds: int = FIRST_COPY_HORIZON_SECONDS) -> DataFrame:
     """Each distinct ``(topic, key, value)`` once: its earliest copy by (timestamp,
     partition, offset), even when several copies arrive in one micro-batch.
 
     A group's state is one timestamp, kept until the watermark passes ``horizon_seconds``
-    after the first copy.
+    after the first copy; a copy arriving after that counts again.
     """
     from fleetlens.operators.messages import resend_group
 

@@ -142,17 +142,24 @@ def test_resource_mart_restart_loses_and_repeats_nothing(spark, parts):
 
 
 def test_stream_hourly_rollup_equals_batch(spark, parts):
-    folder = tempfile.mkdtemp(prefix="fleetlens-hourly-")
-    records = stream_table(spark, parts, "topic_messages", 1)
-    q = marts.append_stream(stateful.first_copies(records), f"{folder}/distinct",
-                            f"{folder}/c1")
-    q.awaitTermination()
-    assert q.exception() is None
+    """Both stages advance together as topic files arrive, one file at a time."""
+    src = tempfile.mkdtemp(prefix="fleetlens-hourly-src-")
+    folder = os.path.join(src, "topic_messages.parquet")
+    os.makedirs(folder)
+    out = tempfile.mkdtemp(prefix="fleetlens-hourly-")
     schema = read_table(spark, parts, "topic_messages").schema
-    distinct = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
-        f"{folder}/distinct")
-    got = run_changelog(spark, windows.hourly_resource_stats(distinct, deduplicate=False),
-                        ["device_id", "window_start"])
+    for name in sorted(os.listdir(os.path.join(parts, "topic_messages.parquet"))):
+        os.link(os.path.join(parts, "topic_messages.parquet", name), os.path.join(folder, name))
+        q = marts.append_stream(stateful.first_copies(stream_table(spark, src, "topic_messages")),
+                                f"{out}/distinct", f"{out}/c1")
+        q.awaitTermination()
+        assert q.exception() is None
+        distinct = spark.readStream.schema(schema).parquet(f"{out}/distinct")
+        q = marts.update_stream(windows.hourly_resource_stats(distinct, deduplicate=False),
+                                f"{out}/t", f"{out}/c2")
+        q.awaitTermination()
+        assert q.exception() is None
+    got = marts.read_changelog(spark, f"{out}/t", ["device_id", "window_start"])
     from fleetlens.operators import rollups
     expected = (rollups.hourly_resource_rollup(read_table(spark, parts, "topic_messages"))
                 .select("device_id", F.col("hour").alias("window_start"), "samples",
