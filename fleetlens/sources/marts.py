@@ -150,3 +150,34 @@ def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
     return (log.groupBy(*keys)
             .agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("_row"))
             .select(*keys, "_row.*"))
+
+
+def append_to_mart(df: DataFrame, table: str, checkpoint: str,
+                   writer: Callable[[DataFrame, int], None] | None = None,
+                   partition_by: Sequence[str] = (),
+                   available_now: bool = True) -> StreamingQuery:
+    """Append every micro-batch of a stream to a mart.
+
+    By default the mart is the Parquet table at ``table`` (exactly-once with the
+    checkpoint). ``writer(batch, batch_id)`` sends batches elsewhere instead, for example
+    to a document store; it should use ``batch_id`` to make a retried batch idempotent.
+    """
+    if writer is None:
+        return append_stream(df, table, checkpoint, partition_by, available_now)
+    w = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+         .foreachBatch(writer))
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
+def tail_mart(spark: SparkSession, table: str, schema, since=None,
+              time_column: str = "ingested_at") -> DataFrame:
+    """Stream the rows appended to a Parquet mart after subscribing.
+
+    The marts only ever receive inserts, so the appended rows are the change feed; with
+    ``since`` only rows whose ``time_column`` is later are kept.
+    """
+    rows = spark.readStream.schema(schema).parquet(table)
+    if since is not None:
+        rows = rows.where(F.col(time_column) > F.lit(since).cast("timestamp"))
+    return rows

@@ -122,3 +122,56 @@ def replay_topic(records: DataFrame, out: str, checkpoint: str) -> StreamingQuer
             .option("checkpointLocation", checkpoint)
             .foreachBatch(marts.changelog_writer(out))
             .trigger(availableNow=True).start())
+
+
+def collect_resources(captures: DataFrame, checkpoint: str, path: str | None = None,
+                      kafka: dict | None = None):
+    """Publish one resource message per poll of a capture stream, keyed by device.
+
+    Polls are published once, when the device's next trigger closes them or after the
+    device has been idle for the assembler's timeout. Messages go to Kafka when connector
+    options are given, else to the file-backed topic at ``path``.
+    """
+    from fleetlens.functions import text
+    from fleetlens.operators import resources as R
+    from fleetlens.sources.topics import publish_topic
+    from fleetlens.streaming import stateful
+
+    polls = stateful.assemble_polls(captures, emit_open=False)
+    kb = text.memory_kb("trigger_line")
+    samples = polls.select(
+        "device_id", "seq",
+        F.date_format(F.timestamp_micros("trigger_us"), R.STAMP_FORMAT).alias("created_at"),
+        text.kb_to_gb(kb[0]).alias("total_gb"), text.kb_to_gb(kb[1]).alias("used_gb"),
+        text.kb_to_gb(kb[2]).alias("free_gb"),
+        text.cpu_text("cpu_line").alias("cpu_usage"),
+        text.battery_text("battery_line").alias("battery_level"))
+    return publish_topic(R.resource_payloads(samples), schemas.RESOURCE_TOPIC, checkpoint,
+                         path=path, kafka=kafka)
+
+
+def collect_errors(captures: DataFrame, packages: DataFrame, checkpoint: str,
+                   path: str | None = None, kafka: dict | None = None,
+                   lateness: str = "1 hour"):
+    """Publish every E or F log line of a capture stream that names one of its device's
+    installed packages, JSON-encoded with its newline, keyed by device.
+
+    ``packages`` is the static ``(device_id, package)`` list; the stream joins it by
+    device with a literal substring test.
+    """
+    from fleetlens.operators import lines as L
+    from fleetlens.sources.topics import publish_topic
+
+    # Copies of a line arrive together, and a line may lack a capture time, so copies are
+    # recognised by arrival: state for a line is kept for ``lateness`` of processing time.
+    errors = (captures.where(F.col("channel") == "logcat")
+              .select("device_id", "seq", "line")
+              .transform(L.with_priority)
+              .where(F.col("priority").isin("E", "F"))
+              .withColumn("_arrived", F.current_timestamp())
+              .withWatermark("_arrived", lateness)
+              .dropDuplicatesWithinWatermark(["device_id", "seq"]))
+    payloads = L.match_packages(errors, packages, "left_semi").select(
+        "device_id", "seq",
+        codecs.encode_json_string(F.concat(F.col("line"), F.lit("\n"))).alias("payload"))
+    return publish_topic(payloads, schemas.ERROR_TOPIC, checkpoint, path=path, kafka=kafka)

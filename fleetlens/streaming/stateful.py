@@ -42,66 +42,114 @@ def _fresh(pdf: pd.DataFrame, last_seq: int | None) -> pd.DataFrame:
 
 # ----------------------------------------------------------------------------- samples
 
-SAMPLE_SCHEMA = ("device_id string, seq bigint, total_kb bigint, used_kb bigint, "
-                 "cpu_usage string, battery_level string")
-SAMPLE_STATE = ("last_seq bigint, poll_seq bigint, total_kb bigint, used_kb bigint, "
-                "cpu_usage string, battery_level string, has_cpu boolean, has_battery boolean")
-
-
-def _assemble_polls(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    (device,) = key
-    (last_seq, poll_seq, total, used, cpu, battery, has_cpu, has_battery) = (
-        state.get if state.exists else (None, None, None, None, None, None, False, False))
-    rows = pd.concat(list(batches), ignore_index=True)
-    out, changed = [], False
-    for r in _fresh(rows, last_seq).itertuples(index=False):
-        last_seq = int(r.seq)
-        if r.kind == "trigger":
-            if poll_seq is not None and changed:
-                out.append((device, poll_seq, total, used, cpu, battery))
-            poll_seq, total, used = int(r.seq), r.total_kb, r.used_kb
-            cpu = battery = None
-            has_cpu = has_battery = False
-            changed = True
-        elif poll_seq is None:
-            continue
-        elif r.kind == "cpu" and not has_cpu:
-            cpu, has_cpu, changed = r.reading, True, True
-        elif r.kind == "battery" and not has_battery:
-            battery, has_battery, changed = r.reading, True, True
-    if poll_seq is not None and changed:
-        out.append((device, poll_seq, total, used, cpu, battery))
-    state.update((last_seq, poll_seq, _int(total), _int(used), cpu, battery, has_cpu,
-                  has_battery))
-    if out:
-        yield pd.DataFrame(out, columns=["device_id", "seq", "total_kb", "used_kb",
-                                         "cpu_usage", "battery_level"]).astype(
-            {"total_kb": "Int64", "used_kb": "Int64"})
+POLL_SCHEMA = ("device_id string, seq bigint, trigger_line string, trigger_us bigint, "
+               "cpu_line string, battery_line string")
+POLL_STATE = ("last_seq bigint, poll_seq bigint, trigger_line string, trigger_us bigint, "
+              "cpu_line string, battery_line string, published boolean, seen_us bigint")
+POLL_COLUMNS = ["device_id", "seq", "trigger_line", "trigger_us", "cpu_line", "battery_line"]
+
+# An open poll is emitted once the stream's event time is this far past its last line.
+IDLE_GAP_MS = 10 * 60 * 1000
+
+
+def _assemble_polls(emit_open: bool):
+    """State function holding one open poll per device.
+
+    ``emit_open``: re-emit the open poll whenever it changes (update mode). Otherwise
+    polls are emitted once (append mode): when the next trigger closes them, or when the
+    watermark passes the poll's last line by the idle gap; later lines of a poll already
+    emitted are ignored.
+    """
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        (device,) = key
+        if state.exists:
+            last_seq, poll_seq, t_line, t_us, cpu, battery, published, seen_us = state.get
+        else:
+            last_seq = poll_seq = t_line = t_us = cpu = battery = seen_us = None
+            published = False
+        out = []
+        if state.hasTimedOut:
+            if poll_seq is not None and not published:
+                out.append((device, poll_seq, t_line, t_us, cpu, battery))
+                published = True
+        else:
+            rows = pd.concat(list(batches), ignore_index=True)
+            changed = False
+            for r in _fresh(rows, last_seq).itertuples(index=False):
+                last_seq = int(r.seq)
+                captured = _int(r.captured_us)
+                if captured is not None:
+                    seen_us = captured if seen_us is None else max(seen_us, captured)
+                if r.kind == "trigger":
+                    if poll_seq is not None and not published and (changed or not emit_open):
+                        out.append((device, poll_seq, t_line, t_us, cpu, battery))
+                    poll_seq, t_line, t_us = last_seq, r.line, captured
+                    cpu = battery = None
+                    changed, published = True, False
+                elif poll_seq is None or published:
+                    continue
+                elif r.kind == "cpu" and cpu is None:
+                    cpu, changed = r.line, True
+                elif r.kind == "battery" and battery is None:
+                    battery, changed = r.line, True
+            if emit_open and poll_seq is not None and changed:
+                out.append((device, poll_seq, t_line, t_us, cpu, battery))
+        if not emit_open and poll_seq is not None and not published and seen_us is not None:
+            expiry_ms = seen_us // 1000 + IDLE_GAP_MS
+            watermark_ms = state.getCurrentWatermarkMs()
+            if expiry_ms > watermark_ms:
+                state.setTimeoutTimestamp(expiry_ms)
+            else:
+                out.append((device, poll_seq, t_line, t_us, cpu, battery))
+                published = True
+        state.update((last_seq, poll_seq, t_line, t_us, cpu, battery, published, seen_us))
+        if out:
+            yield pd.DataFrame(out, columns=POLL_COLUMNS).astype({"trigger_us": "Int64"})
+    return run
 
 
 def _int(v):
     return None if v is None or pd.isna(v) else int(v)
 
 
-def assemble_samples(lines: DataFrame) -> DataFrame:
-    """Resource samples from a capture stream, holding one open poll per device.
+def assemble_polls(lines: DataFrame, emit_open: bool = True,
+                   lateness: str = "1 hour") -> DataFrame:
+    """Polls from a capture stream: trigger line and time, first CPU and battery line.
 
-    The open poll is re-emitted whenever it changes (update mode), so a sink keyed by
+    Only triggers and probe lines reach the state function. With ``emit_open`` (update
+    mode) the open poll is re-emitted whenever it changes, so a sink keyed by
     ``(device_id, seq)`` holds every poll in its latest form, the last one included.
+    Without it (append mode) each poll is emitted once, closed, for publishing; idleness
+    is judged in event time against a watermark ``lateness`` behind the newest capture,
+    so replays behave like live runs and a finite run ends.
     """
     kind = (F.when(L.is_trigger(), "trigger").when(L.is_cpu_probe(), "cpu")
             .when(L.is_battery_probe(), "battery"))
-    reading = (F.when(F.col("kind") == "cpu", text.cpu_text("line"))
-               .when(F.col("kind") == "battery", text.battery_text("line")))
     rows = (lines.withColumn("kind", kind).where(F.col("kind").isNotNull())
-            .select("device_id", "seq", "kind", reading.alias("reading"),
-                    F.when(F.col("kind") == "trigger",
-                           text.extract_long("line", TOTAL_USED_PATTERN, 1)).alias("total_kb"),
-                    F.when(F.col("kind") == "trigger",
-                           text.extract_long("line", TOTAL_USED_PATTERN, 2)).alias("used_kb")))
-    return rows.groupBy("device_id").applyInPandasWithState(
-        _assemble_polls, SAMPLE_SCHEMA, SAMPLE_STATE, "update", GroupStateTimeout.NoTimeout)
+            .select("device_id", "seq", "kind", "line", "captured_at",
+                    F.unix_micros("captured_at").alias("captured_us")))
+    if emit_open:
+        return (rows.drop("captured_at").groupBy("device_id")
+                .applyInPandasWithState(_assemble_polls(True), POLL_SCHEMA, POLL_STATE,
+                                        "update", GroupStateTimeout.NoTimeout))
+    return (rows.withWatermark("captured_at", lateness)
+            .groupBy("device_id")
+            .applyInPandasWithState(_assemble_polls(False), POLL_SCHEMA, POLL_STATE,
+                                    "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def assemble_samples(lines: DataFrame) -> DataFrame:
+    """Streaming resource samples: trigger kilobytes (total and used), CPU and battery text.
+
+    Parsing runs after the state function with the batch expressions.
+    """
+    return assemble_polls(lines, emit_open=True).select(
+        "device_id", "seq",
+        text.extract_long("trigger_line", TOTAL_USED_PATTERN, 1).alias("total_kb"),
+        text.extract_long("trigger_line", TOTAL_USED_PATTERN, 2).alias("used_kb"),
+        text.cpu_text("cpu_line").alias("cpu_usage"),
+        text.battery_text("battery_line").alias("battery_level"))
 
 
 # ---------------------------------------------------------------------- battery alerts

@@ -26,6 +26,15 @@ def split_table(spark, root: str, name: str, order: str, parts: int, out: str) -
     if order == "timestamp":
         df = df.withColumn("_order", F.unix_micros(order))
         order = "_order"
+    elif order == "high_water":
+        # The device's latest capture time so far in seq order: it never decreases along
+        # a device's seq, so each device's lines stay in order across files, and the
+        # files are aligned in time across devices, as collectors deliver them.
+        from pyspark.sql import Window
+        w = Window.partitionBy("device_id").orderBy("seq")
+        df = df.withColumn("_order", F.coalesce(
+            F.max(F.unix_micros("captured_at")).over(w), F.lit(0)))
+        order = "_order"
     cuts = df.approxQuantile(order, [i / parts for i in range(1, parts)], 0.0)
     bounds = [None, *cuts, None]
     folder = os.path.join(out, f"{name}.parquet")
@@ -45,7 +54,7 @@ def split_table(spark, root: str, name: str, order: str, parts: int, out: str) -
 @pytest.fixture(scope="module")
 def parts(spark):
     out = tempfile.mkdtemp(prefix="fleetlens-parts-")
-    split_table(spark, data_dir("odd"), "device_lines", "seq", 3, out)
+    split_table(spark, data_dir("odd"), "device_lines", "high_water", 3, out)
     split_table(spark, data_dir("odd"), "topic_messages", "timestamp", 3, out)
     split_table(spark, data_dir("odd"), "mart_changes", "clusterTime", 3, out)
     return out
@@ -165,3 +174,61 @@ def test_stream_hourly_rollup_equals_batch(spark, parts):
                 .select("device_id", F.col("hour").alias("window_start"), "samples",
                         "avg_used_ratio", "avg_cpu"))
     same(got.select(*expected.columns), expected)
+
+
+def test_resource_collector_publishes_every_closed_poll(spark, parts):
+    out = tempfile.mkdtemp(prefix="fleetlens-collect-")
+    q = ingest.collect_resources(stream_table(spark, parts, "device_lines", 1), f"{out}/c",
+                                 path=f"{out}/topic")
+    q.awaitTermination()
+    assert q.exception() is None
+    got = spark.read.parquet(f"{out}/topic").select(
+        F.col("key").cast("string").alias("device_id"), F.col("offset").alias("seq"),
+        F.col("value").cast("string").alias("payload"))
+    batch = R.resource_payloads(R.resource_samples(read_table(spark, parts, "device_lines")))
+    # Every poll closed by a later trigger is published exactly as the batch job writes
+    # it; a device's last poll is published only once the watermark passes its idle gap.
+    last = batch.groupBy("device_id").agg(F.max("seq").alias("seq"))
+    closed = batch.join(last, ["device_id", "seq"], "left_anti")
+    got_rows, batch_rows = set(spark_rows(got)), set(spark_rows(batch))
+    assert set(spark_rows(closed)) <= got_rows <= batch_rows
+    assert got.count() == len(got_rows)
+
+
+def test_error_collector_equals_batch_publish(spark, parts):
+    from fleetlens.operators import lines as L
+    out = tempfile.mkdtemp(prefix="fleetlens-errors-")
+    packages = L.device_packages(read_table(spark, parts, "device_lines"))
+    q = ingest.collect_errors(stream_table(spark, parts, "device_lines", 1), packages,
+                              f"{out}/c", path=f"{out}/topic")
+    q.awaitTermination()
+    assert q.exception() is None
+    got = spark.read.parquet(f"{out}/topic").select(
+        F.col("key").cast("string").alias("device_id"), F.col("offset").alias("seq"),
+        F.col("value").cast("string").alias("payload"))
+    from fleetlens.functions import codecs
+    expected = L.package_error_lines(read_table(spark, parts, "device_lines")).select(
+        "device_id", "seq",
+        codecs.encode_json_string(F.concat("line", F.lit("\n"))).alias("payload"))
+    same(got, expected)
+
+
+def test_mart_round_trip_through_change_events(spark, parts):
+    from fleetlens.operators import feeds as FD
+    mart = M.resource_documents(M.decode_payloads(
+        read_table(spark, parts, "topic_messages"), "Android_System_Resource").drop("topic"))
+    events = FD.to_change_events(mart, "AndroidResourceMonitoring")
+    got = FD.latest_resource(FD.resource_candidates(events)).drop("updated_at", "token")
+    best = F.max_by(F.struct("seq", "created_at", "memory_info", "cpu_usage", "battery_level"),
+                    F.struct("seq", "ingested_at"))
+    expected = mart.groupBy("device_id").agg(best.alias("d")).select("device_id", "d.*")
+    same(got, expected)
+
+
+def test_capture_files_round_trip(spark):
+    from fleetlens.sources.captures import read_captures
+    out = tempfile.mkdtemp(prefix="fleetlens-json-")
+    lines = read_table(spark, data_dir("odd"), "device_lines")
+    lines.write.partitionBy("channel").json(f"{out}/captures")
+    back = read_captures(spark, f"{out}/captures")
+    same(back.select(*lines.columns), lines)
