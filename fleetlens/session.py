@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -57,8 +58,9 @@ def local_session(app_name: str = "fleetlens", cores: int | str = "*",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job that must survive executor loss cannot
-    pick a machine-local folder on its own.
+    A local session (``local[...]`` master, one machine, as in development and tests)
+    that names none gets a fresh folder of its own. Any other session must name one: a
+    job that must survive executor loss cannot pick a machine-local folder on its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -66,6 +68,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
