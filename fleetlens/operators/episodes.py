@@ -19,6 +19,8 @@ LOW_BATTERY = 15
 PRESSURE_SHARE = 0.9
 MIN_PRESSURE_SAMPLES = 3
 SESSION_GAP_SECONDS = 300
+POLL_GAP_FACTOR = 3.0
+MEDIAN_ACCURACY = 10_000
 
 
 def low_battery_alerts(lines: DataFrame, threshold: int = LOW_BATTERY,
@@ -149,3 +151,35 @@ def battery_drain_rates(lines: DataFrame) -> DataFrame:
                     ((F.col("first.level") - F.col("last.level"))
                      / ((F.unix_micros("last.captured_at") - F.unix_micros("first.captured_at"))
                         / F.lit(3.6e9))).alias("drop_per_hour")))
+
+
+def resource_poll_gaps(lines: DataFrame, factor: float = POLL_GAP_FACTOR,
+                       bucket_seconds: int = ordered.TIME_BUCKET_SECONDS,
+                       accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Gaps between a device's consecutive resource samples longer than ``factor`` times
+    its median sample interval: collectors that stalled or devices that went quiet.
+
+    Samples are trigger lines with a capture time, ordered by capture time, then seq;
+    copies of a line count once. Intervals come from the bucketed previous-row scan. The
+    median interval of a device is a quantile sketch (rank error at most ``1/accuracy`` of
+    its intervals, exact while it has fewer than ``accuracy``) that is combined map-side,
+    so a device holding a large share of the rows never gathers its intervals in one task.
+    ``ratio`` is NULL when the median is zero.
+    """
+    samples = (lines.where(L.is_trigger() & F.col("captured_at").isNotNull())
+               .select("device_id", "seq", "captured_at")
+               .withColumn("_bucket", ordered.time_bucket("captured_at", bucket_seconds)))
+    order = ["captured_at", "seq"]
+    gaps = (ordered.previous_row(samples, ["device_id"], "_bucket", order,
+                                 ["seq", "captured_at"], distinct_on=["seq"])
+            .where(F.col("prev_seq").isNotNull())
+            .select("device_id", "prev_seq", "seq",
+                    F.col("prev_captured_at").alias("gap_start"),
+                    F.col("captured_at").alias("gap_end"),
+                    ((F.unix_micros("captured_at") - F.unix_micros("prev_captured_at"))
+                     / F.lit(1_000_000.0)).alias("gap_seconds")))
+    medians = (gaps.groupBy("device_id")
+               .agg(F.percentile_approx("gap_seconds", 0.5, accuracy).alias("median_seconds")))
+    return (gaps.join(medians, "device_id")
+            .where(F.col("gap_seconds") > F.lit(factor) * F.col("median_seconds"))
+            .withColumn("ratio", F.try_divide("gap_seconds", "median_seconds")))

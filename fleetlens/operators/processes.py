@@ -29,8 +29,8 @@ def top_processes(processes: DataFrame, k: int = 20) -> DataFrame:
                     "mem_pct", "name"))
 
 
-def process_cpu_leaders(processes: DataFrame, k: int = 50) -> DataFrame:
-    """Process names ranked fleet-wide by mean CPU share; the top ``k``.
+def _share_leaders(processes: DataFrame, share: str, label: str, k: int) -> DataFrame:
+    """Process names ranked fleet-wide by mean ``share`` (a one-decimal percentage).
 
     The per-name grouping is partially aggregated; the top ``k`` is taken with a bounded
     sort (``TakeOrderedAndProject``), and only those ``k`` rows are numbered. Shares
@@ -38,13 +38,23 @@ def process_cpu_leaders(processes: DataFrame, k: int = 50) -> DataFrame:
     depend on the order in which partial sums meet.
     """
     stats = (distinct_processes(processes)
-             .where(F.col("name").isNotNull() & F.col("cpu_pct").isNotNull())
+             .where(F.col("name").isNotNull() & F.col(share).isNotNull())
              .groupBy("name")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("device_id").alias("devices"),
-                  F.avg(F.col("cpu_pct").cast("decimal(20,1)")).alias("mean"),
-                  F.avg("cpu_pct").alias("avg_cpu"), F.max("cpu_pct").alias("max_cpu")))
+                  F.avg(F.col(share).cast("decimal(20,1)")).alias("mean"),
+                  F.avg(share).alias(f"avg_{label}"), F.max(share).alias(f"max_{label}")))
     top = stats.orderBy(F.col("mean").desc(), F.col("name")).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean").desc(), F.col("name"))))
-    return ranked.select(F.col("rank").cast("int"), "name", "rows", "devices", "avg_cpu",
-                         "max_cpu")
+    return ranked.select(F.col("rank").cast("int"), "name", "rows", "devices",
+                         f"avg_{label}", f"max_{label}")
+
+
+def process_cpu_leaders(processes: DataFrame, k: int = 50) -> DataFrame:
+    """Process names ranked fleet-wide by mean CPU share; the top ``k``."""
+    return _share_leaders(processes, "cpu_pct", "cpu", k)
+
+
+def process_memory_leaders(processes: DataFrame, k: int = 50) -> DataFrame:
+    """Process names ranked fleet-wide by mean memory share; the top ``k``."""
+    return _share_leaders(processes, "mem_pct", "mem", k)

@@ -97,3 +97,14 @@ def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
     """Recurring error message templates and their line counts."""
     return TP.log_message_templates(_read(spark, root, "device_lines"),
                                     _read(spark, root, "topic_messages"))
+
+
+def package_crash_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and package: error lines per device that has the package installed."""
+    return RU.package_crash_rate(_read(spark, root, "device_lines"))
+
+
+def resource_poll_gaps(spark: SparkSession, root: str, factor: float = E.POLL_GAP_FACTOR
+                       ) -> DataFrame:
+    """Per device, sample gaps longer than ``factor`` times its median poll interval."""
+    return E.resource_poll_gaps(_read(spark, root, "device_lines"), factor)

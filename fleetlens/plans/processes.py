@@ -17,3 +17,8 @@ def top_processes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 def process_cpu_leaders(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Process names ranked by mean CPU share across the fleet."""
     return P.process_cpu_leaders(read_table(prepare(spark), root, "process_samples"), k)
+
+
+def process_memory_leaders(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Process names ranked fleet-wide by mean memory share."""
+    return P.process_memory_leaders(read_table(prepare(spark), root, "process_samples"), k)
