@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import episodes as E
 from fleetlens.operators import messages as M
 from fleetlens.operators import resources as R
+from fleetlens.session import cut_lineage
 
 TRAINING_END = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
 
@@ -102,7 +103,8 @@ def device_profile_clusters(messages: DataFrame, lines: DataFrame, k: int = 4,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    feats = device_features(messages, lines)
+    # One row per device, read by every fitting pass and by the final assignment.
+    feats = cut_lineage(device_features(messages, lines))
     imputed = [f"_{c}" for c in FEATURES]
     model = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),

@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on for correct results: UTC for every date, hour and format
 # expression, and ANSI-safe parsing is done with try_cast in the expressions themselves.
@@ -78,6 +78,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder, with its lineage cut.
+
+    For small results that a job reads several times (model fitting passes over a
+    per-device table): later reads scan the written files instead of recomputing the
+    aggregates over the whole input, and a lost executor does not force recomputation.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 # Layout of the jobs' checkpoints and tables. A checkpoint only fits the query shape that
 # wrote it, so this number changes whenever a stateful job's plan changes; older folders
 # are then left alone and new ones started.
