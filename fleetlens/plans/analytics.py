@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import approx as AP
 from fleetlens.operators import episodes as E
+from fleetlens.operators import health as H
 from fleetlens.operators import models as MO
 from fleetlens.operators import rollups as RU
 from fleetlens.operators import templates as TP
@@ -108,3 +109,8 @@ def resource_poll_gaps(spark: SparkSession, root: str, factor: float = E.POLL_GA
                        ) -> DataFrame:
     """Per device, sample gaps longer than ``factor`` times its median poll interval."""
     return E.resource_poll_gaps(_read(spark, root, "device_lines"), factor)
+
+
+def device_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per device: samples, errors, crash sessions, pressure episodes, alerts."""
+    return H.device_health_summary(_read(spark, root, "device_lines"))

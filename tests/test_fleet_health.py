@@ -11,6 +11,9 @@ import pytest
 
 from fleetlens.operators import episodes as E
 from fleetlens.operators import rollups as RU
+from fleetlens.plans import analytics, sql
+from tests.compare import assert_same
+from tests.conftest import data_dir, duck
 
 T0 = dt.datetime(2026, 3, 14, 9, 0, 0)
 SCHEMA = "device_id string, seq bigint, captured_at timestamp, channel string, line string"
@@ -91,3 +94,50 @@ def test_crash_rate_divides_by_devices_with_the_package(spark):
     out = RU.package_crash_rate(df).collect()
     assert [(r.package, r.lines, r.error_devices, r.installed_devices,
              r.lines_per_installed_device) for r in out] == [("com.alpha.app", 2, 2, 4, 0.5)]
+
+
+def health_statement() -> str:
+    """The health summary in SQL, composed of the reference SQL of its parts."""
+    part = {n: sql.statement(n) for n in (
+        "sample_completeness", "crash_sessions", "memory_pressure_episodes",
+        "low_battery_alerts")}
+    return f"""
+WITH dev AS (
+    SELECT device_id, min(captured_at) AS first_seen, max(captured_at) AS last_seen
+    FROM device_lines WHERE device_id IS NOT NULL GROUP BY device_id),
+sc AS ({part["sample_completeness"]}
+),
+cs AS (SELECT device_id, count(*) AS n FROM ({part["crash_sessions"]}
+) GROUP BY device_id),
+pe AS (SELECT device_id, count(*) AS n FROM ({part["memory_pressure_episodes"]}
+) GROUP BY device_id),
+lb AS (SELECT device_id, count(*) AS n FROM ({part["low_battery_alerts"]}
+) GROUP BY device_id),
+er AS (
+    SELECT device_id, count(*) AS n, count(*) FILTER (WHERE priority = 'F') AS f
+    FROM (SELECT DISTINCT device_id, seq, captured_at, line,
+                 regexp_extract(line, '^\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}\\s+(?:\\d+\\s+\\d+\\s+)?([VDIWEF]) ', 1)
+                 AS priority
+          FROM device_lines WHERE channel = 'logcat' AND captured_at IS NOT NULL)
+    WHERE priority IN ('E', 'F') GROUP BY device_id)
+SELECT dev.device_id, dev.first_seen, dev.last_seen,
+       CAST(coalesce(sc.samples, 0) AS BIGINT) AS samples,
+       CAST(coalesce(sc.complete, 0) AS BIGINT) AS complete_samples,
+       CAST(coalesce(er.n, 0) AS BIGINT) AS error_lines,
+       CAST(coalesce(er.f, 0) AS BIGINT) AS fatal_lines,
+       CAST(coalesce(cs.n, 0) AS BIGINT) AS crash_sessions,
+       CAST(coalesce(pe.n, 0) AS BIGINT) AS pressure_episodes,
+       CAST(coalesce(lb.n, 0) AS BIGINT) AS low_battery_alerts
+FROM dev
+LEFT JOIN sc ON sc.device_id = dev.device_id
+LEFT JOIN er ON er.device_id = dev.device_id
+LEFT JOIN cs ON cs.device_id = dev.device_id
+LEFT JOIN pe ON pe.device_id = dev.device_id
+LEFT JOIN lb ON lb.device_id = dev.device_id
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_health_summary_matches_its_parts_in_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same(analytics.device_health_summary(spark, root), duck(root), health_statement())
