@@ -151,24 +151,26 @@ def captures_to_error_topic(spark: SparkSession, root: str) -> DataFrame:
 def captures_to_live_status(spark: SparkSession, root: str) -> DataFrame:
     """End to end in batch: capture lines -> resource messages -> mart -> live status.
 
-    Each sample is serialised as the collector's message, parsed as the mart job does
-    (memory through 32-bit floats), reduced to the newest sample per device and
-    formatted as the dashboard prints it.
+    The newest sample of each device is serialised as the collector's message, parsed
+    as the mart job does (memory through 32-bit floats) and formatted as the dashboard
+    prints it. Newest means largest seq, which the message round trip carries unchanged,
+    so the newest sample is chosen first (a partially aggregated grouping) and only one
+    message per device is serialised and parsed.
     """
     from pyspark.sql import functions as F
 
     from fleetlens.functions import codecs
     from fleetlens.operators import feeds as FD
 
-    payloads = R.resource_payloads(R.resource_samples(_lines(spark, root)))
+    samples = R.resource_samples(_lines(spark, root))
+    newest = (samples.groupBy("device_id")
+              .agg(F.max_by(F.struct(*samples.columns), F.col("seq")).alias("s"))
+              .select("s.*"))
     parsed = codecs.parse_resource(F.col("payload"))
-    docs = payloads.select(
+    latest = R.resource_payloads(newest).select(
         "device_id", "seq", parsed["created_at"].alias("created_at"),
         codecs.memory_array(parsed["memory_info"]).alias("memory_info"),
         parsed["cpu_usage"].alias("cpu_usage"), parsed["battery_level"].alias("battery_level"))
-    latest = (docs.groupBy("device_id")
-              .agg(F.max_by(F.struct(*FD.DOCUMENT_FIELDS), F.col("seq")).alias("d"))
-              .select("device_id", "d.*"))
     return FD.format_status(latest)
 
 
