@@ -114,3 +114,8 @@ def resource_poll_gaps(spark: SparkSession, root: str, factor: float = E.POLL_GA
 def device_health_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per device: samples, errors, crash sessions, pressure episodes, alerts."""
     return H.device_health_summary(_read(spark, root, "device_lines"))
+
+
+def error_tag_trend(spark: SparkSession, root: str, days: int = RU.TREND_DAYS) -> DataFrame:
+    """Per log tag and day: error lines beside the tag's mean over the days before."""
+    return RU.error_tag_trend(_read(spark, root, "device_lines"), days)

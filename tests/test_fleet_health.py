@@ -141,3 +141,26 @@ LEFT JOIN lb ON lb.device_id = dev.device_id
 def test_health_summary_matches_its_parts_in_sql(spark, scale):
     root = data_dir(scale)
     assert_same(analytics.device_health_summary(spark, root), duck(root), health_statement())
+
+
+def test_tag_trend_counts_quiet_days_as_zero(spark):
+    def err(device, seq, day, tag):
+        line = f"03-{day:02d} 09:00:00.000 E {tag}: failed\n"
+        return (device, seq, dt.datetime(2026, 3, day, 9, 0, seq), "logcat", line)
+
+    rows = ([err("d1", i, 1, "Gatt") for i in range(3)]
+            + [err("d1", 10 + i, 3, "Gatt") for i in range(6)] + [err("d2", 20, 3, "Gatt")]
+            + [err("d1", 30, 10, "Gatt"), err("d1", 30, 10, "Gatt")]     # a resent copy
+            + [err("d1", 40, 11, "Gatt")]
+            + [("d1", 50, dt.datetime(2026, 3, 11, 9), "logcat",
+                "03-11 09:00:00.000 W Gatt: slow\n")])                  # not an error
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = sorted((r.day.day, r.lines, r.devices, round(r.prior_mean, 6),
+                  None if r.ratio is None else round(r.ratio, 6))
+                 for r in RU.error_tag_trend(df).collect())
+    assert out == [
+        (1, 3, 1, 0.0, None),
+        (3, 7, 2, round(3 / 7, 6), round(7 / (3 / 7), 6)),
+        (10, 1, 1, 1.0, 1.0),        # days 3..9 hold 7 lines
+        (11, 1, 1, round(1 / 7, 6), 7.0),
+    ]
