@@ -119,3 +119,9 @@ def device_health_summary(spark: SparkSession, root: str) -> DataFrame:
 def error_tag_trend(spark: SparkSession, root: str, days: int = RU.TREND_DAYS) -> DataFrame:
     """Per log tag and day: error lines beside the tag's mean over the days before."""
     return RU.error_tag_trend(_read(spark, root, "device_lines"), days)
+
+
+def memory_creep_per_device(spark: SparkSession, root: str, days: int = RU.TREND_DAYS
+                            ) -> DataFrame:
+    """Per device and day: mean used memory share beside its mean over the days before."""
+    return RU.memory_creep_per_device(_read(spark, root, "device_lines"), days)

@@ -164,3 +164,21 @@ def test_tag_trend_counts_quiet_days_as_zero(spark):
         (10, 1, 1, 1.0, 1.0),        # days 3..9 hold 7 lines
         (11, 1, 1, round(1 / 7, 6), 7.0),
     ]
+
+
+def test_memory_creep_averages_days_with_samples(spark):
+    def mem(seq, day, total, used):
+        line = f"Mem: {total}K total, {used}K used, {total - used}K free"
+        return ("d1", seq, dt.datetime(2026, 3, day, 9, 0, seq), "top", line)
+
+    rows = [mem(0, 1, 1000, 500), mem(1, 1, 1000, 700),
+            mem(1, 1, 1000, 700),                       # a resent copy
+            mem(2, 1, 0, 0),                            # zero total: no reading
+            mem(3, 3, 1000, 800),                       # day 2 has no samples
+            mem(4, 12, 1000, 900)]                      # nothing in the seven days before
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = sorted((r.day.day, r.samples, round(r.mean_share, 9),
+                  None if r.prior_mean is None else round(r.prior_mean, 9),
+                  None if r.change is None else round(r.change, 9))
+                 for r in RU.memory_creep_per_device(df).collect())
+    assert out == [(1, 2, 0.6, None, None), (3, 1, 0.8, 0.6, 0.2), (12, 1, 0.9, None, None)]
