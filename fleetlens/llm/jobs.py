@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from fleetlens.llm.latent_search import leaked_items
 from fleetlens.llm.line_quality import score_quality, train_quality
 from fleetlens.llm.mixture import mixed
+from fleetlens.llm.order_minhash import edited_fingerprints
+from fleetlens.llm.page_text import extract_text, train_extractor
 from fleetlens.llm.partenum import near_duplicate_groups
 from fleetlens.llm.repair_tokens import token_table
+from fleetlens.llm.secrets import find_secrets
+from fleetlens.llm.surrogates import replace_personal_data
 from fleetlens.llm.tables import corpus_table
 
 
@@ -47,3 +51,25 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents."""
     return leaked_items(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = corpus_table(spark, root, "pages")
+    return extract_text(pages, train_extractor(pages))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document."""
+    return find_secrets(corpus_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def order_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are."""
+    return edited_fingerprints(corpus_table(spark, root, "documents"))
+
+
+def surrogate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with personal data replaced. The key comes from the setting spark.fleetlens.surrogate.key."""
+    secret = spark.conf.get("spark.fleetlens.surrogate.key", "fleetlens")
+    return replace_personal_data(corpus_table(spark, root, "documents"), secret)
