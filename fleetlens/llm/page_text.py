@@ -175,8 +175,11 @@ def train_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Chain:
     In those pages a block is main text if it stands in the article and in none of the other
     kinds of containers. Pages are chosen by a hash of page_id.
     """
-    rows = (pages.where(f"length(html) <= {SAMPLE_CHARS} and (html like '%<article%' or html like '%<main%')")
-            .orderBy(F.xxhash64("page_id"), "page_id").limit(sample).select("html").collect())
+    fit_for_use = f"length(html) <= {SAMPLE_CHARS} and (html like '%<article%' or html like '%<main%')"
+    chosen = (pages.where(fit_for_use).select("page_id").distinct()
+              .orderBy(F.xxhash64("page_id"), "page_id").limit(sample))  # ids first, so that tasks send no pages
+    rows = (pages.where(fit_for_use).join(F.broadcast(chosen), "page_id").groupBy("page_id")
+            .agg(F.min("html").alias("html")).orderBy("page_id").collect())
     main = _CUE["main"]
     labelled = [(found, [b.cues == {main} for b in found]) for r in rows if (found := list(blocks(r["html"])))]
     texts = sorted({b.text[:600].replace("{", "(") for found, labels in labelled for b, y in zip(found, labels) if y})
