@@ -16,20 +16,36 @@ def encode_json_string(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
+def parse_json_value(payload: Column) -> Column:
+    """The payload as one JSON value (variant); NULL if it is malformed or more text follows.
+
+    The parser stops after a complete value, so the payload is read as the only element of
+    an array: anything after the value then breaks the array or makes it longer.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(),
+                  F.try_variant_get(parsed, "$[0]", "variant"))
+
+
 def decode_json_string(payload: Column) -> Column:
     """Decode a JSON string literal back to its text; NULL unless the payload is one."""
-    parsed = F.try_parse_json(payload)
+    parsed = parse_json_value(payload)
     return F.when(F.schema_of_variant(parsed) == "STRING",
                   F.try_variant_get(parsed, "$", "string"))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_resource(payload: Column, schema: str = schemas.RESOURCE_MESSAGE) -> Column:
     """Parse a resource message against the fixed schema.
 
     Field names are case-sensitive; a JSON number read into a text field keeps its text;
     malformed JSON gives a struct of NULLs (never an error), as the mart job always has.
     """
-    return F.from_json(payload, schema)
+    broken = F.lit("{")  # reads as a struct of NULLs
+    strict = F.when(payload.isNull() | parse_json_value(payload).isNotNull(), payload).otherwise(broken)
+    return F.from_json(strict, schema, STRICT_JSON)
 
 
 def memory_array(memory: Column) -> Column:

@@ -71,7 +71,7 @@ def memory_pressure_episodes(lines: DataFrame, share: float = PRESSURE_SHARE,
             .groupBy("device_id", "run")
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("samples"),
-                 F.max(F.col("used") / F.col("total")).alias("peak_ratio"))
+                 F.max(F.try_divide("used", "total")).alias("peak_ratio"))
             .where(F.col("samples") >= min_samples)
             .drop("run"))
 

@@ -126,7 +126,7 @@ def validate_resource(payloads: DataFrame) -> DataFrame:
     neither null nor an object of numeric Total, Used, Free), 'bad_number' (cpu_usage or
     battery_level not a decimal number given as text or number).
     """
-    doc = F.try_parse_json(F.col("payload"))
+    doc = codecs.parse_json_value(F.col("payload"))
     fields = ["created_at", "memory_info", "cpu_usage", "battery_level"]
     present = [F.variant_get(doc, f"$.{f}", "variant").isNotNull() for f in fields]
     mem = F.variant_get(doc, "$.memory_info", "variant")

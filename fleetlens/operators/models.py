@@ -42,8 +42,9 @@ def battery_runout_forecast(lines: DataFrame, window_hours: float = 24.0,
                 F.count_distinct("captured_at").alias("times"),
                 F.regr_slope("y", "x").alias("b"), F.regr_intercept("y", "x").alias("a"))
            .where((F.col("readings") >= min_readings) & (F.col("times") >= 2)))
-    runout_us = (F.unix_micros("latest")
-                 + F.round(-F.col("a") / F.col("b") * F.lit(3.6e9)).cast("bigint"))
+    # an almost level line meets zero beyond what a timestamp can hold: no forecast then
+    wait_us = F.round(F.try_divide(-F.col("a"), F.col("b")) * F.lit(3.6e9))
+    runout_us = F.unix_micros("latest") + F.when(wait_us < LONGEST_WAIT_US, wait_us).cast("bigint")
     return fit.select(
         "device_id", "readings", F.col("b").alias("slope_per_hour"),
         F.col("a").alias("level_now"),
@@ -72,6 +73,9 @@ def cpu_anomaly_scores(messages: DataFrame, training_end: dt.datetime = TRAINING
             .withColumn("anomalous", F.col("score") > threshold))
 
 
+LONGEST_WAIT_US = 7000 * 365.25 * 86_400e6
+
+
 def device_features(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """One row of usage features per device: memory share, CPU, battery, error rate."""
     res = (M.parsed_resources(messages)
@@ -82,7 +86,8 @@ def device_features(messages: DataFrame, lines: DataFrame) -> DataFrame:
                 F.avg("cpu").alias("avg_cpu"), F.avg("battery").alias("avg_battery")))
     errs = E.error_lines(lines).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("error_lines"))
-    return (res.join(errs, "device_id", "full")
+    seen = lines.where(F.col("device_id").isNotNull()).select("device_id").distinct()
+    return (res.join(seen.join(errs, "device_id", "left"), "device_id", "full")
             .fillna(0, subset=["samples", "error_lines"])
             .withColumn("errors_per_sample",
                         F.col("error_lines") / F.greatest(F.col("samples"), F.lit(1))))

@@ -41,8 +41,11 @@ def _share_leaders(processes: DataFrame, share: str, label: str, k: int) -> Data
              .where(F.col("name").isNotNull() & F.col(share).isNotNull())
              .groupBy("name")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("device_id").alias("devices"),
-                  F.avg(F.col(share).cast("decimal(20,1)")).alias("mean"),
+                  F.sum(F.col(share).cast("decimal(20,1)")).alias("total"),
                   F.avg(share).alias(f"avg_{label}"), F.max(share).alias(f"max_{label}")))
+    # tenths over rows as a whole number of 10^-14: means that differ at all rank apart
+    stats = stats.withColumn("mean", F.expr(
+        "cast(total * 10 as decimal(24,0)) * cast(10000000000000 as decimal(14,0)) div rows"))
     top = stats.orderBy(F.col("mean").desc(), F.col("name")).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean").desc(), F.col("name"))))

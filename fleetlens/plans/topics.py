@@ -137,15 +137,27 @@ def topic_backlog_replay(spark: SparkSession, root: str, topic: str = schemas.ER
         checkpoint = (f"{job_folder(spark, 'topic_backlog_replay', _source(root), topic)}"
                       f"/{uuid.uuid4().hex}")
     out = f"{checkpoint}/records"
-    before = _batch_ids(spark, out)
+    done = _committed(spark, f"{checkpoint}/offsets")
     _run(ingest.replay_topic(read_topic(spark, topic, root), out, f"{checkpoint}/offsets"))
-    new = sorted(set(_batch_ids(spark, out)) - set(before))
+    new = sorted(b for b in _batch_ids(spark, out) if b > done)
     if not new:
         return spark.createDataFrame([], REPLAY_SCHEMA)
     return (spark.read.parquet(*[f"{out}/{marts.BATCH_COLUMN}={b}" for b in new])
             .select(*[c.split()[0] for c in REPLAY_SCHEMA.split(", ")]))
 
 
+def _committed(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch whose offsets a stream has committed, -1 for none.
+
+    A batch that was written but not committed before a stop counts as unread.
+    """
+    fs, folder = marts._fs(spark, f"{checkpoint}/commits")
+    if not fs.exists(folder):
+        return -1
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    return max((int(n) for n in names if n.isdigit()), default=-1)
+
+
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     fs, hpath = marts._fs(spark, path)
     if not fs.exists(hpath):

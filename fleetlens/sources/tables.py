@@ -31,12 +31,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
     stream watches ``root`` and admits only files of that name; a folder of that name
     (a table written in parts) is watched directly.
     """
-    import os
-
     path = table_path(root, name)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if files.getFileStatus(location).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

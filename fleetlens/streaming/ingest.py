@@ -22,9 +22,6 @@ from fleetlens.operators import feeds as FD
 from fleetlens.operators import messages as M
 from fleetlens.sources import marts
 
-# How late a capture line may arrive (in capture time) and still be de-duplicated.
-CAPTURE_LATENESS = "7 days"
-
 
 def resource_topic_to_mart(records: DataFrame, mart: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
@@ -55,18 +52,15 @@ def capture_validity(lines: DataFrame) -> DataFrame:
 
 
 def capture_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
-                   lateness: str = CAPTURE_LATENESS,
                    available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Ingest capture lines: valid rows once each, partitioned by channel; others quarantined.
 
-    Repeated rows are identical, so de-duplication keeps state per ``(device_id, seq)``
-    only while a row of that key can still arrive (``lateness`` behind the newest
-    capture time).
+    De-duplication remembers every ``(device_id, seq)``, without a watermark: one phone with
+    a clock in the future would move it past the rows of all others, which would be lost.
     """
     checked = capture_validity(lines)
     valid = (checked.where(F.col("reason").isNull()).drop("reason")
-             .withWatermark("captured_at", lateness)
-             .dropDuplicatesWithinWatermark(["device_id", "seq"]))
+             .dropDuplicates(["device_id", "seq"]))
     bad = checked.where(F.col("reason").isNotNull())
     q1 = marts.append_stream(valid, table, f"{checkpoint}/table", partition_by=["channel"],
                              available_now=available_now)
@@ -76,12 +70,11 @@ def capture_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: st
 
 
 def mart_change_tail(changes: DataFrame, since: dt.datetime, out: str, checkpoint: str,
-                     lateness: str = "1 day", available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Append every insert event made after ``since``, each redelivered token once."""
     tail = (changes.where((F.col("operationType") == "insert")
                           & (F.col("wallTime") > F.lit(since).cast("timestamp")))
-            .withWatermark("wallTime", lateness)
-            .dropDuplicatesWithinWatermark(["_id"])
+            .dropDuplicates(["_id"])
             .select(F.col("_id").alias("token"), F.col("clusterTime").alias("cluster_t"),
                     F.col("clusterInc").alias("cluster_i"),
                     F.col("documentKey").alias("document_id"), "coll", "db",

@@ -1,9 +1,10 @@
-"""Event-time windows and keyed aggregates over streams, with watermarks bounding state.
+"""Event-time windows and keyed aggregates over streams.
 
 Each function returns a streaming DataFrame in update mode; a sink keyed by the group
 columns (``sources.marts.update_stream`` + ``read_changelog``) holds the final result.
-Late rows within the watermark update their window, so the final table equals the
-batch result over the same rows.
+There is no watermark: a single device with a wrong clock would move it for the whole fleet
+and rows of the others would be dropped. Every late row updates its window, so the final
+table equals the batch result over the same rows; state holds the keys and counts seen.
 """
 
 from __future__ import annotations
@@ -15,29 +16,23 @@ from fleetlens import schemas
 from fleetlens.functions import text
 from fleetlens.operators import lines as L
 
-# How far behind the newest event time a row may arrive and still be counted.
-DEFAULT_LATENESS = "1 day"
 
-
-def _resource_records(messages: DataFrame, lateness: str) -> DataFrame:
-    """Keyed resource records, each (key, value) once while a copy can still arrive."""
+def _resource_records(messages: DataFrame) -> DataFrame:
+    """Keyed resource records, each (key, value) once."""
     return (messages.where((F.col("topic") == schemas.RESOURCE_TOPIC) & F.col("key").isNotNull())
-            .withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(["key", "value"]))
+            .dropDuplicates(["key", "value"]))
 
 
-def hourly_resource_stats(messages: DataFrame, lateness: str = DEFAULT_LATENESS,
-                          deduplicate: bool = True) -> DataFrame:
+def hourly_resource_stats(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Per device and UTC hour: samples, mean used-memory share and mean CPU.
 
     With ``deduplicate=False`` the stream must already hold each (key, value) once, for
     example the output of ``stateful.first_copies``.
     """
     parsed = F.from_json(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
-    source = (_resource_records(messages, lateness) if deduplicate else
+    source = (_resource_records(messages) if deduplicate else
               messages.where((F.col("topic") == schemas.RESOURCE_TOPIC)
-                             & F.col("key").isNotNull())
-              .withWatermark("timestamp", lateness))
+                             & F.col("key").isNotNull()))
     recs = source.select(
         F.col("key").cast("string").alias("device_id"), "timestamp",
         parsed["memory_info"]["Used"].alias("used"), parsed["memory_info"]["Total"].alias("total"),
@@ -51,34 +46,31 @@ def hourly_resource_stats(messages: DataFrame, lateness: str = DEFAULT_LATENESS,
                     "avg_used_ratio", "avg_cpu"))
 
 
-def _error_lines(lines: DataFrame, lateness: str) -> DataFrame:
+def _error_lines(lines: DataFrame) -> DataFrame:
     return (lines.where((F.col("channel") == "logcat") & F.col("captured_at").isNotNull())
             .select("device_id", "seq", "captured_at", "line")
             .transform(L.with_priority)
             .where(F.col("priority").isin("E", "F"))
-            .withWatermark("captured_at", lateness)
-            .dropDuplicatesWithinWatermark(["device_id", "seq"]))
+            .dropDuplicates(["device_id", "seq"]))
 
 
-def package_error_counts(lines: DataFrame, packages: DataFrame, minutes: int = 10,
-                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def package_error_counts(lines: DataFrame, packages: DataFrame, minutes: int = 10) -> DataFrame:
     """Per window, package and device: error lines naming the package.
 
     ``packages`` is the static ``(device_id, package)`` list, joined to the stream. The
     per-device counts are additive, so the per-package totals and distinct devices are
     one grouping of the final table.
     """
-    hits = L.match_packages(_error_lines(lines, lateness), packages, "inner")
+    hits = L.match_packages(_error_lines(lines), packages, "inner")
     return (hits.groupBy(F.window("captured_at", f"{minutes} minutes"), "package", "device_id")
             .agg(F.count(F.lit(1)).alias("lines"))
             .select(F.col("window.start").alias("window_start"), "package", "device_id",
                     "lines"))
 
 
-def error_bursts(lines: DataFrame, threshold: int = 20, minutes: int = 10,
-                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def error_bursts(lines: DataFrame, threshold: int = 20, minutes: int = 10) -> DataFrame:
     """Devices with at least ``threshold`` error lines in one tumbling window."""
-    return (_error_lines(lines, lateness)
+    return (_error_lines(lines)
             .groupBy("device_id", F.window("captured_at", f"{minutes} minutes"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("priority") == "F").alias("fatal"))
