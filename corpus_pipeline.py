@@ -6,7 +6,7 @@ read again as the next stage's documents. ``root`` is the folder of tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.jobs import tokenizer_path
@@ -24,23 +24,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return score_quality(docs, model).where("predicted = 1").select(docs.columns)
 
 
+def row_key() -> Column:
+    """A number for each distinct (doc_id, text), so that null and repeated ids stay apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates, and one of rows that repeat id and text."""
+    groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row_key")).distinct()
+    return (docs.withColumn("_row_key", row_key()).join(kept, "_row_key", "left_semi")
+            .dropDuplicates(["_row_key", "doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    leaks = leaked_items(docs, corpus_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = leaked_items(docs.select(row_key().alias("doc_id"), "text"), corpus_table(spark, root, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("_row_key")).distinct()
+    return docs.withColumn("_row_key", row_key()).join(leaks, "_row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, up to three times."""
-    taken = mixed(docs).where("taken > 0").select("doc_id", F.expr("int(taken div size)").alias("times"))
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    taken = (mixed(docs.select(row_key().alias("doc_id"), "text", "source")).where("taken > 0")
+             .select(F.col("doc_id").alias("_row_key"), F.expr("int(taken div size)").alias("_times"))
+             .groupBy("_row_key").agg(F.max("_times").alias("_times")))
+    return (docs.withColumn("_row_key", row_key()).join(taken, "_row_key")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
