@@ -125,3 +125,14 @@ def memory_creep_per_device(spark: SparkSession, root: str, days: int = RU.TREND
                             ) -> DataFrame:
     """Per device and day: mean used memory share beside its mean over the days before."""
     return RU.memory_creep_per_device(_read(spark, root, "device_lines"), days)
+
+
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and day: resource samples captured, published, resent and stored."""
+    return RU.delivery_audit(_read(spark, root, "device_lines"), _read(spark, root, "topic_messages"),
+                             _read(spark, root, "mart_changes"))
+
+
+def model_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per device model: memory use, battery drain and crash sessions."""
+    return H.model_health_report(_read(spark, root, "device_lines"), _read(spark, root, "device_registry"))

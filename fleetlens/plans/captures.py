@@ -96,22 +96,14 @@ def _folder(spark: SparkSession, job: str, root: str) -> str:
 
 
 def _publish(spark: SparkSession, payloads: DataFrame, topic: str, path: str) -> DataFrame:
-    """Publish keyed payloads to the file-backed topic at ``path``; a rerun adds nothing.
-
-    Records are merged by ``(topic, key, offset)``: the offset is the device's seq, so
-    republishing the same lines replaces them instead of repeating them.
-    """
+    """Append the payloads that the topic at ``path`` lacks; return all of its messages."""
     from pyspark.sql import functions as F
 
-    from fleetlens.sources import marts
+    from fleetlens.sources import topics
 
-    records = payloads.select(
-        F.col("device_id").cast("binary").alias("key"),
-        F.col("payload").cast("binary").alias("value"), F.lit(topic).alias("topic"),
-        F.pmod(F.hash("device_id"), F.lit(8)).cast("int").alias("partition"),
-        F.col("seq").alias("offset"), F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"))
-    return marts.merge_into(spark, path, records, ["topic", "key", "offset"])
+    topics.append_new(payloads, topic, path)
+    return topics.read_appended(spark, path).select(
+        F.col("key").cast("string").alias("device_id"), "seq", F.col("value").cast("string").alias("payload"))
 
 
 def captures_to_resource_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -119,16 +111,11 @@ def captures_to_resource_topic(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the published messages as ``(device_id, seq, payload)``.
     """
-    from pyspark.sql import functions as F
-
     from fleetlens import schemas
 
     payloads = R.resource_payloads(R.resource_samples(_lines(spark, root)))
-    topic = _publish(spark, payloads, schemas.RESOURCE_TOPIC,
-                     f"{_folder(spark, 'captures_to_resource_topic', root)}/topic")
-    return topic.select(F.col("key").cast("string").alias("device_id"),
-                        F.col("offset").alias("seq"),
-                        F.col("value").cast("string").alias("payload"))
+    return _publish(spark, payloads, schemas.RESOURCE_TOPIC,
+                    f"{_folder(spark, 'captures_to_resource_topic', root)}/topic")
 
 
 def captures_to_error_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -141,11 +128,8 @@ def captures_to_error_topic(spark: SparkSession, root: str) -> DataFrame:
     payloads = L.package_error_lines(_lines(spark, root)).select(
         "device_id", "seq",
         codecs.encode_json_string(F.concat(F.col("line"), F.lit("\n"))).alias("payload"))
-    topic = _publish(spark, payloads, schemas.ERROR_TOPIC,
-                     f"{_folder(spark, 'captures_to_error_topic', root)}/topic")
-    return topic.select(F.col("key").cast("string").alias("device_id"),
-                        F.col("offset").alias("seq"),
-                        F.col("value").cast("string").alias("payload"))
+    return _publish(spark, payloads, schemas.ERROR_TOPIC,
+                    f"{_folder(spark, 'captures_to_error_topic', root)}/topic")
 
 
 def captures_to_live_status(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens import schemas
+from fleetlens.functions import codecs
 from fleetlens.operators import lines as L
 from fleetlens.session import job_folder, prepare, table_path
-from fleetlens.sources import marts
+from fleetlens.sources import marts, topics
 from fleetlens.sources.tables import read_table, stream_table
-from fleetlens.streaming import stateful, windows
+from fleetlens.streaming import ingest, stateful, windows
 
 
 def _folder(spark: SparkSession, job: str, root: str, table: str) -> str:
@@ -111,3 +113,44 @@ def streaming_message_dedup(spark: SparkSession, root: str) -> DataFrame:
     if q.exception() is not None:
         raise q.exception()
     return spark.read.parquet(f"{folder}/table")
+
+
+def collect_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Resource messages published from the capture stream, read back from their topic.
+
+    The stream keeps every poll in its latest form in a table. At the end of the input the
+    polls not yet published, each device's open one included, are appended to the topic.
+    """
+    folder = _folder(spark, "collect_resources", root, "device_lines")
+    polls = _changelog(spark, stateful.assemble_polls(stream_table(spark, root, "device_lines")),
+                       folder, ["device_id", "seq"])
+    topics.append_new(ingest.poll_payloads(polls), schemas.RESOURCE_TOPIC, f"{folder}/topic")
+    message = F.from_json(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
+    return (topics.read_appended(spark, f"{folder}/topic").withColumn("message", message)
+            .select(F.col("key").cast("string").alias("device_id"), "partition", "offset", "message.created_at",
+                    F.col("message.memory_info.Total").alias("total_gb"),
+                    F.col("message.memory_info.Used").alias("used_gb"),
+                    F.col("message.memory_info.Free").alias("free_gb"),
+                    "message.cpu_usage", "message.battery_level"))
+
+
+def collect_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error lines naming an installed package, published from the capture stream and read back.
+
+    Each micro-batch appends the messages that the topic lacks, so copies of a line count
+    once however far apart they arrive.
+    """
+    folder = _folder(spark, "collect_errors", root, "device_lines")
+    packages = L.device_packages(read_table(spark, root, "device_lines"))
+
+    def publish(batch: DataFrame, _: int) -> None:
+        topics.append_new(ingest.error_payloads(batch, packages), schemas.ERROR_TOPIC, f"{folder}/topic")
+
+    query = marts.append_to_mart(stream_table(spark, root, "device_lines"), f"{folder}/topic",
+                                 f"{folder}/checkpoint", writer=publish)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return topics.read_appended(spark, f"{folder}/topic").select(
+        F.col("key").cast("string").alias("device_id"), "partition", "offset",
+        codecs.decode_json_string(F.col("value").cast("string")).alias("line"))

@@ -7,14 +7,21 @@ both. The Kafka paths need the Kafka connector on the classpath.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens import schemas
 from fleetlens.sources.tables import read_table, stream_table
 
+# A message's offset: number of its batch, task that wrote it, place within the task.
+TASK_BITS, PLACE_BITS = 11, 28
+TOPIC_PARTITIONS = 8
+
 
 def read_topic(spark: SparkSession, topic: str | None, root: str | None = None,
                kafka: Mapping[str, str] | None = None, streaming: bool = True,
@@ -74,3 +81,50 @@ def publish_topic(payloads: DataFrame, topic: str, checkpoint: str | None = None
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     records.write.mode("append").parquet(path)
     return None
+
+
+def _batches(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the finished batches of an appended topic."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
+    return [str(f.getPath()) for f in found if files.exists(f.getPath().suffix("/_SUCCESS"))]
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """Records that ``append_new`` wrote: the record schema and ``seq``, the device's seq."""
+    schema = T.StructType([*schemas.TOPIC_MESSAGES.fields, T.StructField("seq", T.LongType())])
+    found = _batches(spark, path)
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def append_new(payloads: DataFrame, topic: str, path: str) -> None:
+    """Append the messages ``(device_id, seq, payload)`` that the file-backed topic lacks.
+
+    A message is known by its device and seq, so a repeated batch or a rerun appends nothing,
+    and a batch that broke off leaves nothing behind that readers see. A device keeps one
+    partition. Offsets are unique there, with gaps, and rise with the device's seq within a
+    batch and from batch to batch. One writer at a time.
+    """
+    spark = payloads.sparkSession
+    number = len(_batches(spark, path))
+    if number >= 1 << (63 - TASK_BITS - PLACE_BITS):
+        raise ValueError(f"no offsets left in {path}")
+    old = read_appended(spark, path).select(F.col("key").alias("old_key"), F.col("seq").alias("old_seq"))
+    tasks = min(1 << TASK_BITS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order = ["partition", "key", "seq"]
+    new = (payloads.dropDuplicates(["device_id", "seq"])
+           .select(F.col("device_id").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"),
+                   F.lit(topic).alias("topic"), "seq",
+                   F.pmod(F.hash("device_id"), F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition")))
+    if number:
+        new = new.join(old, F.col("key").eqNullSafe(F.col("old_key")) & F.col("seq").eqNullSafe(F.col("old_seq")),
+                       "left_anti")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    place = F.when(place < 1 << PLACE_BITS, place).otherwise(
+        F.raise_error(F.lit("too many messages in one task; raise spark.sql.shuffle.partitions")).cast("long"))
+    first = F.shiftleft(F.lit(number).cast("long") * (1 << TASK_BITS) + F.spark_partition_id(), PLACE_BITS)
+    (new.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+     .select("key", "value", "topic", "partition", (first + place).alias("offset"),
+             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), "seq")
+     .write.parquet(f"{path}/{number:08d}-{uuid.uuid4().hex}"))

@@ -125,22 +125,27 @@ def collect_resources(captures: DataFrame, checkpoint: str, path: str | None = N
     device has been idle for the assembler's timeout. Messages go to Kafka when connector
     options are given, else to the file-backed topic at ``path``.
     """
-    from fleetlens.functions import text
-    from fleetlens.operators import resources as R
     from fleetlens.sources.topics import publish_topic
     from fleetlens.streaming import stateful
 
     polls = stateful.assemble_polls(captures, emit_open=False)
+    return publish_topic(poll_payloads(polls), schemas.RESOURCE_TOPIC, checkpoint,
+                         path=path, kafka=kafka)
+
+
+def poll_payloads(polls: DataFrame) -> DataFrame:
+    """Resource messages ``(device_id, seq, payload)`` of assembled polls."""
+    from fleetlens.functions import text
+    from fleetlens.operators import resources as R
+
     kb = text.memory_kb("trigger_line")
-    samples = polls.select(
+    return R.resource_payloads(polls.select(
         "device_id", "seq",
         F.date_format(F.timestamp_micros("trigger_us"), R.STAMP_FORMAT).alias("created_at"),
         text.kb_to_gb(kb[0]).alias("total_gb"), text.kb_to_gb(kb[1]).alias("used_gb"),
         text.kb_to_gb(kb[2]).alias("free_gb"),
         text.cpu_text("cpu_line").alias("cpu_usage"),
-        text.battery_text("battery_line").alias("battery_level"))
-    return publish_topic(R.resource_payloads(samples), schemas.RESOURCE_TOPIC, checkpoint,
-                         path=path, kafka=kafka)
+        text.battery_text("battery_line").alias("battery_level")))
 
 
 def collect_errors(captures: DataFrame, packages: DataFrame, checkpoint: str,
@@ -168,3 +173,14 @@ def collect_errors(captures: DataFrame, packages: DataFrame, checkpoint: str,
         "device_id", "seq",
         codecs.encode_json_string(F.concat(F.col("line"), F.lit("\n"))).alias("payload"))
     return publish_topic(payloads, schemas.ERROR_TOPIC, checkpoint, path=path, kafka=kafka)
+
+
+def error_payloads(captures: DataFrame, packages: DataFrame) -> DataFrame:
+    """Messages ``(device_id, seq, payload)`` of the E and F lines that name a package of their device."""
+    from fleetlens.operators import lines as L
+
+    errors = (captures.where(F.col("channel") == "logcat").select("device_id", "seq", "line")
+              .transform(L.with_priority).where(F.col("priority").isin("E", "F")))
+    return L.match_packages(errors, packages, "left_semi").select(
+        "device_id", "seq",
+        codecs.encode_json_string(F.concat(F.col("line"), F.lit("\n"))).alias("payload"))

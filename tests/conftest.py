@@ -10,7 +10,7 @@ import pytest
 
 from fleetlens.session import local_session
 
-TABLES = ("device_lines", "topic_messages", "process_samples", "mart_changes")
+TABLES = ("device_lines", "topic_messages", "process_samples", "mart_changes", "device_registry")
 
 
 def data_dir(name: str) -> str:
