@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ WINDOWS = (24, 40, 64)  # words; an item is sought in the smallest that holds it
 LEAST_COSINE = 0.45
 LEAST_SHARE = 0.35  # of an item's weight in words that the window has
 SHARE_UNITS = 50_000
+SEARCH_ROWS = 1 << 12  # windows looked up together, few enough for the processor's cache
 WHOLE, PARTIAL = 0.8, 0.5  # shares of an item's words, in order; the lesser needs the answer
 ANSWER_WORDS = 5
 
@@ -192,16 +194,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             total[1:] += space[filled[place::CELL]]
         total = np.cumsum(total, 0, dtype=np.float64).astype(np.float32)
         row = np.repeat(np.arange(len(cells) - 1), np.diff(cells))
-        filled = np.append(filled, FEATURES)
         for window, (numbers, vectors, shares) in sought.items():
             end = np.minimum(np.arange(cells[-1]) + window // CELL, cells[1:][row])
             cosine = _unit(total[end] - total[:-1]) @ vectors
             cells_found, probes_found = np.nonzero(cosine > LEAST_COSINE)
-            for a in range(0, len(cells_found), 1 << 15):
-                cell, probe = cells_found[a:a + (1 << 15)], probes_found[a:a + (1 << 15)]
-                place = np.minimum(cell[:, None] * CELL + np.arange(window), end[cell][:, None] * CELL)
-                place[place == end[cell][:, None] * CELL] = len(filled) - 1
-                shared = shares[probe[:, None], filled[place]].sum(1, dtype=np.int64) >= LEAST_SHARE * SHARE_UNITS
+            words_from = sliding_window_view(np.append(filled, np.full(window, FEATURES)), window)[::CELL]
+            flat, place = shares.reshape(-1), np.arange(window)
+            for a in range(0, len(cells_found), SEARCH_ROWS):
+                cell, probe = cells_found[a:a + SEARCH_ROWS], probes_found[a:a + SEARCH_ROWS]
+                inside, length = words_from[cell], (end[cell] - cell) * CELL
+                cut = np.flatnonzero(length < window)  # the text ends within the window
+                inside[cut] = np.where(place < length[cut, None], inside[cut], FEATURES)
+                inside += probe[:, None] * shares.shape[1]
+                shared = flat.take(inside).sum(1, dtype=np.int64) >= LEAST_SHARE * SHARE_UNITS
                 for c, p in zip(cell[shared].tolist(), probe[shared].tolist()):
                     yield int(row[c]), int(numbers[p]), int(c - cells[row[c]]), float(cosine[c, p])
 
