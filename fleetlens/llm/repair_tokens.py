@@ -15,8 +15,12 @@ that each rule stands for). ``index``: part, block and start, the number of ids
 from __future__ import annotations
 
 import functools
+import itertools
+import os
 import re
 import zlib
+from array import array
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +34,7 @@ from fleetlens.llm.tables import new_folder
 BLOCK_IDS = 1 << 20
 ROUNDS, RULES_A_ROUND, LEAST_USES = 5, 3000, 8
 KNOWN_WORDS = 800_000  # kept by a Python worker, about 200 MB
+PORTION_CHARS = 1 << 21  # texts that are split into words together
 END_ID = 0
 #: A space that other white space follows: the tokenizer may then join the two.
 _JOINED_SPACE = re.compile("[ ][\\s\x85\xa0 ᠎ -‏ -  -⁤　﻿]")
@@ -46,28 +51,30 @@ class Encoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on each core already
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if _JOINED_SPACE.search(text) or any(s in text for s in self.special):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        known = self.known
-        try:
-            return self._encode([first])[0] + b"".join(map(known.__getitem__, words))
-        except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in known]
-        fresh = dict(zip(new, self._encode([" " + w for w in new])))
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        whole = [i for i, t in enumerate(texts) if _JOINED_SPACE.search(t) or any(s in t for s in self.special)]
+        words = [t.split(" ") for t in texts]
+        for i in whole:
+            words[i] = [texts[i]]
+        known, firsts = self.known, [w.pop(0) for w in words]
+        new = [w for w in dict.fromkeys(itertools.chain.from_iterable(words)) if w not in known]
+        encoded = self._encode(firsts + [" " + w for w in new])
+        fresh = dict(zip(new, encoded[len(firsts):]))
         if len(known) < KNOWN_WORDS:
             known.update(fresh)
-            fresh = known
-        return self._encode([first])[0] + b"".join([known.get(w) or fresh[w] for w in words])
+        else:
+            known = ChainMap(known, fresh)
+        return [first + b"".join(map(known.__getitem__, rest)) for first, rest in zip(encoded, words)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -151,6 +158,21 @@ _BLOCKS = ("part int, block int, base int, doc_id array<long>, n_tokens array<lo
            "sequence binary, rules binary, lengths binary")
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of the documents, some millions of characters at a time."""
+    docs, texts, held = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            docs.append(doc_id.as_py())
+            texts.append(text.as_py() or "")
+            held += len(texts[-1])
+            if held >= PORTION_CHARS:
+                yield docs, texts
+                docs, texts, held = [], [], 0
+    if docs:
+        yield docs, texts
+
+
 def _written(path: str):
     def block(number: int, docs: list, ids: list[bytes], base: int) -> pa.RecordBatch:
         counts = np.array([len(x) // 4 for x in ids])
@@ -168,10 +190,10 @@ def _written(path: str):
         words, end = encoder(path), np.array([END_ID], "<u4").tobytes()
         base = words.tokenizer.get_vocab_size()
         number, docs, ids, held = 0, [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                docs.append(doc_id.as_py())
-                ids.append(words.ids(text.as_py() or "") + end)
+        for some, texts in _portions(batches):
+            for doc_id, text_ids in zip(some, words.ids(texts)):
+                docs.append(doc_id)
+                ids.append(text_ids + end)
                 held += len(ids[-1])
                 if held >= 4 * BLOCK_IDS:
                     yield block(number, docs, ids, base)
