@@ -7,6 +7,8 @@ rerun resumes from the checkpoint: nothing is counted twice and the sink is unch
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,26 +34,24 @@ def _changelog(spark: SparkSession, stream: DataFrame, folder: str, keys: list[s
     return marts.read_changelog(spark, f"{folder}/table", keys, schema=stream.schema)
 
 
+def _settled(spark: SparkSession, stream: DataFrame, folder: str,
+             settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    q = marts.settled_stream(stream, settle, f"{folder}/table", f"{folder}/checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return marts.read_settled(spark, f"{folder}/table", settle, stream.schema)
+
+
 def streaming_hourly_resource_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hourly per-device resource statistics maintained from the resource topic stream.
 
-    Two checkpointed stages: the first keeps the earliest copy of every resent record
-    and appends it to a table of distinct records; the second streams that table into
-    event-time hourly windows. The earliest copy decides the hour even when a record and
-    its resend arrive in the same micro-batch.
+    Each micro-batch adds its distinct records to a table. The earliest copy of a record
+    decides its hour, however far apart and in whatever order its copies arrive.
     """
     folder = _folder(spark, "streaming_hourly_resource_rollup", root, "topic_messages")
-    records = stream_table(spark, root, "topic_messages").where(
-        F.col("topic") == "Android_System_Resource")
-    first = marts.append_stream(stateful.first_copies(records), f"{folder}/distinct",
-                                f"{folder}/distinct_checkpoint")
-    first.awaitTermination()
-    if first.exception() is not None:
-        raise first.exception()
-    distinct = (spark.readStream.schema(read_table(spark, root, "topic_messages").schema)
-                .parquet(f"{folder}/distinct"))
-    stream = windows.hourly_resource_stats(distinct, deduplicate=False)
-    return _changelog(spark, stream, folder, ["device_id", "window_start"])
+    readings = windows.resource_readings(stream_table(spark, root, "topic_messages"))
+    return windows.hourly_resource_stats(_settled(spark, readings, folder, windows.first_readings))
 
 
 def streaming_package_error_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -97,22 +97,17 @@ def streaming_low_battery_alerts(spark: SparkSession, root: str,
 def streaming_crash_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Crash sessions of error lines, merged as late lines arrive on the stream."""
     folder = _folder(spark, "streaming_crash_sessions", root, "device_lines")
-    stream = stateful.sessionize_errors(stream_table(spark, root, "device_lines"))
-    sessions = _changelog(spark, stream, folder, ["device_id", "start_us"])
-    return (sessions.where(~F.col("removed"))
-            .select("device_id", F.timestamp_micros("start_us").alias("start_at"),
-                    F.timestamp_micros("end_us").alias("end_at"), "lines", "fatal"))
+    moments = windows.error_moments(stream_table(spark, root, "device_lines"))
+    return _settled(spark, moments, folder, windows.crash_sessions).select(
+        "device_id", F.col("first_at").alias("start_at"), F.col("last_at").alias("end_at"), "lines", "fatal")
 
 
 def streaming_message_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Topic records with producer resends dropped on the stream."""
     folder = _folder(spark, "streaming_message_dedup", root, "topic_messages")
-    stream = stateful.drop_resends(stream_table(spark, root, "topic_messages"))
-    q = marts.append_stream(stream, f"{folder}/table", f"{folder}/checkpoint")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return spark.read.parquet(f"{folder}/table")
+    records = windows.sent_records(stream_table(spark, root, "topic_messages"))
+    return _settled(spark, records, folder, windows.without_resends).select(
+        "topic", "sent.partition", "sent.offset", "sent.timestamp", F.col("value").cast("string").alias("value"))
 
 
 def collect_resources(spark: SparkSession, root: str) -> DataFrame:

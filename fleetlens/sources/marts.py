@@ -137,6 +137,27 @@ def update_stream(df: DataFrame, path: str, checkpoint: str, output_mode: str =
     return writer.start()
 
 
+def settled_stream(df: DataFrame, settle: Callable[[DataFrame], DataFrame], path: str,
+                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log each micro-batch as ``settle`` reduces it; ``read_settled`` gives the whole."""
+    log = changelog_writer(path)
+    return append_to_mart(df, path, checkpoint, lambda batch, n: log(settle(batch), n),
+                          available_now=available_now)
+
+
+def read_settled(spark: SparkSession, path: str, settle: Callable[[DataFrame], DataFrame],
+                 schema) -> DataFrame:
+    """The result of ``settle`` over all micro-batches, from what it made of each.
+
+    ``settle`` must give the same from its own results as from the rows behind them.
+    ``schema`` is that of the stream, for a stream that has had no input yet.
+    """
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return settle(spark.createDataFrame([], schema))
+    return settle(spark.read.parquet(path).drop(BATCH_COLUMN))
+
+
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
                    schema=None) -> DataFrame:
     """The newest row per key of a changelog written by ``changelog_writer``."""

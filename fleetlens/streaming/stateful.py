@@ -1,8 +1,7 @@
-"""Per-device (or per-group) state with ``applyInPandasWithState``.
+"""Per-device state with ``applyInPandasWithState``.
 
 Each function here turns a stream into a stateful stream; the caller picks the sink.
-Every group's state is small and bounded: one open poll, one alert, the sessions still
-inside the lateness horizon, or one timestamp per resend group. Rows reach the Python
+Every device's state is small and bounded: one open poll or one alert. Rows reach the Python
 functions already projected to the few columns they need, with times as epoch
 microseconds, so the Arrow batches stay narrow.
 
@@ -13,7 +12,6 @@ above the last seq the device's state has seen is skipped.
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterator
 
@@ -197,166 +195,3 @@ def track_low_battery(lines: DataFrame, threshold: int = 15) -> DataFrame:
                                     "update", GroupStateTimeout.NoTimeout)
             .select("device_id", "start_seq",
                     F.timestamp_micros("start_at_us").alias("start_at"), "end_seq"))
-
-
-# ------------------------------------------------------------------------ crash sessions
-
-SESSION_SCHEMA = ("device_id string, start_us bigint, end_us bigint, lines bigint, "
-                  "fatal bigint, removed boolean")
-SESSION_STATE = "last_seq bigint, sessions string"
-
-
-def _sessionize(gap_us: int, horizon_us: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        (device,) = key
-        last_seq, raw = state.get if state.exists else (None, "[]")
-        sessions = [list(s) for s in json.loads(raw)]   # [start, end, lines, fatal]
-        rows = pd.concat(list(batches), ignore_index=True)
-        fresh = _fresh(rows, last_seq)
-        if len(fresh):
-            last_seq = int(fresh["seq"].max())
-        before = {s[0]: tuple(s) for s in sessions}
-        for r in fresh.sort_values(["captured_us", "seq"]).itertuples(index=False):
-            t, fatal = int(r.captured_us), int(r.fatal)
-            near = [s for s in sessions if s[0] - gap_us < t < s[1] + gap_us]
-            merged = [min([t] + [s[0] for s in near]), max([t] + [s[1] for s in near]),
-                      1 + sum(s[2] for s in near), fatal + sum(s[3] for s in near)]
-            sessions = [s for s in sessions if s not in near] + [merged]
-        after = {s[0]: tuple(s) for s in sessions}
-        out = [(device, s[0], s[1], s[2], s[3], False)
-               for k, s in after.items() if before.get(k) != s]
-        out += [(device, k, s[1], s[2], s[3], True) for k, s in before.items() if k not in after]
-        # Sessions ending before the lateness horizon can no longer change.
-        newest = max((s[1] for s in sessions), default=0)
-        kept = sorted(s for s in sessions if s[1] >= newest - horizon_us)
-        state.update((last_seq, json.dumps(kept)))
-        if out:
-            yield pd.DataFrame(out, columns=["device_id", "start_us", "end_us", "lines",
-                                             "fatal", "removed"])
-    return run
-
-
-def sessionize_errors(lines: DataFrame, gap_seconds: int = 300,
-                      horizon_seconds: int = 86_400) -> DataFrame:
-    """Crash sessions from a capture stream, merged as late lines arrive.
-
-    A session whose start changes (it was extended backwards or merged into another) is
-    emitted with ``removed`` under its old start, so a sink keyed by
-    ``(device_id, start_us)`` drops it. Sessions older than ``horizon_seconds`` before
-    the device's newest line are closed and leave the state.
-    """
-    errs = (lines.where((F.col("channel") == "logcat") & F.col("captured_at").isNotNull())
-            .select("device_id", "seq", F.unix_micros("captured_at").alias("captured_us"),
-                    text.log_priority("line").alias("priority"))
-            .where(F.col("priority").isin("E", "F"))
-            .select("device_id", "seq", "captured_us",
-                    (F.col("priority") == "F").cast("int").alias("fatal")))
-    return errs.groupBy("device_id").applyInPandasWithState(
-        _sessionize(gap_seconds * 1_000_000, horizon_seconds * 1_000_000),
-        SESSION_SCHEMA, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-# -------------------------------------------------------------------------- resend dedup
-
-DEDUP_SCHEMA = "topic string, partition int, offset bigint, timestamp_us bigint, value binary"
-DEDUP_STATE = "last_us bigint"
-
-
-def _drop_resends(window_us: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        topic, _, value = key
-        (last,) = state.get if state.exists else (None,)
-        rows = (pd.concat(list(batches), ignore_index=True)
-                .sort_values(["timestamp_us", "partition", "offset"], kind="stable"))
-        keep = []
-        for r in rows.itertuples(index=False):
-            t = int(r.timestamp_us)
-            if last is None or t - last > window_us:
-                keep.append((topic, int(r.partition), int(r.offset), t, value))
-            last = t
-        expiry_ms = last // 1000 + window_us // 1000 + 1
-        if expiry_ms <= state.getCurrentWatermarkMs():
-            state.remove()
-        else:
-            state.update((last,))
-            state.setTimeoutTimestamp(expiry_ms)
-        if keep:
-            yield pd.DataFrame(keep, columns=["topic", "partition", "offset", "timestamp_us",
-                                              "value"])
-    return run
-
-
-def drop_resends(messages: DataFrame, window_seconds: float = 10,
-                 lateness: str = "1 hour") -> DataFrame:
-    """Topic records without producer resends (same topic, key and value within
-    ``window_seconds`` of the previous copy). A group's state is one timestamp and leaves
-    when the watermark passes the end of its resend window."""
-    rows = (messages.withWatermark("timestamp", lateness)
-            .select("topic", "key", "value", "partition", "offset", "timestamp",
-                    F.unix_micros("timestamp").alias("timestamp_us")))
-    return (rows.groupBy("topic", "key", "value")
-            .applyInPandasWithState(_drop_resends(int(window_seconds * 1_000_000)),
-                                    DEDUP_SCHEMA, DEDUP_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout)
-            .select("topic", "partition", "offset",
-                    F.timestamp_micros("timestamp_us").alias("timestamp"),
-                    F.col("value").cast("string").alias("value")))
-
-
-# --------------------------------------------------------------------------- first copies
-
-FIRST_COPY_STATE = "first_us bigint"
-
-
-def _keep_first_copy(horizon_us: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = (pd.concat(list(batches), ignore_index=True)
-                .sort_values(["timestamp_us", "partition", "offset"], kind="stable"))
-        if state.exists or rows.empty:
-            return
-        first = rows.iloc[:1]
-        first_us = int(first["timestamp_us"].iloc[0])
-        expiry_ms = (first_us + horizon_us) // 1000 + 1
-        if expiry_ms > state.getCurrentWatermarkMs():
-            state.update((first_us,))
-            state.setTimeoutTimestamp(expiry_ms)
-        yield first[["key", "value", "topic", "partition", "offset", "timestamp_us",
-                     "timestampType"]]
-    return run
-
-
-# How long a record's identity is remembered: equal records count once only while a
-# copy can still meet the first one's state.
-FIRST_COPY_HORIZON_SECONDS = 30 * 86_400
-
-
-def first_copies(messages: DataFrame, lateness: str = "1 day",
-                 horizon_seconds: int = FIRST_COPY_HORIZON_SECONDS) -> DataFrame:
-    """Each distinct ``(topic, key, value)`` once: its earliest copy by (timestamp,
-    partition, offset), even when several copies arrive in one micro-batch.
-
-    A group's state is one timestamp, kept until the watermark passes ``horizon_seconds``
-    after the first copy; a copy arriving after that counts again.
-    """
-    from fleetlens.operators.messages import resend_group
-
-    rows = (messages.withWatermark("timestamp", lateness)
-            .withColumn("_group", resend_group())
-            .withColumn("timestamp_us", F.unix_micros("timestamp")))
-    return (rows.groupBy("_group")
-            .applyInPandasWithState(
-                _keep_first_copy(horizon_seconds * 1_000_000),
-                "key binary, value binary, topic string, partition int, offset bigint, "
-                "timestamp_us bigint, timestampType int",
-                FIRST_COPY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-            .select("key", "value", "topic", "partition", "offset",
-                    F.timestamp_micros("timestamp_us").alias("timestamp"), "timestampType"))

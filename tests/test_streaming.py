@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import episodes as E
 from fleetlens.operators import messages as M
 from fleetlens.operators import resources as R
+from fleetlens.operators import rollups
+from fleetlens.plans import streams
 from fleetlens.sources import marts
 from fleetlens.sources.tables import read_table, stream_table
 from fleetlens.streaming import ingest, stateful, windows
@@ -96,24 +98,20 @@ def test_stream_alerts_equal_batch(spark, parts):
     same(got, expected)
 
 
-def test_stream_sessions_equal_batch(spark, parts):
-    stream = stateful.sessionize_errors(stream_table(spark, parts, "device_lines", 1))
-    got = (run_changelog(spark, stream, ["device_id", "start_us"])
-           .where(~F.col("removed"))
-           .select("device_id", F.timestamp_micros("start_us").alias("start_at"),
-                   F.timestamp_micros("end_us").alias("end_at"), "lines", "fatal"))
-    expected = E.crash_sessions(read_table(spark, parts, "device_lines")).drop("distinct_tags")
-    same(got, expected)
-
-
-def test_stream_dedup_equal_batch(spark, parts):
-    folder = tempfile.mkdtemp(prefix="fleetlens-dedup-")
-    q = marts.append_stream(stateful.drop_resends(stream_table(spark, parts, "topic_messages", 1)),
-                            f"{folder}/t", f"{folder}/c")
-    q.awaitTermination()
-    got = spark.read.parquet(f"{folder}/t")
-    expected = M.message_dedup(read_table(spark, parts, "topic_messages")).drop("resent")
-    same(got, expected)
+@pytest.mark.parametrize("job, table, batch", [
+    (streams.streaming_crash_sessions, "device_lines", E.crash_sessions),
+    (streams.streaming_message_dedup, "topic_messages", M.message_dedup),
+    (streams.streaming_hourly_resource_rollup, "topic_messages",
+     lambda rows: rollups.hourly_resource_rollup(rows).withColumnRenamed("hour", "window_start")),
+])
+def test_newest_file_first_equals_batch(spark, parts, tmp_path, job, table, batch):
+    """Files arrive newest first, one a run: all rows but those of the first file are late."""
+    folder = tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    for name in sorted(os.listdir(os.path.join(parts, folder.name)), reverse=True):
+        os.link(os.path.join(parts, folder.name, name), folder / name)
+        got = job(spark, str(tmp_path))
+        same(got, batch(read_table(spark, str(tmp_path), table)).select(*got.columns))
 
 
 def test_stream_topic_status_equal_batch(spark, parts):
@@ -150,32 +148,6 @@ def test_resource_mart_restart_loses_and_repeats_nothing(spark, parts):
     same(got, expected)
 
 
-def test_stream_hourly_rollup_equals_batch(spark, parts):
-    """Both stages advance together as topic files arrive, one file at a time."""
-    src = tempfile.mkdtemp(prefix="fleetlens-hourly-src-")
-    folder = os.path.join(src, "topic_messages.parquet")
-    os.makedirs(folder)
-    out = tempfile.mkdtemp(prefix="fleetlens-hourly-")
-    schema = read_table(spark, parts, "topic_messages").schema
-    for name in sorted(os.listdir(os.path.join(parts, "topic_messages.parquet"))):
-        os.link(os.path.join(parts, "topic_messages.parquet", name), os.path.join(folder, name))
-        q = marts.append_stream(stateful.first_copies(stream_table(spark, src, "topic_messages")),
-                                f"{out}/distinct", f"{out}/c1")
-        q.awaitTermination()
-        assert q.exception() is None
-        distinct = spark.readStream.schema(schema).parquet(f"{out}/distinct")
-        q = marts.update_stream(windows.hourly_resource_stats(distinct, deduplicate=False),
-                                f"{out}/t", f"{out}/c2")
-        q.awaitTermination()
-        assert q.exception() is None
-    got = marts.read_changelog(spark, f"{out}/t", ["device_id", "window_start"])
-    from fleetlens.operators import rollups
-    expected = (rollups.hourly_resource_rollup(read_table(spark, parts, "topic_messages"))
-                .select("device_id", F.col("hour").alias("window_start"), "samples",
-                        "avg_used_ratio", "avg_cpu"))
-    same(got.select(*expected.columns), expected)
-
-
 def test_resource_collector_publishes_every_closed_poll(spark, parts):
     out = tempfile.mkdtemp(prefix="fleetlens-collect-")
     q = ingest.collect_resources(stream_table(spark, parts, "device_lines", 1), f"{out}/c",
