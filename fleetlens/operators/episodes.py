@@ -89,6 +89,21 @@ def error_lines(lines: DataFrame, distinct: bool = True) -> DataFrame:
     return rows.transform(L.distinct_lines) if distinct else rows
 
 
+def error_moments(lines: DataFrame) -> DataFrame:
+    """Each E or F line once, as a session of one line, for ``joined_sessions``."""
+    errors = (error_lines(lines, distinct=False)
+              .select("device_id", "seq", "captured_at", (F.col("priority") == "F").cast("bigint").alias("fatal"))
+              .transform(L.distinct_lines))
+    return errors.select("device_id", F.col("captured_at").alias("first_at"), F.col("captured_at").alias("last_at"),
+                         F.lit(1).cast("bigint").alias("lines"), "fatal")
+
+
+def joined_sessions(moments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each device's error lines, ``gap_seconds`` or more of quiet between them."""
+    return ordered.joined_runs(moments, "device_id", gap_seconds * 1_000_000 - 1,
+                               {"lines": F.sum, "fatal": F.sum})
+
+
 def crash_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                    bucket_seconds: int = ordered.TIME_BUCKET_SECONDS) -> DataFrame:
     """Sessions of each device's error lines separated by at least ``gap_seconds`` quiet.

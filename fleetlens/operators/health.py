@@ -31,9 +31,8 @@ def device_health_summary(lines: DataFrame) -> DataFrame:
     parts = [
         R.sample_completeness(lines).select(
             "device_id", "samples", F.col("complete").alias("complete_samples")),
-        E.error_lines(lines).groupBy("device_id").agg(
-            one.alias("error_lines"), F.count_if(F.col("priority") == "F").alias("fatal_lines")),
-        E.crash_sessions(lines).groupBy("device_id").agg(one.alias("crash_sessions")),
+        E.joined_sessions(E.error_moments(lines)).groupBy("device_id").agg(
+            F.sum("lines").alias("error_lines"), F.sum("fatal").alias("fatal_lines"), one.alias("crash_sessions")),
         E.memory_pressure_episodes(lines).groupBy("device_id").agg(
             one.alias("pressure_episodes")),
         E.low_battery_alerts(lines).groupBy("device_id").agg(one.alias("low_battery_alerts")),
@@ -59,7 +58,7 @@ def model_health_report(lines: DataFrame, registry: DataFrame) -> DataFrame:
               .groupBy("device_id").agg(F.avg(F.col("used") / F.col("total")).alias("used_ratio")))
     drain = E.battery_drain_rates(lines).groupBy("device_id").agg(
         F.sum("drop_per_hour").alias("drops"), F.count(F.lit(1)).alias("days"))
-    crashes = E.crash_sessions(lines).groupBy("device_id").agg(F.count(F.lit(1)).alias("sessions"))
+    crashes = E.joined_sessions(E.error_moments(lines)).groupBy("device_id").agg(F.count(F.lit(1)).alias("sessions"))
     devices = lines.where(F.col("device_id").isNotNull()).select("device_id").distinct()
     for part in (registry.select("device_id", "model").dropDuplicates(["device_id"]), memory, drain, crashes):
         devices = devices.join(part, "device_id", "left")

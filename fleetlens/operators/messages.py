@@ -165,44 +165,24 @@ def resend_group(topic: Column | str = "topic", key: Column | str = "key",
     return F.sha2(encoded, 256)
 
 
-def mark_resends(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS,
-                 bucket_seconds: int = 600) -> DataFrame:
-    """Add ``resend``: whether a record repeats the previous record of its group.
-
-    Groups are ``(topic, key, value)``, byte-exact, NULL forming its own group. Within a
-    group in ``(timestamp, partition, offset)`` order, a record is a resend when it comes
-    at most ``window_seconds`` after the previous record of the group. A group of copies
-    may be huge, so the ordered scan is bucketed by time (see ``operators.ordered``).
-    """
-    from fleetlens.operators import ordered
+def sent_records(messages: DataFrame) -> DataFrame:
+    """Topic records as runs of one, for ``without_resends``."""
+    return messages.select(
+        resend_group().alias("record"), F.col("timestamp").alias("first_at"),
+        F.col("timestamp").alias("last_at"), F.struct("timestamp", "partition", "offset").alias("sent"),
+        "topic", "value", F.lit(1).cast("bigint").alias("copies"))
 
-    order = ["timestamp", "partition", "offset"]
-    rows = (messages.withColumn("_group", resend_group())
-            .withColumn("_bucket", ordered.time_bucket("timestamp", bucket_seconds)))
-    with_prev = ordered.previous_row(rows, ["_group"], "_bucket", order, ["timestamp"])
-    gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    return (with_prev.withColumn(
-        "resend", F.coalesce(gap_us <= F.lit(int(window_seconds * 1_000_000)), F.lit(False)))
-        .drop("prev_timestamp"))
 
+def without_resends(records: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS) -> DataFrame:
+    """The first of every run of copies that follow each other within ``window_seconds``."""
+    from fleetlens.operators import ordered
 
-def message_dedup(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS,
-                  bucket_seconds: int = 600) -> DataFrame:
-    """Records that are not producer resends, with how many resends followed each.
+    return ordered.joined_runs(records, "record", int(window_seconds * 1_000_000),
+                               {"sent": F.min, "topic": F.first, "value": F.first, "copies": F.sum})
 
-    Each record is tagged with the order key of the latest kept record of its group at or
-    before it; a kept record and the resends after it share that tag.
-    """
-    from fleetlens.operators import ordered
 
-    order = ["timestamp", "partition", "offset"]
-    marked = mark_resends(messages, window_seconds, bucket_seconds)
-    tagged = ordered.group_start(marked, ["_group"], "_bucket", order, ~F.col("resend"),
-                                 "kept")
-    return (tagged.groupBy("_group", "kept")
-            .agg(F.first("topic").alias("topic"), F.first("value").alias("value"),
-                 F.count_if("resend").alias("resent"))
-            .select("topic", F.col("kept.partition").alias("partition"),
-                    F.col("kept.offset").alias("offset"),
-                    F.col("kept.timestamp").alias("timestamp"),
-                    F.col("value").cast("string").alias("value"), "resent"))
+def message_dedup(messages: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS) -> DataFrame:
+    """Records that are not producer resends, with how many resends followed each."""
+    return without_resends(sent_records(messages), window_seconds).select(
+        "topic", "sent.partition", "sent.offset", "sent.timestamp", F.col("value").cast("string").alias("value"),
+        (F.col("copies") - 1).alias("resent"))

@@ -24,7 +24,7 @@ carries the key of the group it belongs to, and an ordinary grouping finishes th
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -168,3 +168,22 @@ def group_start(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
     return ordered_scan(df, keys, bucket, order, distinct_on=distinct_on,
                         running_max={out: F.when(_value(starts), key)},
                         null_safe_keys=null_safe_keys)
+
+
+def joined_runs(rows: DataFrame, key: str, gap_us: int,
+                totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Runs of each key's rows in which every row starts at most ``gap_us`` microseconds
+    after the rows before it end.
+
+    Rows span ``first_at`` to ``last_at`` and may be runs themselves: runs of single
+    micro-batches join into those of the whole stream, in whatever order rows arrived.
+    ``totals`` names an aggregate for each further column. A first pass joins within
+    slices of time, so a busy key is spread over many tasks.
+    """
+    span = F.unix_micros("last_at") - F.unix_micros("first_at") + gap_us
+    window = F.session_window("first_at", F.concat(span.cast("string"), F.lit(" microseconds")))
+    values = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+              *[total(c).alias(c) for c, total in totals.items()]]
+    sliced = rows.withColumn("slice", time_bucket("first_at"))
+    return (sliced.groupBy(key, "slice", window).agg(*values).drop("slice", "session_window")
+            .groupBy(key, window).agg(*values).drop("session_window"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions import codecs
+from fleetlens.operators import episodes, messages
 from fleetlens.operators import lines as L
 from fleetlens.session import job_folder, prepare, table_path
 from fleetlens.sources import marts, topics
@@ -97,16 +98,16 @@ def streaming_low_battery_alerts(spark: SparkSession, root: str,
 def streaming_crash_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Crash sessions of error lines, merged as late lines arrive on the stream."""
     folder = _folder(spark, "streaming_crash_sessions", root, "device_lines")
-    moments = windows.error_moments(stream_table(spark, root, "device_lines"))
-    return _settled(spark, moments, folder, windows.crash_sessions).select(
+    moments = episodes.error_moments(stream_table(spark, root, "device_lines"))
+    return _settled(spark, moments, folder, episodes.joined_sessions).select(
         "device_id", F.col("first_at").alias("start_at"), F.col("last_at").alias("end_at"), "lines", "fatal")
 
 
 def streaming_message_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Topic records with producer resends dropped on the stream."""
     folder = _folder(spark, "streaming_message_dedup", root, "topic_messages")
-    records = windows.sent_records(stream_table(spark, root, "topic_messages"))
-    return _settled(spark, records, folder, windows.without_resends).select(
+    records = messages.sent_records(stream_table(spark, root, "topic_messages"))
+    return _settled(spark, records, folder, messages.without_resends).select(
         "topic", "sent.partition", "sent.offset", "sent.timestamp", F.col("value").cast("string").alias("value"))
 
 

@@ -2,8 +2,9 @@
 
 Counts and latest readings are streaming DataFrames in update mode; a sink keyed by the group
 columns (``sources.marts.update_stream`` + ``read_changelog``) holds the final result. First
-copies, resends and sessions are settled in each micro-batch, kept in a table, and settled once
-more by the same function when the table is read, so the stream itself remembers none of them.
+copies, like resends and sessions (``operators.ordered.joined_runs``), are settled in each
+micro-batch, kept in a table, and settled once more by the same function when the table is read,
+so the stream itself remembers none of them.
 There is no watermark: a single device with a wrong clock would move it for the whole fleet
 and rows of the others would be dropped. Every late row updates its window, so the final
 table equals the batch result over the same rows; state holds the keys and counts seen.
@@ -11,17 +12,13 @@ table equals the batch result over the same rows; state holds the keys and count
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions import text
 from fleetlens.operators import lines as L
-from fleetlens.operators import ordered
-from fleetlens.operators.episodes import SESSION_GAP_SECONDS
-from fleetlens.operators.messages import RESEND_WINDOW_SECONDS, resend_group
+from fleetlens.operators.messages import resend_group
 
 
 def resource_readings(messages: DataFrame) -> DataFrame:
@@ -52,52 +49,6 @@ def hourly_resource_stats(readings: DataFrame) -> DataFrame:
                     "avg_used_ratio", "avg_cpu"))
 
 
-def joined_runs(rows: DataFrame, key: str, gap_us: int,
-                totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """Runs of each key's rows in which every row starts at most ``gap_us`` microseconds
-    after the rows before it end.
-
-    Rows span ``first_at`` to ``last_at`` and may be runs themselves: runs of single
-    micro-batches join into those of the whole stream, in whatever order rows arrived.
-    ``totals`` names an aggregate for each further column. A first pass joins within
-    slices of time, so a busy key is spread over many tasks.
-    """
-    span = F.unix_micros("last_at") - F.unix_micros("first_at") + gap_us
-    window = F.session_window("first_at", F.concat(span.cast("string"), F.lit(" microseconds")))
-    values = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
-              *[total(c).alias(c) for c, total in totals.items()]]
-    sliced = rows.withColumn("slice", ordered.time_bucket("first_at"))
-    return (sliced.groupBy(key, "slice", window).agg(*values).drop("slice", "session_window")
-            .groupBy(key, window).agg(*values).drop("session_window"))
-
-
-def sent_records(messages: DataFrame) -> DataFrame:
-    """Topic records as runs of one, for ``without_resends``."""
-    return messages.select(
-        resend_group().alias("record"), F.col("timestamp").alias("first_at"),
-        F.col("timestamp").alias("last_at"), F.struct("timestamp", "partition", "offset").alias("sent"),
-        "topic", "value")
-
-
-def without_resends(records: DataFrame, window_seconds: float = RESEND_WINDOW_SECONDS) -> DataFrame:
-    """The first of every run of copies that follow each other within ``window_seconds``."""
-    return joined_runs(records, "record", int(window_seconds * 1_000_000),
-                       {"sent": F.min, "topic": F.first, "value": F.first})
-
-
-def error_moments(lines: DataFrame) -> DataFrame:
-    """Each E or F line once, as a session of one line, for ``crash_sessions``."""
-    return _error_lines(lines).select(
-        "device_id", F.col("captured_at").alias("first_at"), F.col("captured_at").alias("last_at"),
-        F.lit(1).cast("bigint").alias("lines"), (F.col("priority") == "F").cast("bigint").alias("fatal"))
-
-
-def crash_sessions(moments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions of each device's error lines, ``gap_seconds`` or more of quiet between them."""
-    return joined_runs(moments, "device_id", gap_seconds * 1_000_000 - 1,
-                       {"lines": F.sum, "fatal": F.sum})
-
-
 def _error_lines(lines: DataFrame) -> DataFrame:
     return (lines.where((F.col("channel") == "logcat") & F.col("captured_at").isNotNull())
             .select("device_id", "seq", "captured_at", "line")

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from fleetlens.plans import analytics, captures, marts, processes, streams, topics
 from tests.conftest import data_dir, duck
@@ -158,7 +161,7 @@ def test_profiles_cover_every_device(spark):
     devices = {r[0] for r in duck(root).execute(
         "SELECT DISTINCT decode(key) FROM topic_messages WHERE topic = 'Android_System_Resource' "
         "AND key IS NOT NULL UNION SELECT DISTINCT device_id FROM device_lines").fetchall()}
-    assert {r.device_id for r in profiles} <= devices
+    assert {r.device_id for r in profiles} == devices - {None}
     assert len({r.profile for r in profiles}) <= 4
     assert len(profiles) == len({r.device_id for r in profiles})
 
@@ -175,6 +178,23 @@ BATCH_JOBS = [
 ]
 
 
+def windows_in_one_task(plan: str) -> bool:
+    """Whether a window has no partition key, so that all rows go to a single task."""
+    return bool(re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plan))
+
+
+def test_a_window_in_one_task_is_found(spark):
+    for keys, found in ((["id"], False), ([], True)):
+        rows = spark.range(9).withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("id")))
+        assert windows_in_one_task(rows._jdf.queryExecution().executedPlan().toString()) == found
+
+
+@pytest.mark.parametrize("job, most", [(analytics.device_health_summary, 10), (topics.message_dedup, 1)])
+def test_jobs_read_their_table_few_times(spark, job, most):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("FileScan parquet") <= most
+
+
 @pytest.mark.parametrize("module, name", BATCH_JOBS)
 def test_batch_plans_stay_in_the_jvm_and_partitioned(spark, module, name):
     df = getattr(module, name)(spark, data_dir("sf0.001"))
@@ -182,9 +202,10 @@ def test_batch_plans_stay_in_the_jvm_and_partitioned(spark, module, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
-    # Every window is partitioned: a window with an empty partition spec runs in one task.
-    assert "], [], [" not in plan.replace(" ", " "), name
+    assert not windows_in_one_task(plan), name
 
 
-def test_streaming_jobs_registered_as_functions():
-    assert callable(streams.streaming_resource_samples)
+def test_rerun_of_a_stream_keeps_its_result(spark):
+    first, again = (sorted(map(str, streams.streaming_resource_samples(spark, data_dir("sf0.001")).collect()))
+                    for _ in range(2))
+    assert first and first == again
