@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,11 +29,17 @@ SAMPLE_CHARS = 100_000  # a longer page does not serve for training
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
                   r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|</[^>]*(?:>|\Z)|<\Z", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "select", "button"}
+_RAW = {"script", "style", "noscript", "template", "textarea", "iframe"}
+#: Elements whose text is never main text, with the pattern of their tags.
+_CONTROLS = {name: re.compile(rf"<(/?){name}(?=[\s/>])", re.I) for name in ("button", "select", "svg")}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "em", "font", "i", "img", "ins", "kbd",
            "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _LEAF = {"p", "li", "td", "th", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "option", "pre", "blockquote"}
+#: Tags that stand in no button, list of choices or drawing, so one that was left open ends there.
+_ENDS_CONTROL = set("address article aside blockquote body button center dd details dialog div dl dt fieldset figure footer "
+                    "form h1 h2 h3 h4 h5 h6 header html input li main nav ol p pre section select table tbody td textarea th "
+                    "thead tr ul".split())
 #: Kinds of containers, by words in their tag, class, id and role.
 CUES = {
     "main": "article main content post entry story body-text",
@@ -59,6 +66,44 @@ class Block:
     linked: int  # characters inside links
 
 
+def _after_raw(page: str, at: int, name: str) -> int:
+    """Where a raw-text element that opened before ``at`` ends."""
+    close = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+    return close.end() if close else len(page)
+
+
+def _parts(found: re.Match) -> tuple[str, str, str]:
+    """Slash of an end tag, name in small letters, and the rest of a tag; no name for comments and the like."""
+    end, name, rest = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
+    return end or "", (name or "").lower(), rest or ""
+
+
+def _after_control(page: str, at: int, control: str, around: set[str]) -> int:
+    """Where a button, list of choices or drawing that opened before ``at`` ends.
+
+    That is its end tag or the end tag of an element ``around`` it. If it was left open, the
+    next tag that can't stand in it ends it too, so that the text after it is read.
+    """
+    following = _CONTROLS[control].search(page, at)
+    left_open = not (following and following[1])
+    inside: Counter[str] = Counter()
+    while found := _TAG.search(page, at):
+        at = found.end()
+        end, name, rest = _parts(found)
+        if end and inside[name]:
+            inside[name] -= 1
+        elif end and name == control:
+            return at
+        elif end and (left_open or name in around) or left_open and name in _ENDS_CONTROL:
+            return found.start()
+        elif name and not end and not rest.endswith("/"):
+            if name in _RAW:
+                at = _after_raw(page, at, name)
+            else:
+                inside[name] += 1
+    return len(page)
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order; broken markup and cut pages are read as far as they go."""
     stack: list[tuple[str, frozenset[int]]] = []
@@ -81,13 +126,15 @@ def blocks(page: str) -> Iterator[Block]:
         if not found:
             break
         at = found.end()
-        end, name, rest = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
+        end, name, rest = _parts(found)
         if not name:
             continue
-        name = name.lower()
         if name in _RAW and not end:
-            close = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            at = _after_raw(page, at, name)
+            parts.append(" ")
+        elif name in _CONTROLS:
+            if not end and not rest.endswith("/"):
+                at = _after_control(page, at, name, {n for n, _ in stack})
             parts.append(" ")
         elif name in _INLINE:
             in_link = not end if name == "a" else in_link
@@ -106,7 +153,7 @@ def blocks(page: str) -> Iterator[Block]:
                         break
             else:
                 words = {name}
-                for names in _NAMES.findall(rest or ""):
+                for names in _NAMES.findall(rest):
                     for word in "".join(names).lower().split():
                         words |= {word, *re.split(r"[-_]", word)}
                 cues = frozenset(_CUE[w] for w in words if w in _CUE)
