@@ -54,6 +54,8 @@ CUES = {
     "head": "head title",
 }
 _CUE = {word: i for i, words in enumerate(CUES.values()) for word in words.split()}
+#: An article in one of these is a comment or a teaser, by tag or by whole name.
+_APART = {"article", "aside", "nav", "footer"}, {"comment", "comments"}
 _TEXT_FEATURES = 8
 MARK = "\ue000"  # opens main text in the layouts
 
@@ -104,9 +106,27 @@ def _after_control(page: str, at: int, control: str, around: set[str]) -> int:
     return len(page)
 
 
+def _cues(tag: str, rest: str, around: frozenset[int], apart: bool) -> tuple[frozenset[int], bool]:
+    """Kinds of containers that a container stands for, with those ``around`` it, and whether articles in it are ``apart``.
+
+    Names of html, body and main describe the layout of the page ("has-sidebar"), as do those of
+    what stands around the main element or an article that is not part of something else.
+    """
+    if tag in ("html", "body"):
+        return frozenset(), False
+    if tag == "main":
+        return frozenset({_CUE[tag]}), False
+    names = {word for found in _NAMES.findall(rest) for word in "".join(found).lower().split()}
+    words = {tag, *names, *(part for name in names for part in re.split(r"[-_]", name))}
+    cues = frozenset(_CUE[w] for w in words if w in _CUE)
+    if tag != "article" or apart:
+        cues |= around
+    return cues, apart or tag in _APART[0] or not names.isdisjoint(_APART[1])
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order; broken markup and cut pages are read as far as they go."""
-    stack: list[tuple[str, frozenset[int]]] = []
+    stack: list[tuple[str, frozenset[int], bool]] = []
     parts: list[str] = []
     tag, linked, in_link, at = "", 0, False, 0
 
@@ -134,7 +154,7 @@ def blocks(page: str) -> Iterator[Block]:
             parts.append(" ")
         elif name in _CONTROLS:
             if not end and not rest.endswith("/"):
-                at = _after_control(page, at, name, {n for n, _ in stack})
+                at = _after_control(page, at, name, {n for n, _, _ in stack})
             parts.append(" ")
         elif name in _INLINE:
             in_link = not end if name == "a" else in_link
@@ -152,12 +172,8 @@ def blocks(page: str) -> Iterator[Block]:
                         del stack[i:]
                         break
             else:
-                words = {name}
-                for names in _NAMES.findall(rest):
-                    for word in "".join(names).lower().split():
-                        words |= {word, *re.split(r"[-_]", word)}
-                cues = frozenset(_CUE[w] for w in words if w in _CUE)
-                stack.append((name, cues | (stack[-1][1] if stack else frozenset())))
+                _, around, apart = stack[-1] if stack else ("", frozenset(), False)
+                stack.append((name, *_cues(name, rest, around, apart)))
     yield from closed()
 
 
