@@ -6,6 +6,10 @@ of each document whose latent vectors point the same way as an item, and which h
 its weighty words, are compared with it word by word: the longest common subsequence bears inserted, dropped and replaced words, and a
 looser match counts if the item's answer is there too.
 
+A short item hardly turns the vector of a window that is longer. So rare words of the items are
+also looked up as they are, and what stands around them is compared in the same way: every
+item that a document has word for word is found, and every short one with few words changed.
+
 Three passes read the documents: word counts, the sketch of the decomposition, the search.
 What the driver holds (2**15 hashed words by 64 dimensions, and the items) does not grow with
 the documents.
@@ -13,6 +17,7 @@ the documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -34,6 +39,7 @@ SHARE_UNITS = 50_000
 SEARCH_ROWS = 1 << 12  # windows looked up together, few enough for the processor's cache
 WHOLE, PARTIAL = 0.8, 0.5  # shares of an item's words, in order; the lesser needs the answer
 ANSWER_WORDS = 5
+SHORT_ITEM = 15  # words; up to here, changed items too are found by their rare words
 
 
 def _features(words: np.ndarray) -> np.ndarray:
@@ -164,6 +170,36 @@ def _contains(words: list[int], part: list[int]) -> bool:
     return any(words[i:i + len(part)] == part for i in range(len(words) - len(part) + 1) if words[i] == part[0])
 
 
+def _match(item: Item, near: list[int]) -> tuple[float, bool] | None:
+    """Share of the item's words that ``near`` has in order, and whether it has the answer; None if that is too little."""
+    length = len(item.words)
+    if sum(map(item.places.__contains__, near)) < PARTIAL * length:
+        return None
+    common = common_words(item.places, length, near) / length
+    if common < PARTIAL:
+        return None
+    answered = _contains(near, item.answer)
+    return (common, answered) if answered + common >= WHOLE else None
+
+
+def _rare_words(items: list[Item], weight: np.ndarray) -> np.ndarray:
+    """(word, number of the item, place in it), ordered by word: words of which each match has at least one.
+
+    For a long item that is its rarest word, which every verbatim copy has. A short item may lack
+    some words, so it has one more than may be lacking, and the rarest of its answer.
+    """
+    found = []
+    for number, item in enumerate(items):
+        length = len(item.words)
+        rarest = sorted(item.places, key=lambda w: (-weight[w >> 49], w))
+        lacking = length - math.ceil(WHOLE * length) if length <= SHORT_ITEM else 0
+        chosen = set(rarest[:1 + lacking])
+        if length <= SHORT_ITEM:
+            chosen.update([w for w in rarest if w in item.answer][:1])
+        found += [(word, number, item.words.index(word)) for word in chosen]
+    return np.array(sorted(found), np.uint64).reshape(-1, 3)
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, common, answered), a row for each item found in a document.
 
@@ -184,11 +220,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             probes[window].append((i, space[_features(piece)].sum(0), shares))
     sought = {w: (np.array([i for i, _, _ in some]), _unit(np.array([x for _, x, _ in some])).T.astype(np.float32),
                   np.array([x for _, _, x in some])) for w, some in probes.items() if some}
-    sent = docs.sparkSession.sparkContext.broadcast((items, space, sought))  # as large as the benchmark
+    rare = _rare_words(items, weight)
+    sent = docs.sparkSession.sparkContext.broadcast((items, space, sought, rare))  # as large as the benchmark
 
     def candidates(filled: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(row, item, first cell of the best window, cosine)."""
-        _, space, sought = sent.value
+        _, space, sought, _ = sent.value
         total = np.zeros((cells[-1] + 1, RANK), np.float32)
         for place in range(CELL):
             total[1:] += space[filled[place::CELL]]
@@ -210,8 +247,21 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for c, p in zip(cell[shared].tolist(), probe[shared].tolist()):
                     yield int(row[c]), int(numbers[p]), int(c - cells[row[c]]), float(cosine[c, p])
 
+    def around_rare_words(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(row, item, word at which the item would start, maybe before the row)."""
+        rare = sent.value[3]
+        is_rare = np.zeros(FEATURES, bool)
+        is_rare[_features(rare[:, 0])] = True
+        at = np.flatnonzero(is_rare[_features(words)])
+        low, high = (np.searchsorted(rare[:, 0], words[at], side) for side in ("left", "right"))
+        times = high - low
+        spot = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at = np.repeat(at, times)
+        rows = np.searchsorted(first, at, "right") - 1
+        yield from zip(rows.tolist(), rare[spot, 1].tolist(), (at - rare[spot, 2].astype(np.int64)).tolist())
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = sent.value[0]
+        items, space = sent.value[:2]
         for batch in batches:
             found: dict[tuple[int, int], tuple[float, float, bool]] = {}
             for start, words, first, _ in word_chunks(batch.column(1)):
@@ -224,9 +274,20 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     length = len(item.words)
                     near = words[max(first[row], first[row] + CELL * cell - length // 4):
                                  min(first[row + 1], first[row] + CELL * cell + length + length // 2 + CELL)].tolist()
-                    common = common_words(item.places, length, near) / length
-                    if common >= PARTIAL and (answered := _contains(near, item.answer)) + common >= WHOLE:
-                        found[key] = max(found.get(key, (0, 0, False)), (cosine, common, answered), key=lambda x: x[1])
+                    if match := _match(item, near):
+                        found[key] = max(found.get(key, (0, 0, False)), (cosine, *match), key=lambda x: x[1])
+                for row, number, begin in around_rare_words(words, first):
+                    item, key = items[number], (start + row, number)
+                    best = found.get(key, (0, 0, False))[1]
+                    if best >= 1:
+                        continue
+                    length = len(item.words)
+                    near = words[max(first[row], begin - length // 4):min(first[row + 1], begin + length + length // 2)]
+                    match = _match(item, near.tolist())
+                    if match and match[0] > best:
+                        passage = words[max(first[row], begin):min(first[row + 1], begin + length)]
+                        pair = np.array([space[_features(x)].sum(0) for x in (passage, np.array(item.words, np.uint64))])
+                        found[key] = (float(np.prod(_unit(pair), 0).sum()), *match)
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r for r, _ in rows], pa.int64())),
