@@ -4,7 +4,10 @@ Mail addresses, phone and card numbers, IP addresses and names after a title are
 pattern. A keyed hash turns each value into its surrogate, so the same value becomes the same
 surrogate in every document and without the key nobody can tell which. A table of all
 distinct values checks that no two share a surrogate and that no surrogate is a real value.
-All of it is built-in SQL functions.
+
+Names are replaced word by word, so a surname has one surrogate with and without a first name.
+The words of a document's names are also replaced where they stand without a title. A person
+whom the document never names with a title is not found. All of it is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ KINDS = {
              r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])|(?<![0-9-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "name": rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
+IS_NAME = r"value not like '%@%' and value rlike '^\\p{L}.* '"
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 #: First names by script and gender.
 FIRST_NAMES = {
@@ -43,62 +47,71 @@ def _array(words: str) -> str:
 
 
 def _name(script: str) -> str:
-    """Title kept, first name by gender, surname from syllables; each word depends on itself only."""
-    def surname(word: str) -> str:
-        digest = f"sha2(concat(secret, '/surname/', {word}, '/', try_), 256)"
-        return (f"initcap(array_join(transform(sequence(1, 4 + try_), i -> get({_array(SYLLABLES[script])}, "
-                f"cast(conv(substring({digest}, i, 1), 16, 10) as int))), ''))"
-                + (" || if(male, 'в', 'ва')" if script == "cyrillic" else ""))
-    pick = "cast(conv(substring(sha2(concat(secret, '/first/', get(parts, 1)), 256), 1, 1), 16, 10) as int)"
-    first = f"get(if(male, {_array(FIRST_NAMES[script, 'male'])}, {_array(FIRST_NAMES[script, 'female'])}), {pick})"
-    return (f"case when size(parts) = 3 then concat_ws(' ', parts[0], {first}, {surname('parts[2]')}) "
-            f"else concat_ws(' ', parts[0], {surname('parts[1]')}) end")
+    """A first name of the list for the gender, then or for surnames one made of syllables."""
+    def made_up(length: str) -> str:
+        return (f"initcap(array_join(transform(sequence(1, {length}), i -> get({_array(SYLLABLES[script])}, "
+                "cast(conv(substring(digest, i, 1), 16, 10) as int))), ''))")
+    listed = " ".join(f"when kind = '{gender}' and try_ = 0 then get({_array(FIRST_NAMES[script, gender])}, "
+                      "cast(conv(substring(digest, 1, 1), 16, 10) as int))" for gender in ("male", "female"))
+    ending = " || case when value rlike '[ая]$' then 'ва' when value rlike '[внй]$' then 'в' else 'ко' end"
+    return (f"case {listed} when kind <> 'surname' then {made_up('2 + try_')} "
+            f"else {made_up('4 + try_')}{ending if script == 'cyrillic' else ''} end")
 
 
 def _surrogates(values: DataFrame, secret: str) -> DataFrame:
-    """(value, try_, surrogate) for (value, try_): another ``try_`` gives another surrogate."""
+    """(kind, value, try_, surrogate) for (kind, value, try_): another ``try_`` gives another surrogate."""
     digits = "substring(stream, pmod(i, 64) + 1, 1)"
     kept_code = "regexp_extract(value, '^[+][0-9]+', 0)"
     rows = (values.withColumn("secret", F.lit(secret))
             .withColumn("digest", F.expr("sha2(concat(secret, '/', value, '/', try_), 256)"))
             .withColumn("stream", F.expr("translate(digest, 'abcdef', '258369')"))
-            .withColumn("letters", F.expr("translate(digest, '0123456789', 'ghklmnprst')"))
-            .withColumn("parts", F.split("value", " "))
-            .withColumn("male", F.expr(f"rtrim('.', parts[0]) in ({', '.join(repr(x) for x in MALE.split('|'))})")))
+            .withColumn("letters", F.expr("translate(digest, '0123456789', 'ghklmnprst')")))
     swapped = (f"array_join(transform(split(substring(value, from_, 100000), ''), (c, i) -> case when c between '0' and '9' "
                f"then {digits} when lower(c) between 'a' and 'z' then substring(letters, pmod(i, 64) + 1, 1) else c end), '')")
     rows = rows.withColumn("from_", F.expr(
         f"case when value like '+%' then length({kept_code}) + 1 when value like '%@%' or value like '% %' then 1 else 1 end"))
-    return rows.select("value", "try_", F.expr(f"""case
+    return rows.select("kind", "value", "try_", F.expr(f"""case
+        when kind <> 'data' and value rlike '[\\\\p{{IsCyrillic}}]' then {_name('cyrillic')}
+        when kind <> 'data' then {_name('latin')}
         when value like '%@%' then concat(
             array_join(transform(split(substring_index(value, '@', 1), ''), (c, i) -> case
                 when c between '0' and '9' then {digits} when c rlike '[A-Za-z]' then substring(letters, pmod(i, 64) + 1, 1)
                 else c end), ''), repeat(substring(letters, 60, 1), try_), '@', substring(letters, 40, 6), '.example.com')
         when value rlike '^[0-9.]+$' and size(split(value, '[.]')) = 4 then array_join(transform(sequence(1, 4), i ->
             cast(cast(conv(substring(digest, 2 * i - 1, 2), 16, 10) as int) % 254 + 1 as string)), '.')
-        when value rlike '[\\\\p{{IsCyrillic}}]' then {_name('cyrillic')}
-        when value rlike '^\\\\p{{L}}' then {_name('latin')}
         else concat(substring(value, 1, from_ - 1), {swapped}) end""").alias("surrogate"))
 
 
 def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
-    """(value, surrogate) of distinct values: surrogates are distinct, and none is one of the values.
+    """(kind, value, surrogate) of distinct (kind, value): surrogates are distinct, and none is one of the values.
 
     Of values with the same surrogate the first keeps it; the others try again with another hash.
     """
-    real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+    real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
     tried = stored(_surrogates(values.withColumn("try_", F.lit(0)), secret), "surrogates")
     while True:
-        place = F.row_number().over(Window.partitionBy("surrogate").orderBy("try_", "value"))
+        place = F.row_number().over(Window.partitionBy("surrogate").orderBy("try_", "value", "kind"))
         checked = (tried.join(real, "surrogate", "left").withColumn("place", place)
                    .withColumn("again", F.expr("real is not null or place > 1")))
-        again = stored(checked.where("again").select("value", (F.col("try_") + 1).alias("try_")), "taken-surrogates")
+        again = stored(checked.where("again").select("kind", "value", (F.col("try_") + 1).alias("try_")), "taken-surrogates")
         if again.isEmpty():
-            return tried.select("value", "surrogate")
-        kept = checked.where("not again").select("value", "try_", "surrogate")
+            return tried.select("kind", "value", "surrogate")
+        kept = checked.where("not again").select("kind", "value", "try_", "surrogate")
         tried = stored(kept.union(_surrogates(again, secret)), "surrogates")
 
 
+def _name_words(places: DataFrame) -> DataFrame:
+    """(text_id_, at, title, nth, kind, value), a row for each word of each name after its title."""
+    male = ", ".join(f"'{title}'" for title in MALE.split("|"))
+    return (places.where(IS_NAME).withColumn("parts", F.split("value", " "))
+            .withColumn("title", F.expr("parts[0]"))
+            .withColumn("first", F.expr(f"if(rtrim('.', title) in ({male}), 'male', 'female')"))
+            .select("text_id_", "at", "title", F.posexplode(F.expr("slice(parts, 2, 2)")).alias("nth", "word"),
+                    F.expr("size(parts) - 2").alias("last"), "first")
+            .select("text_id_", "at", "title", "nth", F.expr("if(nth = last, 'surname', first)").alias("kind"),
+                    F.col("word").alias("value")))
+
+
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of replacements.
 
@@ -111,12 +124,27 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     marked = docs.withColumn("text_id_", F.when(F.col("text").rlike(PATTERN), F.sha2("text", 256)))
     texts = marked.where("text_id_ is not null").select("text_id_", F.posexplode(found).alias("at", "value"))
     places = stored(texts.distinct(), "personal-data")
-    table = surrogate_table(places.select("value").distinct(), secret)
-    values = (places.join(table, "value").groupBy("text_id_")
-              .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("values_")))
+    words = _name_words(places)
+    data = places.where(f"not ({IS_NAME})").withColumn("kind", F.lit("data"))
+    table = surrogate_table(data.select("kind", "value").union(words.select("kind", "value")).distinct(), secret)
+    names = (words.join(table, ["kind", "value"]).groupBy("text_id_", "at", "title")
+             .agg(F.array_sort(F.collect_list(F.struct("nth", "value", "surrogate"))).alias("words"))
+             .select("text_id_", "at", F.expr("concat_ws(' ', title, words.surrogate)").alias("surrogate"),
+                     F.expr("transform(words, x -> struct(x.value as word, x.surrogate as surrogate))").alias("words")))
+    data = data.join(table, ["kind", "value"]).select("text_id_", "at", "surrogate")
+    values = (data.unionByName(names, allowMissingColumns=True).groupBy("text_id_")
+              .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("values_"),
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words_"))
+              .withColumn("names_", F.expr("case when size(words_) > 0 then map_from_entries(filter(words_, "
+                                           "(x, i) -> i = 0 or get(words_, i - 1).word <> x.word)) end")).drop("words_"))
     changed = (marked.where("text_id_ is not null").join(values, "text_id_")
                .withColumn("pieces_", F.expr("split(text, '{}', -1)".format(PATTERN.replace("\\", "\\\\"))))
-               .withColumn("n_replaced", F.size("values_").cast("long"))
+               .withColumn("tokens_", F.expr(r"case when names_ is not null then transform(pieces_, "
+                                             r"x -> regexp_extract_all(x, '\\p{L}+|\\P{L}+', 0)) end"))
+               .withColumn("n_replaced", F.expr("size(values_) + coalesce(size(filter(flatten(tokens_), "
+                                                "w -> map_contains_key(names_, w))), 0)").cast("long"))
+               .withColumn("pieces_", F.expr("coalesce(transform(tokens_, x -> array_join(transform(x, "
+                                             "w -> coalesce(element_at(names_, w), w)), '')), pieces_)"))
                .withColumn("text", F.expr("array_join(transform(pieces_, (x, i) -> "
                                           "concat(x, coalesce(get(values_, i).surrogate, ''))), '')")))
     columns = [*docs.columns, "n_replaced"]
