@@ -4,8 +4,9 @@ The k-mers of a text are numbered by occurrence, so repeats count. Their hashes
 bins; in each bin the two smallest are taken in the order in which they stand in the text and
 hashed together. A moved passage changes the pairs that a set of k-mers wouldn't notice.
 
-K-mers are pairs of neighbouring words. Texts under 600 characters are also sketched by
-runs of four characters, since a few words say little. All of it is built-in SQL functions.
+Every text has two sketches, one of pairs of neighbouring words and one of runs of four
+characters, since a few words say little and some scripts have no spaces. All of it is
+built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHORT_CHARS = 600
-PLACE_BITS = 24
+PLACE_BITS = 28  # enough for the characters of the longest texts
 _PLACE = (1 << PLACE_BITS) - 1
 BIN_SHIFT = 58
 GROUP = 64  # bounds that are searched together
@@ -56,8 +56,7 @@ def _sketch(df: DataFrame, units: Column, k: int, name: str) -> DataFrame:
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``_words and ``name``_letters, the sketches of the column ``text`` (not null)."""
     words = F.expr(f"filter(split({text}, '[ \\\\t-\\\\r]+'), x -> x <> '')")
-    letters = F.expr(f"case when length({text}) between 1 and {SHORT_CHARS - 1} then split({text}, '') "
-                     "else cast(array() as array<string>) end")
+    letters = F.expr(f"case when {text} <> '' then split({text}, '') else cast(array() as array<string>) end")
     return _sketch(_sketch(df, words, 2, f"{name}_words"), letters, 4, f"{name}_letters")
 
 
