@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.centroids import cluster_vectors
 from fleetlens.llm.latent_search import leaked_items
 from fleetlens.llm.line_quality import score_quality, train_quality
+from fleetlens.llm.link_trust import Rule, judge_urls
 from fleetlens.llm.mixture import mixed
 from fleetlens.llm.order_minhash import edited_fingerprints
 from fleetlens.llm.page_text import extract_text, train_extractor
@@ -17,6 +19,16 @@ from fleetlens.llm.repair_tokens import token_table
 from fleetlens.llm.secrets import find_secrets
 from fleetlens.llm.surrogates import replace_personal_data
 from fleetlens.llm.tables import corpus_table
+from fleetlens.llm.token_alignment import alignment_report
+
+#: Web pages that are always or never taken, by host and start of the path.
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -73,3 +85,18 @@ def surrogate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with personal data replaced. The key comes from the setting spark.fleetlens.surrogate.key."""
     secret = spark.conf.get("spark.fleetlens.surrogate.key", "fleetlens")
     return replace_personal_data(corpus_table(spark, root, "documents"), secret)
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in each document."""
+    return alignment_report(corpus_table(spark, root, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take each web page, by rules and by the trust of its host."""
+    return judge_urls(corpus_table(spark, root, "pages"), URL_RULES)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each document vector."""
+    return cluster_vectors(corpus_table(spark, root, "embeddings"))
