@@ -158,8 +158,8 @@ _BLOCKS = ("part int, block int, base int, doc_id array<long>, n_tokens array<lo
            "sequence binary, rules binary, lengths binary")
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts of the documents, some millions of characters at a time."""
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts (null: empty) of documents, some millions of characters at a time."""
     docs, texts, held = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
@@ -190,7 +190,7 @@ def _written(path: str):
         words, end = encoder(path), np.array([END_ID], "<u4").tobytes()
         base = words.tokenizer.get_vocab_size()
         number, docs, ids, held = 0, [], [], 0
-        for some, texts in _portions(batches):
+        for some, texts in portions(batches):
             for doc_id, text_ids in zip(some, words.ids(texts)):
                 docs.append(doc_id)
                 ids.append(text_ids + end)

@@ -15,18 +15,23 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.repair_tokens import portions
 from fleetlens.llm.tables import stored
 
 #: How a byte-level vocabulary splits text into pieces before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 1 << 23  # of group texts in one Arrow batch
+KNOWN_WORDS, WORD_CHARS = 500_000, 40  # remembered by a Python worker, about 200 MB
+_WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
@@ -77,15 +82,10 @@ class Tokenizers:
                     found.update((j, i) if turned else (i, j) for i in ids for j in other.get(end, ()))
         return np.sort(np.array([a * len(self.bytes_b) + b for a, b in found], np.int64))
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both kinds; none if the text is empty or a tokenizer changes its bytes."""
-        if not text:
-            return [], []
-        whole = (" " + text).encode()
-        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        same = all(b"".join(map(tokens.__getitem__, ids)) == whole
-                   for ids, tokens in ((a, self.bytes_a), (b, self.bytes_b)))
-        return (a, b) if same else ([], [])
+    @functools.cached_property
+    def lengths(self) -> tuple[list[int], list[int]]:
+        """Bytes of each token of either kind."""
+        return list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
 
 
 @functools.lru_cache(maxsize=1)
@@ -94,34 +94,94 @@ def tokenizers(byte_level: str, pieces: str) -> Tokenizers:
     return Tokenizers(byte_level, pieces)
 
 
-def shared_ends(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> list[tuple[int, int]]:
-    """For each byte offset at which tokens of both lists end, the places after these tokens."""
+def shared_ends(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> list[tuple[int, int, int]]:
+    """Each byte offset at which tokens of both lists end, with the places after these tokens."""
     ends_a = dict(zip(itertools.accumulate(map(lengths_a.__getitem__, a)), itertools.count(1)))
     ends_b = dict(zip(itertools.accumulate(map(lengths_b.__getitem__, b)), itertools.count(1)))
-    return [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
+    return [(end, ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
+
+
+class Part(NamedTuple):
+    """An aligned part of a text: tokens of either kind, groups and linked pairs; no tokens if bytes change."""
+
+    n_a: int
+    n_b: int
+    groups: str
+    links: bytes
+
+
+class Aligner:
+    """Aligns texts word by word and remembers the words.
+
+    Neither tokenizer has a token that goes on past a single space between two words: both start
+    a new one there. So a text's tokens are those of its words, each with the space before it,
+    and new words of many texts can be encoded as one text and cut apart again.
+    """
+
+    def __init__(self, both: Tokenizers):
+        self.both = both
+        self.names = np.array([str(i) for i in range(max(len(both.bytes_a), len(both.bytes_b)))], object)
+        self.words: dict[str, Part] = {}
+
+    def parts(self, words: list[str]) -> list[Part]:
+        """The alignment of each word, from one encoding of all of them."""
+        both, text = self.both, " ".join(words)
+        ids = [both.a.encode_ordinary(" " + text), both.b.encode(text)]
+        whole = (" " + text).encode()
+        if any(b"".join(map(tokens.__getitem__, x)) != whole for x, tokens in zip(ids, (both.bytes_a, both.bytes_b))):
+            return [part for w in words for part in self.parts([w])] if len(words) > 1 else [Part(0, 0, "", b"")]
+        end, *cuts = np.array(shared_ends(*ids, *both.lengths)).T
+        last = np.searchsorted(end, np.cumsum([1 + len(w.encode()) for w in words]))  # shared end of each word
+        a, b = (np.array(x) for x in ids)
+        links = np.searchsorted(both.pairs, a[cuts[0] - 1] * len(both.bytes_b) + b[cuts[1] - 1]).astype("<u4").tobytes()
+        # names and the marks after them, in the order of their groups, A before B
+        marks = [np.full(len(x), ",", object) for x in ids]
+        marks[0][cuts[0] - 1], marks[1][cuts[1] - 1] = "|", ";"
+        marks[1][cuts[1][last] - 1] = "\n"
+        group = [np.searchsorted(cut, np.arange(len(x)), "right") for cut, x in zip(cuts, ids)]
+        order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
+        pieces = np.stack([self.names[np.concatenate((a, b))][order], np.concatenate(marks)[order]], 1)
+        groups = "".join(pieces.ravel().tolist()).split("\n")
+        counts = [np.diff(cut[last], prepend=0).tolist() for cut in cuts]
+        stops = (4 * (last + 1)).tolist()
+        return [Part(n_a, n_b, text, links[i:k]) for n_a, n_b, text, i, k in zip(*counts, groups, [0, *stops], stops)]
+
+    def align(self, texts: list[str]) -> Iterator[Part]:
+        """The alignment of each text; an empty one has no tokens."""
+        split = [_WORD_START.split(text) if text else [] for text in texts]
+        known = self.words
+        new = [w for w in dict.fromkeys(itertools.chain.from_iterable(split)) if w not in known]
+        # white space at the edge of a word would join the space of the next one
+        plain = [w for w in new if w and w == w.strip()]
+        fresh = dict(zip(plain, self.parts(plain))) if plain else {}
+        fresh |= {w: self.parts([w])[0] for w in new if w not in fresh}
+        for words in split:
+            parts = [known.get(w) or fresh[w] for w in words]
+            n_a, n_b, groups, links = zip(*parts) if parts else ((0,), (), (), ())
+            yield Part(sum(n_a), sum(n_b), ";".join(groups), b"".join(links)) if all(n_a) else Part(0, 0, "", b"")
+        if len(known) + len(fresh) > KNOWN_WORDS:
+            known.clear()
+        known.update((w, part) for w, part in fresh.items() if len(w) <= WORD_CHARS)
+
+
+@functools.lru_cache(maxsize=1)
+def aligner(byte_level: str, pieces: str) -> Aligner:
+    """The aligner of this Python process, which keeps its words from task to task."""
+    return Aligner(tokenizers(byte_level, pieces))
 
 
 def _aligned(byte_level: str, pieces: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = tokenizers(byte_level, pieces)
-        names = list(map(str, range(max(len(both.bytes_a), len(both.bytes_b)))))
-        lengths_a, lengths_b = list(map(len, both.bytes_a)), list(map(len, both.bytes_b))
-        rows, held = [], 0
-        for doc_id, text in (pair for batch in batches for pair in zip(batch.column(0), batch.column(1))):
-            a, b = both.encode(text.as_py() or "")
-            cuts = shared_ends(a, b, lengths_a, lengths_b)
-            named_a, named_b = [names[i] for i in a], [names[i] for i in b]
-            groups = ";".join([f"{','.join(named_a[i:k])}|{','.join(named_b[j:m])}"
-                               for (i, j), (k, m) in zip([(0, 0), *cuts], cuts)])
-            last = np.array(cuts, np.int64).reshape(-1, 2) - 1
-            keys = np.array(a, np.int64)[last[:, 0]] * len(both.bytes_b) + np.array(b, np.int64)[last[:, 1]]
-            links = np.searchsorted(both.pairs, keys).astype("<u4").tobytes()
-            rows.append((doc_id.as_py(), len(a), len(b), len(cuts), groups, links))
-            held += len(groups) + len(links)
-            if held >= BATCH_BYTES:
-                yield _batch(rows)
-                rows, held = [], 0
-        yield _batch(rows)
+        words = aligner(byte_level, pieces)
+        for docs, texts in portions(batches):
+            rows, held = [], 0
+            for doc_id, found in zip(docs, words.align(texts)):
+                rows.append((doc_id, found.n_a, found.n_b, len(found.links) // 4, found.groups, found.links))
+                held += len(found.groups) + len(found.links)
+                if held >= BATCH_BYTES:
+                    yield _batch(rows)
+                    rows, held = [], 0
+            yield _batch(rows)
     return run
 
 
