@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,13 @@ def order_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surrogate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with personal data replaced. The key comes from the setting spark.fleetlens.surrogate.key."""
-    secret = spark.conf.get("spark.fleetlens.surrogate.key", "fleetlens")
-    return replace_personal_data(corpus_table(spark, root, "documents"), secret)
+    """Documents with personal data replaced.
+
+    The setting spark.fleetlens.surrogate.key gives the same surrogates in every run. Without it, each
+    run has a random key of its own, so nobody can test guesses against the surrogates.
+    """
+    key = spark.conf.get("spark.fleetlens.surrogate.key", None) or secrets.token_hex(32)
+    return replace_personal_data(corpus_table(spark, root, "documents"), key)
 
 
 def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:

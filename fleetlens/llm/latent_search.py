@@ -6,9 +6,9 @@ of each document whose latent vectors point the same way as an item, and which h
 its weighty words, are compared with it word by word: the longest common subsequence bears inserted, dropped and replaced words, and a
 looser match counts if the item's answer is there too.
 
-A short item hardly turns the vector of a window that is longer. So rare words of the items are
+An item hardly turns the vector of a window that is much longer. So the rarest words of each item are
 also looked up as they are, and what stands around them is compared in the same way: every
-item that a document has word for word is found, and every short one with few words changed.
+item that a document has word for word is found, and every one that keeps any of these words.
 
 Three passes read the documents: word counts, the sketch of the decomposition, the search.
 What the driver holds (2**15 hashed words by 64 dimensions, and the items) does not grow with
@@ -17,7 +17,7 @@ the documents.
 
 from __future__ import annotations
 
-import math
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +26,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from fleetlens.llm.words import word_chunks
 
@@ -39,7 +40,9 @@ SHARE_UNITS = 50_000
 SEARCH_ROWS = 1 << 12  # windows looked up together, few enough for the processor's cache
 WHOLE, PARTIAL = 0.8, 0.5  # shares of an item's words, in order; the lesser needs the answer
 ANSWER_WORDS = 5
-SHORT_ITEM = 15  # words; up to here, changed items too are found by their rare words
+RARE_WORDS = 4  # of an item, besides the rarest of its answer, by which it is looked up
+SLOTS = 1 << 10  # of an item's table of word weights; words that share a slot only add candidates
+ITEMS_A_PASS = 10_000  # about 40 MB on each executor; more items take further passes over the documents
 
 
 def _features(words: np.ndarray) -> np.ndarray:
@@ -138,27 +141,24 @@ def common_words(item: dict[int, int], length: int, words: list[int]) -> int:
 
 @dataclass
 class Item:
-    """A benchmark item: its id, word hashes, their places as bits, and its answer's words."""
+    """A benchmark item: its row, word hashes, their places as bits, and its answer's words."""
 
-    item_id: object
+    row: int
     words: list[int]
     places: dict[int, int]
     answer: list[int]
 
 
-def _items(benchmark: DataFrame) -> list[Item]:
-    rows = benchmark.toPandas()
-    has_answer = "answer" in rows.columns
+def _items(texts: list, answers: list) -> list[Item]:
     found = []
-    for i, text in enumerate(rows["text"]):
-        texts = pa.array([text, rows["answer"][i] if has_answer else None], pa.string())
-        parts = [words[a:b].tolist() for _, words, first, _ in word_chunks(texts) for a, b in zip(first[:-1], first[1:])]
-        words, answer = parts
+    for row, pair in enumerate(zip(texts, answers)):
+        words, answer = (words[a:b].tolist() for _, words, first, _ in word_chunks(pa.array(pair, pa.string()))
+                         for a, b in zip(first[:-1], first[1:]))
         places: dict[int, int] = {}
         for place, word in enumerate(words):
             places[word] = places.get(word, 0) | 1 << place
         if words:
-            found.append(Item(rows["item_id"][i], words, places, answer or words[-ANSWER_WORDS:]))
+            found.append(Item(row, words, places, answer or words[-ANSWER_WORDS:]))
     return found
 
 
@@ -183,19 +183,11 @@ def _match(item: Item, near: list[int]) -> tuple[float, bool] | None:
 
 
 def _rare_words(items: list[Item], weight: np.ndarray) -> np.ndarray:
-    """(word, number of the item, place in it), ordered by word: words of which each match has at least one.
-
-    For a long item that is its rarest word, which every verbatim copy has. A short item may lack
-    some words, so it has one more than may be lacking, and the rarest of its answer.
-    """
+    """(word, number of the item, place in it), ordered by word: the rarest words of each item and of its answer."""
     found = []
     for number, item in enumerate(items):
-        length = len(item.words)
         rarest = sorted(item.places, key=lambda w: (-weight[w >> 49], w))
-        lacking = length - math.ceil(WHOLE * length) if length <= SHORT_ITEM else 0
-        chosen = set(rarest[:1 + lacking])
-        if length <= SHORT_ITEM:
-            chosen.update([w for w in rarest if w in item.answer][:1])
+        chosen = {*rarest[:RARE_WORDS], *[w for w in rarest if w in item.answer][:1]}
         found += [(word, number, item.words.index(word)) for word in chosen]
     return np.array(sorted(found), np.uint64).reshape(-1, 3)
 
@@ -203,25 +195,41 @@ def _rare_words(items: list[Item], weight: np.ndarray) -> np.ndarray:
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, common, answered), a row for each item found in a document.
 
-    ``benchmark`` has item_id, text and optionally answer (without it, an item's last five
-    words are its answer); it reaches the driver whole and should be small. ``common`` is the
-    share of the item's words that the document has in the same order. Texts and items that
-    are null or have no words match nothing. Repeated rows give repeated results.
+    ``benchmark`` has item_id of any type, text and optionally answer (without it, an item's last
+    five words are its answer). Its words reach the driver; ``ITEMS_A_PASS`` items at a time are sent
+    to the executors. ``common`` is the share of the item's words that the document has in the same
+    order. Texts and items that are null or have no words match nothing. Repeated rows give repeated
+    results.
     """
-    items = _items(benchmark)
+    rows = benchmark.select("item_id", "text", *[c for c in benchmark.columns if c == "answer"]).toArrow()
+    texts = rows["text"].to_pylist()
+    items = _items(texts, rows["answer"].to_pylist() if "answer" in rows.column_names else [None] * len(texts))
     space, weight = latent_space(docs) if items else (np.zeros((FEATURES + 1, RANK), np.float32), np.zeros(FEATURES + 1))
+    schema = StructType([StructField("doc_id", LongType()), StructField("item_id", benchmark.schema["item_id"].dataType),
+                         StructField("cosine", DoubleType()), StructField("common", DoubleType()),
+                         StructField("answered", BooleanType())])
+    ids = rows["item_id"].combine_chunks()
+    passes = [_found(docs, items[i:i + ITEMS_A_PASS], ids, space, weight, schema)
+              for i in range(0, max(1, len(items)), ITEMS_A_PASS)]
+    return functools.reduce(DataFrame.union, passes)
+
+
+def _found(docs: DataFrame, items: list[Item], ids: pa.Array, space: np.ndarray, weight: np.ndarray,
+           schema: StructType) -> DataFrame:
+    """Which of ``items`` each document has; ``ids`` are those of all rows of the benchmark."""
     probes: dict[int, list[tuple[int, np.ndarray]]] = {w: [] for w in WINDOWS}
     for i, item in enumerate(items):
         for a in range(0, len(item.words), WINDOWS[-1]):
-            piece = np.array(item.words[a:a + WINDOWS[-1]], np.uint64)
+            piece = _features(np.array(item.words[a:a + WINDOWS[-1]], np.uint64))
             window = next(w for w in WINDOWS if w >= len(piece))
-            shares = np.bincount(_features(piece), weight[_features(piece)], FEATURES + 1)
+            shares = np.bincount(piece % SLOTS, weight[piece], SLOTS + 1)  # the last one is for no word
             shares = (shares * SHARE_UNITS / max(shares.sum(), 1e-9)).astype(np.uint16)
-            probes[window].append((i, space[_features(piece)].sum(0), shares))
+            probes[window].append((i, space[piece].sum(0), shares))
     sought = {w: (np.array([i for i, _, _ in some]), _unit(np.array([x for _, x, _ in some])).T.astype(np.float32),
                   np.array([x for _, _, x in some])) for w, some in probes.items() if some}
     rare = _rare_words(items, weight)
-    sent = docs.sparkSession.sparkContext.broadcast((items, space, sought, rare))  # as large as the benchmark
+    ids = ids.take(pa.array([item.row for item in items], pa.int64()))
+    sent = docs.sparkSession.sparkContext.broadcast((items, space, sought, rare))
 
     def candidates(filled: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(row, item, first cell of the best window, cosine)."""
@@ -231,17 +239,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             total[1:] += space[filled[place::CELL]]
         total = np.cumsum(total, 0, dtype=np.float64).astype(np.float32)
         row = np.repeat(np.arange(len(cells) - 1), np.diff(cells))
+        slots = np.where(filled < FEATURES, filled % SLOTS, SLOTS)
         for window, (numbers, vectors, shares) in sought.items():
             end = np.minimum(np.arange(cells[-1]) + window // CELL, cells[1:][row])
             cosine = _unit(total[end] - total[:-1]) @ vectors
             cells_found, probes_found = np.nonzero(cosine > LEAST_COSINE)
-            words_from = sliding_window_view(np.append(filled, np.full(window, FEATURES)), window)[::CELL]
+            words_from = sliding_window_view(np.append(slots, np.full(window, SLOTS)), window)[::CELL]
             flat, place = shares.reshape(-1), np.arange(window)
             for a in range(0, len(cells_found), SEARCH_ROWS):
                 cell, probe = cells_found[a:a + SEARCH_ROWS], probes_found[a:a + SEARCH_ROWS]
                 inside, length = words_from[cell], (end[cell] - cell) * CELL
                 cut = np.flatnonzero(length < window)  # the text ends within the window
-                inside[cut] = np.where(place < length[cut, None], inside[cut], FEATURES)
+                inside[cut] = np.where(place < length[cut, None], inside[cut], SLOTS)
                 inside += probe[:, None] * shares.shape[1]
                 shared = flat.take(inside).sum(1, dtype=np.int64) >= LEAST_SHARE * SHARE_UNITS
                 for c, p in zip(cell[shared].tolist(), probe[shared].tolist()):
@@ -291,10 +300,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r for r, _ in rows], pa.int64())),
-                 pa.array([items[i].item_id for _, i in rows], pa.int64()),
+                 ids.take(pa.array([i for _, i in rows], pa.int64())),
                  *(pa.array([found[k][j] for k in rows], kind) for j, kind in
                    enumerate((pa.float64(), pa.float64(), pa.bool_())))],
                 ["doc_id", "item_id", "cosine", "common", "answered"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        search, "doc_id long, item_id long, cosine double, common double, answered boolean")
+        search, schema)

@@ -26,6 +26,7 @@ KINDS = {
              r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])|(?<![0-9-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "name": rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
+TRIES = 30  # hashes for a value whose surrogate is taken
 IS_NAME = r"value not like '%@%' and value rlike '^\\p{L}.* '"
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 #: First names by script and gender.
@@ -61,7 +62,8 @@ def _name(script: str) -> str:
 def _surrogates(values: DataFrame, secret: str) -> DataFrame:
     """(kind, value, try_, surrogate) for (kind, value, try_): another ``try_`` gives another surrogate."""
     digits = "substring(stream, pmod(i, 64) + 1, 1)"
-    kept_code = "regexp_extract(value, '^[+][0-9]+', 0)"
+    # the country code of a phone number stays: up to the first separator, or its usual length without one
+    kept_code = "regexp_extract(value, '^[+]([0-9]{1,3}(?![0-9])|[17]|[0-9]{2})', 0)"
     rows = (values.withColumn("secret", F.lit(secret))
             .withColumn("digest", F.expr("sha2(concat(secret, '/', value, '/', try_), 256)"))
             .withColumn("stream", F.expr("translate(digest, 'abcdef', '258369')"))
@@ -69,7 +71,7 @@ def _surrogates(values: DataFrame, secret: str) -> DataFrame:
     swapped = (f"array_join(transform(split(substring(value, from_, 100000), ''), (c, i) -> case when c between '0' and '9' "
                f"then {digits} when lower(c) between 'a' and 'z' then substring(letters, pmod(i, 64) + 1, 1) else c end), '')")
     rows = rows.withColumn("from_", F.expr(
-        f"case when value like '+%' then length({kept_code}) + 1 when value like '%@%' or value like '% %' then 1 else 1 end"))
+        f"case when value like '+%' then length({kept_code}) + 1 else 1 end"))
     return rows.select("kind", "value", "try_", F.expr(f"""case
         when kind <> 'data' and value rlike '[\\\\p{{IsCyrillic}}]' then {_name('cyrillic')}
         when kind <> 'data' then {_name('latin')}
@@ -85,11 +87,12 @@ def _surrogates(values: DataFrame, secret: str) -> DataFrame:
 def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
     """(kind, value, surrogate) of distinct (kind, value): surrogates are distinct, and none is one of the values.
 
-    Of values with the same surrogate the first keeps it; the others try again with another hash.
+    Of values with the same surrogate the first keeps it; the others try again with another hash. A
+    value that ``TRIES`` hashes can't replace ends the job with an error.
     """
     real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
     tried = stored(_surrogates(values.withColumn("try_", F.lit(0)), secret), "surrogates")
-    while True:
+    for _ in range(TRIES):
         place = F.row_number().over(Window.partitionBy("surrogate").orderBy("try_", "value", "kind"))
         checked = (tried.join(real, "surrogate", "left").withColumn("place", place)
                    .withColumn("again", F.expr("real is not null or place > 1")))
@@ -98,6 +101,7 @@ def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
             return tried.select("kind", "value", "surrogate")
         kept = checked.where("not again").select("kind", "value", "try_", "surrogate")
         tried = stored(kept.union(_surrogates(again, secret)), "surrogates")
+    raise ValueError(f"{again.count()} values have no surrogate after {TRIES} tries, such as one of kind {again.first()['kind']}")
 
 
 def _name_words(places: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ import itertools
 import json
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from fleetlens.llm.tables import stored
 #: How a byte-level vocabulary splits text into pieces before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 1 << 23  # of group texts in one Arrow batch
-KNOWN_WORDS, WORD_CHARS = 500_000, 40  # remembered by a Python worker, about 200 MB
+KNOWN_WORDS, WORD_CHARS = 350_000, 40  # twice as many are remembered by a Python worker, about 200 MB
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
@@ -101,13 +100,10 @@ def shared_ends(a: list[int], b: list[int], lengths_a: list[int], lengths_b: lis
     return [(end, ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
 
 
-class Part(NamedTuple):
-    """An aligned part of a text: tokens of either kind, groups and linked pairs; no tokens if bytes change."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    links: bytes
+#: An aligned part of a text: tokens of either kind, groups and linked pairs; no tokens if its bytes change. A
+#: plain tuple, since the garbage collector would visit millions of other objects again and again.
+Part = tuple[int, int, str, bytes]
+NO_TOKENS: Part = (0, 0, "", b"")
 
 
 class Aligner:
@@ -122,6 +118,7 @@ class Aligner:
         self.both = both
         self.names = np.array([str(i) for i in range(max(len(both.bytes_a), len(both.bytes_b)))], object)
         self.words: dict[str, Part] = {}
+        self.older: dict[str, Part] = {}
 
     def parts(self, words: list[str]) -> list[Part]:
         """The alignment of each word, from one encoding of all of them."""
@@ -129,7 +126,7 @@ class Aligner:
         ids = [both.a.encode_ordinary(" " + text), both.b.encode(text)]
         whole = (" " + text).encode()
         if any(b"".join(map(tokens.__getitem__, x)) != whole for x, tokens in zip(ids, (both.bytes_a, both.bytes_b))):
-            return [part for w in words for part in self.parts([w])] if len(words) > 1 else [Part(0, 0, "", b"")]
+            return [part for w in words for part in self.parts([w])] if len(words) > 1 else [NO_TOKENS]
         end, *cuts = np.array(shared_ends(*ids, *both.lengths)).T
         last = np.searchsorted(end, np.cumsum([1 + len(w.encode()) for w in words]))  # shared end of each word
         a, b = (np.array(x) for x in ids)
@@ -144,24 +141,28 @@ class Aligner:
         groups = "".join(pieces.ravel().tolist()).split("\n")
         counts = [np.diff(cut[last], prepend=0).tolist() for cut in cuts]
         stops = (4 * (last + 1)).tolist()
-        return [Part(n_a, n_b, text, links[i:k]) for n_a, n_b, text, i, k in zip(*counts, groups, [0, *stops], stops)]
+        return list(zip(*counts, groups, [links[i:k] for i, k in zip([0, *stops], stops)]))
 
     def align(self, texts: list[str]) -> Iterator[Part]:
         """The alignment of each text; an empty one has no tokens."""
         split = [_WORD_START.split(text) if text else [] for text in texts]
-        known = self.words
-        new = [w for w in dict.fromkeys(itertools.chain.from_iterable(split)) if w not in known]
+        known, older = self.words, self.older
+        fresh, new = {}, []
+        for word in set(itertools.chain.from_iterable(split)).difference(known):
+            if word in older:
+                fresh[word] = older[word]
+            else:
+                new.append(word)
         # white space at the edge of a word would join the space of the next one
         plain = [w for w in new if w and w == w.strip()]
-        fresh = dict(zip(plain, self.parts(plain))) if plain else {}
+        fresh |= zip(plain, self.parts(plain) if plain else ())
         fresh |= {w: self.parts([w])[0] for w in new if w not in fresh}
+        if len(known) + len(fresh) > KNOWN_WORDS:  # words that aren't used again are forgotten
+            self.words, self.older = {}, known
+        self.words.update((w, part) for w, part in fresh.items() if len(w) <= WORD_CHARS)
         for words in split:
-            parts = [known.get(w) or fresh[w] for w in words]
-            n_a, n_b, groups, links = zip(*parts) if parts else ((0,), (), (), ())
-            yield Part(sum(n_a), sum(n_b), ";".join(groups), b"".join(links)) if all(n_a) else Part(0, 0, "", b"")
-        if len(known) + len(fresh) > KNOWN_WORDS:
-            known.clear()
-        known.update((w, part) for w, part in fresh.items() if len(w) <= WORD_CHARS)
+            n_a, n_b, groups, links = zip(*[known.get(w) or fresh[w] for w in words]) if words else ((0,), (), (), ())
+            yield (sum(n_a), sum(n_b), ";".join(groups), b"".join(links)) if all(n_a) else NO_TOKENS
 
 
 @functools.lru_cache(maxsize=1)
@@ -175,9 +176,9 @@ def _aligned(byte_level: str, pieces: str):
         words = aligner(byte_level, pieces)
         for docs, texts in portions(batches):
             rows, held = [], 0
-            for doc_id, found in zip(docs, words.align(texts)):
-                rows.append((doc_id, found.n_a, found.n_b, len(found.links) // 4, found.groups, found.links))
-                held += len(found.groups) + len(found.links)
+            for doc_id, (n_a, n_b, groups, links) in zip(docs, words.align(texts)):
+                rows.append((doc_id, n_a, n_b, len(links) // 4, groups, links))
+                held += len(groups) + len(links)
                 if held >= BATCH_BYTES:
                     yield _batch(rows)
                     rows, held = [], 0
