@@ -19,8 +19,6 @@ import itertools
 import os
 import re
 import zlib
-from array import array
-from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +31,8 @@ from fleetlens.llm.tables import new_folder
 
 BLOCK_IDS = 1 << 20
 ROUNDS, RULES_A_ROUND, LEAST_USES = 5, 3000, 8
-KNOWN_WORDS = 800_000  # kept by a Python worker, about 200 MB
+KNOWN_WORDS, KNOWN_CHARS = 800_000, 1 << 24  # kept by a Python worker, about 200 MB
+WORDS_TOGETHER = 200  # new words that are encoded as one text
 PORTION_CHARS = 1 << 21  # texts that are split into words together
 END_ID = 0
 #: A space that other white space follows: the tokenizer may then join the two.
@@ -55,10 +54,33 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.starts_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew: word -> number; the ids of all words in a row, and where those of each begin."""
+        self.known: dict[str, int] = {}
+        self.flat, self.begin, self.chars = np.empty(0, np.uint32), np.zeros(1, np.int64), 0
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many as one text, and cut its ids where a token starts with a space."""
+        groups = [words[i:i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        found = [self.flat]
+        begin = [self.begin]
+        for group, ids in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
+            first = np.flatnonzero(self.starts_word[ids])
+            if len(first) != len(group):
+                each = self._encode([" " + w for w in group])
+                ids, first = np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
+            begin.append(begin[-1][-1] + np.append(first[1:], len(ids)))
+            found.append(ids)
+        self.flat, self.begin = np.concatenate(found), np.concatenate(begin)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.chars += sum(map(len, words))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -66,15 +88,18 @@ class Encoder:
         words = [t.split(" ") for t in texts]
         for i in whole:
             words[i] = [texts[i]]
-        known, firsts = self.known, [w.pop(0) for w in words]
-        new = [w for w in dict.fromkeys(itertools.chain.from_iterable(words)) if w not in known]
-        encoded = self._encode(firsts + [" " + w for w in new])
-        fresh = dict(zip(new, encoded[len(firsts):]))
-        if len(known) < KNOWN_WORDS:
-            known.update(fresh)
-        else:
-            known = ChainMap(known, fresh)
-        return [first + b"".join(map(known.__getitem__, rest)) for first, rest in zip(encoded, words)]
+        firsts = self._encode([w[0] for w in words])
+        if len(self.known) > KNOWN_WORDS or self.chars > KNOWN_CHARS:
+            self._forget()
+        rest = list(itertools.chain.from_iterable(w[1:] for w in words))
+        if new := set(rest).difference(self.known):
+            self._learn(list(new))
+        number = np.fromiter(map(self.known.__getitem__, rest), np.int64, len(rest))
+        count = self.begin[number + 1] - self.begin[number]
+        after = np.concatenate(([0], np.cumsum(count)))
+        ids = self.flat[np.repeat(self.begin[number] - after[:-1], count) + np.arange(after[-1])]
+        edges = after[np.cumsum([0, *(len(w) - 1 for w in words)])].tolist()
+        return [first.tobytes() + ids[a:b].tobytes() for first, a, b in zip(firsts, edges, edges[1:])]
 
 
 @functools.lru_cache(maxsize=1)
