@@ -19,12 +19,13 @@ def encode_json_string(text: Column) -> Column:
 def parse_json_value(payload: Column) -> Column:
     """The payload as one JSON value (variant); NULL if it is malformed or more text follows.
 
-    The parser stops after a complete value, so the payload is read as the only element of
-    an array: anything after the value then breaks the array or makes it longer.
+    The parser stops after a complete value. So the payload is read as the only element of an
+    array and as a field of an object: text that ends the one early breaks the other.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(),
-                  F.try_variant_get(parsed, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(named, "$.v", "variant"))
 
 
 def decode_json_string(payload: Column) -> Column:
@@ -37,15 +38,33 @@ def decode_json_string(payload: Column) -> Column:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_object(payload: Column) -> Column:
+    """Whether the payload is exactly one JSON object; false for NULL."""
+    return F.coalesce(payload.rlike(r"^\s*\{") & parse_json_value(payload).isNotNull(), F.lit(False))
+
+
+def parse_object(payload: Column, schema: str) -> Column:
+    """A payload that is exactly one JSON object, read against ``schema``.
+
+    Field names are case-sensitive. Anything else, also an object that more text follows, gives
+    a struct of NULLs, never an error.
+    """
+    return F.from_json(F.when(payload.isNull() | is_object(payload), payload).otherwise(F.lit("{")), schema, STRICT_JSON)
+
+
 def parse_resource(payload: Column, schema: str = schemas.RESOURCE_MESSAGE) -> Column:
-    """Parse a resource message against the fixed schema.
+    """A resource message read against its schema (see ``parse_object``).
 
-    Field names are case-sensitive; a JSON number read into a text field keeps its text;
-    malformed JSON gives a struct of NULLs (never an error), as the mart job always has.
+    A JSON number read into a text field keeps its text: 7.50 gives '7.50', where the parser
+    alone gives '7.5'.
     """
-    broken = F.lit("{")  # reads as a struct of NULLs
-    strict = F.when(payload.isNull() | parse_json_value(payload).isNotNull(), payload).otherwise(broken)
-    return F.from_json(strict, schema, STRICT_JSON)
+    parsed = parse_object(payload, schema)
+    for field in ("created_at", "cpu_usage", "battery_level"):
+        written = F.try_element_at(
+            F.regexp_extract_all(payload, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)), F.lit(-1))
+        same = written.try_cast("double") == parsed[field].try_cast("double")
+        parsed = parsed.withField(field, F.when(same, written).otherwise(parsed[field]))
+    return parsed
 
 
 def memory_array(memory: Column) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Memory reading of `top`: kilobyte totals in the fixed order total, used, free.
 MEMORY_PATTERN = r"Mem:\s+(\d+)K total,\s+(\d+)K used,\s+(\d+)K free"
 
+# Its first two counts, for lines that were cut short after them.
+TOTAL_USED_PATTERN = r"Mem:\s+(\d+)K total,\s+(\d+)K used,"
+
 # Task summary of `top`: each count is searched for on its own.
 TASKS_TOTAL_PATTERN = r"Tasks:\s*(\d+)\s*total"
 TASKS_RUNNING_PATTERN = r"(\d+)\s*running"

@@ -25,7 +25,13 @@ MEDIAN_ACCURACY = 10_000
 
 def low_battery_alerts(lines: DataFrame, threshold: int = LOW_BATTERY,
                        width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
-    """One alert per fall of a device's battery to ``threshold`` or below.
+    """One alert per fall of a device's battery to ``threshold`` or below (see ``battery_alerts``)."""
+    return battery_alerts(R.battery_levels(lines, distinct=False), threshold, width)
+
+
+def battery_alerts(readings: DataFrame, threshold: int = LOW_BATTERY,
+                   width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
+    """Alerts in battery readings (device_id, seq, captured_at, level).
 
     Per device in seq order, an alert starts at a reading at or below the threshold whose
     previous reading was above it (or absent) and ends at the next reading above it
@@ -33,7 +39,7 @@ def low_battery_alerts(lines: DataFrame, threshold: int = LOW_BATTERY,
     Every reading is tagged with the start of the latest alert at or before it; the
     readings after an alert's end carry its start too, and the first of them ends it.
     """
-    readings = (R.battery_levels(lines, distinct=False)
+    readings = (readings
                 .withColumn("_bucket", ordered.seq_bucket("seq", width))
                 .transform(lambda df: ordered.previous_row(
                     df, ["device_id"], "_bucket", ["seq"], ["level"], distinct_on=["seq"]))
@@ -49,6 +55,14 @@ def low_battery_alerts(lines: DataFrame, threshold: int = LOW_BATTERY,
                  F.min(F.when(~F.col("low"), F.col("seq"))).alias("end_seq")))
 
 
+def open_readings(readings: DataFrame, threshold: int = LOW_BATTERY) -> DataFrame:
+    """The readings that decide how each device goes on: its last one, and the start of an open alert."""
+    last = readings.groupBy("device_id").agg(F.max_by(F.struct("seq", "captured_at", "level"), "seq").alias("r"))
+    started = battery_alerts(readings, threshold).where("end_seq is null")
+    return last.select("device_id", "r.*").union(started.select("device_id", "start_seq", "start_at", "min_level")
+                                                 ).dropDuplicates(["device_id", "seq"])
+
+
 def memory_pressure_episodes(lines: DataFrame, share: float = PRESSURE_SHARE,
                              min_samples: int = MIN_PRESSURE_SAMPLES,
                              width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:

@@ -38,18 +38,24 @@ def decode_payloads(messages: DataFrame, topic: str | None = None) -> DataFrame:
         F.col("value").cast("string").alias("payload"))
 
 
-def resource_documents(payloads: DataFrame) -> DataFrame:
-    """Resource payloads as stored documents: memory as [Total, Used, Free] doubles.
+def resource_fields(payload: Column) -> list[Column]:
+    """The stored fields of a resource message: memory as [Total, Used, Free] doubles, the rest as text."""
+    parsed = codecs.parse_resource(payload)
+    return [parsed["created_at"].alias("created_at"), codecs.memory_array(parsed["memory_info"]).alias("memory_info"),
+            parsed["cpu_usage"].alias("cpu_usage"), parsed["battery_level"].alias("battery_level")]
 
-    Malformed or NULL payloads keep their row with NULL fields.
-    """
-    parsed = codecs.parse_resource(F.col("payload"))
-    return payloads.select(
-        "device_id", "partition", "seq", "ingested_at",
-        parsed["created_at"].alias("created_at"),
-        codecs.memory_array(parsed["memory_info"]).alias("memory_info"),
-        parsed["cpu_usage"].alias("cpu_usage"),
-        parsed["battery_level"].alias("battery_level"))
+
+ERROR_FIELDS = ("Date", "Time", "LogType", "ErrorMessage")
+
+
+def error_fields(raw_log: Column) -> list[Column]:
+    """Date, time, type and message of an error message, as stored: empty strings if it has none."""
+    return [F.regexp_extract(raw_log, text.ERROR_RECORD_PATTERN, i).alias(name) for i, name in enumerate(ERROR_FIELDS, 1)]
+
+
+def resource_documents(payloads: DataFrame) -> DataFrame:
+    """Resource payloads as stored documents; malformed or NULL payloads keep their row with NULL fields."""
+    return payloads.select("device_id", "partition", "seq", "ingested_at", *resource_fields(F.col("payload")))
 
 
 def error_records(payloads: DataFrame, decode: bool = False) -> DataFrame:
@@ -60,28 +66,39 @@ def error_records(payloads: DataFrame, decode: bool = False) -> DataFrame:
     ``decode=True`` the JSON string is decoded first and lines carrying a pid and tid
     parse too. A miss gives four empty strings; a NULL ``raw_log`` gives NULLs.
     """
-    if decode:
-        raw = codecs.decode_json_string(F.col("payload"))
-        p = text.ERROR_RECORD_WIDE_PATTERN
-        matched = F.regexp_like(F.col("raw_log"), F.lit(p))
-
-        def group(i: int) -> Column:
-            return F.when(matched, F.regexp_extract("raw_log", p, i)).otherwise(F.lit(""))
-
-        fields = [group(1), group(2),
-                  F.when(matched, F.concat_ws(" ", F.regexp_extract("raw_log", p, 5),
-                                              F.regexp_extract("raw_log", p, 6)))
-                  .otherwise(F.lit("")),
-                  group(7)]
-        fields = [F.when(F.col("raw_log").isNotNull(), f) for f in fields]
-    else:
-        raw = F.col("payload")
-        p = text.ERROR_RECORD_PATTERN
-        fields = [F.regexp_extract("raw_log", p, i) for i in (1, 2, 3, 4)]
-    return (payloads.withColumn("raw_log", raw)
-            .select("device_id", "partition", "seq", "ingested_at", "raw_log",
-                    fields[0].alias("Date"), fields[1].alias("Time"),
-                    fields[2].alias("LogType"), fields[3].alias("ErrorMessage")))
+    own = ["device_id", "partition", "seq", "ingested_at", "raw_log"]
+    if not decode:
+        return payloads.withColumnRenamed("payload", "raw_log").select(*own, *error_fields(F.col("raw_log")))
+    p = text.ERROR_RECORD_WIDE_PATTERN
+    fields = [F.regexp_extract("raw_log", p, i) for i in (1, 2, 5, 7)]
+    fields[2] = F.concat_ws(" ", fields[2], F.regexp_extract("raw_log", p, 6))
+    matched = F.regexp_like("raw_log", F.lit(p))
+    return payloads.withColumn("raw_log", codecs.decode_json_string(F.col("payload"))).select(
+        *own, *[F.when(matched, field).when(F.col("raw_log").isNotNull(), "").alias(name)
+                for field, name in zip(fields, ERROR_FIELDS)])
+
+
+COLLECTIONS = {schemas.RESOURCE_TOPIC: schemas.RESOURCE_COLLECTION, schemas.ERROR_TOPIC: schemas.ERROR_COLLECTION}
+
+
+def store_documents(messages: DataFrame) -> DataFrame:
+    """Records of both topics as documents of their collections; fields of the other collection are NULL.
+
+    ``_id`` is made of topic, partition and offset, so a record that is delivered again is
+    the same document, and a resent one, which has an offset of its own, is another.
+    """
+    payload = F.col("value").cast("string")
+
+    def of(topic: str, fields: list[Column], names: tuple[str, ...]) -> list[Column]:
+        return [F.when(F.col("topic") == topic, field).alias(name) for field, name in zip(fields, names)]
+
+    collection = F.when(F.col("topic") == schemas.RESOURCE_TOPIC, schemas.RESOURCE_COLLECTION).otherwise(
+        schemas.ERROR_COLLECTION)
+    return messages.where(F.col("topic").isin(*COLLECTIONS)).select(
+        F.concat_ws("/", "topic", "partition", "offset").alias("_id"), collection.alias("collection"), "partition",
+        F.col("offset").alias("seq"), device_of().alias("device_id"), F.col("timestamp").alias("ingested_at"),
+        *of(schemas.RESOURCE_TOPIC, resource_fields(payload), ("created_at", "memory_info", "cpu_usage", "battery_level")),
+        *of(schemas.ERROR_TOPIC, [payload, *error_fields(payload)], ("raw_log", *ERROR_FIELDS)))
 
 
 def parsed_resources(messages: DataFrame) -> DataFrame:
@@ -95,7 +112,7 @@ def parsed_resources(messages: DataFrame) -> DataFrame:
     recs = (messages.where((F.col("topic") == schemas.RESOURCE_TOPIC) & F.col("key").isNotNull())
             .groupBy("key", "value").agg(first)
             .select("key", "value", "_first.*"))
-    parsed = F.from_json(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
+    parsed = codecs.parse_resource(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
     return recs.select(
         F.col("key").cast("string").alias("device_id"), "partition", "offset", "timestamp",
         parsed["created_at"].alias("created_at"),

@@ -170,6 +170,17 @@ def group_start(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
                         null_safe_keys=null_safe_keys)
 
 
+def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str | Column],
+                value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to this one. Every row counts, copies too."""
+    w = Window.partitionBy(*keys, bucket).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.groupBy(*keys, bucket).agg(F.sum(value).alias("_sum"))
+             .select(*keys, bucket, F.coalesce(F.sum("_sum").over(across), F.lit(0)).alias("_carry")))
+    return (df.withColumn("_local", F.sum(value).over(w)).join(carry, [*keys, bucket])
+            .withColumn(out, F.col("_local") + F.col("_carry")).drop("_local", "_carry"))
+
+
 def joined_runs(rows: DataFrame, key: str, gap_us: int,
                 totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Runs of each key's rows in which every row starts at most ``gap_us`` microseconds

@@ -96,28 +96,41 @@ def poll_lines(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataF
             .where(F.col("poll_id").isNotNull()))
 
 
-def poll_summary(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
-    """One row per poll: trigger line and time, first CPU and first battery probe line.
+def _polls(lines: DataFrame, width: int) -> DataFrame:
+    """One row per poll with the lines a sample uses: trigger, first CPU and first battery probe line.
 
     The grouping is partially aggregated before its shuffle, so a busy device costs no
     more per task than a quiet one.
     """
-    def first_of(kind: str, col: str):
-        return F.min_by(col, F.when(F.col("kind") == kind, F.col("seq")))
+    row = F.struct("seq", "captured_at", "channel", "line")
+    return poll_lines(lines, width).groupBy("device_id", "poll_id").agg(*[
+        F.min_by(row, F.when(F.col("kind") == kind, F.col("seq"))).alias(kind) for kind in ("trigger", "cpu", "battery")])
+
+
+def poll_summary(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
+    """One row per poll: trigger line and time, first CPU and first battery probe line."""
+    return _polls(lines, width).select(
+        "device_id", F.col("poll_id").alias("seq"), F.col("trigger.line").alias("trigger_line"),
+        F.col("trigger.captured_at").alias("trigger_at"), F.col("cpu.line").alias("cpu_line"),
+        F.col("battery.line").alias("battery_line"))
 
-    return (poll_lines(lines, width)
-            .groupBy("device_id", "poll_id")
-            .agg(first_of("trigger", "line").alias("trigger_line"),
-                 first_of("trigger", "captured_at").alias("trigger_at"),
-                 first_of("cpu", "line").alias("cpu_line"),
-                 first_of("battery", "line").alias("battery_line"))
-            .withColumnRenamed("poll_id", "seq"))
+
+def open_poll_lines(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
+    """The lines that make up each device's latest poll, three at most: later lines may add to it."""
+    latest = _polls(lines, width).groupBy("device_id").agg(
+        F.max_by(F.array("trigger", "cpu", "battery"), "poll_id").alias("rows"))
+    return latest.select("device_id", F.inline(F.filter("rows", lambda r: r.isNotNull())))
 
 
 def resource_samples(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
     """One resource sample per trigger: memory in GB, CPU and battery text, capture stamp."""
+    return samples_of(poll_summary(lines, width))
+
+
+def samples_of(polls: DataFrame) -> DataFrame:
+    """The resource samples of assembled polls."""
     kb = text.memory_kb("trigger_line")
-    return (poll_summary(lines, width)
+    return (polls
             .select("device_id", "seq",
                     F.date_format("trigger_at", STAMP_FORMAT).alias("created_at"),
                     text.kb_to_gb(kb[0]).alias("total_gb"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import approx as AP
+from fleetlens.operators import context as C
+from fleetlens.operators import crash_risk
 from fleetlens.operators import episodes as E
 from fleetlens.operators import health as H
 from fleetlens.operators import models as MO
@@ -136,3 +138,23 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 def model_health_report(spark: SparkSession, root: str) -> DataFrame:
     """Per device model: memory use, battery drain and crash sessions."""
     return H.model_health_report(_read(spark, root, "device_lines"), _read(spark, root, "device_registry"))
+
+
+def error_resource_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each error line with its device's memory, CPU and battery state just before it."""
+    return C.error_resource_context(_read(spark, root, "device_lines"))
+
+
+def fatal_error_precursors(spark: SparkSession, root: str, window_seconds: float = C.PRECURSOR_SECONDS) -> DataFrame:
+    """Per error tag, how often a fatal error of the same device follows shortly after."""
+    return C.fatal_error_precursors(_read(spark, root, "device_lines"), window_seconds)
+
+
+def memory_pressure_culprits(spark: SparkSession, root: str) -> DataFrame:
+    """Per app, its memory share while devices are under memory pressure and at other times."""
+    return C.memory_pressure_culprits(_read(spark, root, "device_lines"), _read(spark, root, "process_samples"))
+
+
+def crash_risk_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The risk of a fatal error on the next day, for each device and later day."""
+    return crash_risk.crash_risk_forecast(_read(spark, root, "device_lines"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import lines as L
 from fleetlens.operators import resources as R
-from fleetlens.session import prepare
+from fleetlens.session import job_folder, prepare
+from fleetlens.sources import marts
 from fleetlens.sources.tables import read_table
 
 
@@ -97,8 +99,6 @@ def _folder(spark: SparkSession, job: str, root: str) -> str:
 
 def _publish(spark: SparkSession, payloads: DataFrame, topic: str, path: str) -> DataFrame:
     """Append the payloads that the topic at ``path`` lacks; return all of its messages."""
-    from pyspark.sql import functions as F
-
     from fleetlens.sources import topics
 
     topics.append_new(payloads, topic, path)
@@ -120,8 +120,6 @@ def captures_to_resource_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def captures_to_error_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish error lines naming an installed package, JSON-encoded with their newline."""
-    from pyspark.sql import functions as F
-
     from fleetlens import schemas
     from fleetlens.functions import codecs
 
@@ -141,8 +139,6 @@ def captures_to_live_status(spark: SparkSession, root: str) -> DataFrame:
     so the newest sample is chosen first (a partially aggregated grouping) and only one
     message per device is serialised and parsed.
     """
-    from pyspark.sql import functions as F
-
     from fleetlens.functions import codecs
     from fleetlens.operators import feeds as FD
 
@@ -177,3 +173,21 @@ def capture_ingest(spark: SparkSession, root: str) -> DataFrame:
             raise q.exception()
     return spark.read.parquet(f"{folder}/table").select(
         "device_id", "seq", "captured_at", "channel", "line")
+
+
+def import_capture_files(spark: SparkSession, files: str) -> DataFrame:
+    """Import the capture files of JSON lines in the folder ``files``, each file once.
+
+    Intact lines go to the capture table, broken ones with their raw text to the quarantine table.
+    Returns both, equal rows once.
+    """
+    from fleetlens.sources.captures import read_capture_text
+
+    folder = job_folder(prepare(spark), "import_capture_files", files)
+    rows = read_capture_text(spark, files)
+    table = F.when(F.col("raw").isNull(), "captures").otherwise("quarantine")
+    query = marts.append_stream(rows.withColumn("table", table), f"{folder}/tables", f"{folder}/checkpoint", ["table"])
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.schema(rows.schema).parquet(f"{folder}/tables").select(rows.columns).distinct()

@@ -7,41 +7,47 @@ rerun resumes from the checkpoint: nothing is counted twice and the sink is unch
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
-from fleetlens.functions import codecs
-from fleetlens.operators import episodes, messages
+from fleetlens.functions import codecs, text
+from fleetlens.operators import episodes, messages, resources
 from fleetlens.operators import lines as L
 from fleetlens.session import job_folder, prepare, table_path
 from fleetlens.sources import marts, topics
+from fleetlens.sources.batch_log import Settle
 from fleetlens.sources.tables import read_table, stream_table
-from fleetlens.streaming import ingest, stateful, windows
+from fleetlens.streaming import ingest, results, windows
 
 
 def _folder(spark: SparkSession, job: str, root: str, table: str) -> str:
     return job_folder(prepare(spark), job, table_path(root, table))
 
 
-def _changelog(spark: SparkSession, stream: DataFrame, folder: str, keys: list[str],
-               output_mode: str = "update") -> DataFrame:
-    q = marts.update_stream(stream, f"{folder}/table", f"{folder}/checkpoint", output_mode)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return marts.read_changelog(spark, f"{folder}/table", keys, schema=stream.schema)
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _updated(spark: SparkSession, stream: DataFrame, folder: str, keys: list[str]) -> DataFrame:
+    _finish(results.update_stream(stream, keys, f"{folder}/table", f"{folder}/checkpoint"))
+    return results.read_updated(spark, f"{folder}/table", keys, stream.schema)
 
 
-def _settled(spark: SparkSession, stream: DataFrame, folder: str,
-             settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    q = marts.settled_stream(stream, settle, f"{folder}/table", f"{folder}/checkpoint")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return marts.read_settled(spark, f"{folder}/table", settle, stream.schema)
+def _settled(spark: SparkSession, stream: DataFrame, folder: str, settle: Settle) -> DataFrame:
+    _finish(results.settled_stream(stream, settle, f"{folder}/table", f"{folder}/checkpoint"))
+    return results.read_settled(spark, f"{folder}/table", settle, stream.schema)
+
+
+def _polls(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Polls assembled from the capture stream; the lines of each device's open poll stay at hand."""
+    keys, lines = ["device_id", "seq"], stream_table(spark, root, "device_lines")
+    _finish(results.continued_stream(lines, resources.poll_summary, resources.open_poll_lines, F.min, keys,
+                                     f"{folder}/table", f"{folder}/checkpoint"))
+    return results.read_updated(spark, f"{folder}/table", keys, schemas.POLLS)
 
 
 def streaming_hourly_resource_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +66,7 @@ def streaming_package_error_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = _folder(spark, "streaming_package_error_counts", root, "device_lines")
     packages = L.device_packages(read_table(spark, root, "device_lines"))
     stream = windows.package_error_counts(stream_table(spark, root, "device_lines"), packages)
-    counts = _changelog(spark, stream, folder, ["window_start", "package", "device_id"])
+    counts = _updated(spark, stream, folder, ["window_start", "package", "device_id"])
     return (counts.groupBy("window_start", "package")
             .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("devices")))
 
@@ -70,29 +76,35 @@ def streaming_error_burst_alerts(spark: SparkSession, root: str,
     """Devices logging at least ``threshold`` error lines in a ten-minute window."""
     folder = _folder(spark, "streaming_error_burst_alerts", root, "device_lines")
     stream = windows.error_bursts(stream_table(spark, root, "device_lines"), threshold)
-    return _changelog(spark, stream, folder, ["device_id", "window_start"])
+    return _updated(spark, stream, folder, ["device_id", "window_start"])
 
 
 def streaming_topic_status(spark: SparkSession, root: str) -> DataFrame:
     """Each device's latest resource reading, kept directly from the topic stream."""
     folder = _folder(spark, "streaming_topic_status", root, "topic_messages")
     stream = windows.latest_topic_reading(stream_table(spark, root, "topic_messages"))
-    return _changelog(spark, stream, folder, ["device_id"])
+    return _updated(spark, stream, folder, ["device_id"])
 
 
 def streaming_resource_samples(spark: SparkSession, root: str) -> DataFrame:
     """Resource samples assembled from the capture stream, one open poll per device."""
-    folder = _folder(spark, "streaming_resource_samples", root, "device_lines")
-    stream = stateful.assemble_samples(stream_table(spark, root, "device_lines"))
-    return _changelog(spark, stream, folder, ["device_id", "seq"])
+    polls = _polls(spark, root, _folder(spark, "streaming_resource_samples", root, "device_lines"))
+    return polls.select(
+        "device_id", "seq", *[text.extract_long("trigger_line", text.TOTAL_USED_PATTERN, i).alias(name)
+                              for i, name in ((1, "total_kb"), (2, "used_kb"))],
+        text.cpu_text("cpu_line").alias("cpu_usage"), text.battery_text("battery_line").alias("battery_level"))
 
 
 def streaming_low_battery_alerts(spark: SparkSession, root: str,
-                                 threshold: int = 15) -> DataFrame:
+                                 threshold: int = episodes.LOW_BATTERY) -> DataFrame:
     """Low-battery alerts opened and closed as battery readings stream in."""
     folder = _folder(spark, "streaming_low_battery_alerts", root, "device_lines")
-    stream = stateful.track_low_battery(stream_table(spark, root, "device_lines"), threshold)
-    return _changelog(spark, stream, folder, ["device_id", "start_seq"])
+    readings = resources.battery_levels(stream_table(spark, root, "device_lines"), distinct=False)
+    keys = ["device_id", "start_seq"]
+    _finish(results.continued_stream(
+        readings, lambda rows: episodes.battery_alerts(rows, threshold), lambda rows: episodes.open_readings(rows, threshold),
+        F.max, keys, f"{folder}/table", f"{folder}/checkpoint"))
+    return results.read_updated(spark, f"{folder}/table", keys, schemas.ALERTS).select(*keys, "start_at", "end_seq")
 
 
 def streaming_crash_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -111,17 +123,20 @@ def streaming_message_dedup(spark: SparkSession, root: str) -> DataFrame:
         "topic", "sent.partition", "sent.offset", "sent.timestamp", F.col("value").cast("string").alias("value"))
 
 
-def collect_resources(spark: SparkSession, root: str) -> DataFrame:
+def collect_resources(spark: SparkSession, root: str, ended: bool = True) -> DataFrame:
     """Resource messages published from the capture stream, read back from their topic.
 
-    The stream keeps every poll in its latest form in a table. At the end of the input the
-    polls not yet published, each device's open one included, are appended to the topic.
+    The stream keeps every poll in its latest form in a table; those not yet published are
+    appended to the topic. A device's last poll stays open, since later lines may add readings to
+    it: it is published when the next one starts, or now if the input has ``ended``.
     """
     folder = _folder(spark, "collect_resources", root, "device_lines")
-    polls = _changelog(spark, stateful.assemble_polls(stream_table(spark, root, "device_lines")),
-                       folder, ["device_id", "seq"])
-    topics.append_new(ingest.poll_payloads(polls), schemas.RESOURCE_TOPIC, f"{folder}/topic")
-    message = F.from_json(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
+    polls = _polls(spark, root, folder)
+    if not ended:
+        last = polls.groupBy("device_id").agg(F.max("seq").alias("last"))
+        polls = polls.join(last, "device_id").where("seq < last").drop("last")
+    topics.append_new(resources.resource_payloads(resources.samples_of(polls)), schemas.RESOURCE_TOPIC, f"{folder}/topic")
+    message = codecs.parse_resource(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
     return (topics.read_appended(spark, f"{folder}/topic").withColumn("message", message)
             .select(F.col("key").cast("string").alias("device_id"), "partition", "offset", "message.created_at",
                     F.col("message.memory_info.Total").alias("total_gb"),
@@ -142,11 +157,8 @@ def collect_errors(spark: SparkSession, root: str) -> DataFrame:
     def publish(batch: DataFrame, _: int) -> None:
         topics.append_new(ingest.error_payloads(batch, packages), schemas.ERROR_TOPIC, f"{folder}/topic")
 
-    query = marts.append_to_mart(stream_table(spark, root, "device_lines"), f"{folder}/topic",
-                                 f"{folder}/checkpoint", writer=publish)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _finish(marts.append_to_mart(stream_table(spark, root, "device_lines"), f"{folder}/topic",
+                                 f"{folder}/checkpoint", writer=publish))
     return topics.read_appended(spark, f"{folder}/topic").select(
         F.col("key").cast("string").alias("device_id"), "partition", "offset",
         codecs.decode_json_string(F.col("value").cast("string")).alias("line"))

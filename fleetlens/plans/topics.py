@@ -12,9 +12,9 @@ from fleetlens import schemas
 from fleetlens.operators import messages as M
 from fleetlens.operators import rollups as RU
 from fleetlens.session import job_folder, prepare, table_path
-from fleetlens.sources import marts
+from fleetlens.sources import batch_log, document_store, marts
 from fleetlens.sources.tables import read_table
-from fleetlens.sources.topics import read_topic
+from fleetlens.sources.topics import Offsets, from_offsets, offsets_since, read_topic
 from fleetlens.streaming import ingest
 
 
@@ -120,6 +120,32 @@ def error_topic_to_mart_decoded(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/mart")
 
 
+def marts_to_live_feed(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
+    """Store both topics in the marts, watch the marts, and return the live feed of their documents.
+
+    With ``since``, the feed has only the documents ingested after that moment.
+    """
+    folder = job_folder(prepare(spark), "marts_to_live_feed", _source(root))
+    records = read_topic(spark, None, root)
+    tables = {}
+    for coll, store in ((schemas.RESOURCE_COLLECTION, ingest.resource_topic_to_mart),
+                        (schemas.ERROR_COLLECTION, ingest.error_topic_to_mart)):
+        _run(store(records, f"{folder}/{coll}", f"{folder}/{coll}-checkpoint"))
+        tables[coll] = (f"{folder}/{coll}", schemas.MART_ROWS[coll])
+    feed = f"{folder}/feed-{since.isoformat() if since else 'all'}".replace(":", "")
+    _run(ingest.live_feed(spark, tables, feed, f"{feed}-checkpoint", since))
+    return spark.read.schema(schemas.LIVE_FEED).parquet(feed)
+
+
+def topics_to_document_store(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver both topics to a document store, batch by batch, and return its documents."""
+    folder = job_folder(prepare(spark), "topics_to_document_store", _source(root))
+    documents = M.store_documents(read_topic(spark, None, root))
+    _run(marts.append_to_mart(documents, f"{folder}/store", f"{folder}/checkpoint",
+                              writer=document_store.table_store(f"{folder}/store")))
+    return document_store.read_store(spark, f"{folder}/store", documents.schema).drop("_id", "device_id", "ingested_at")
+
+
 REPLAY_SCHEMA = ("device_id string, partition int, seq bigint, ingested_at timestamp, "
                  "line string")
 
@@ -139,11 +165,7 @@ def topic_backlog_replay(spark: SparkSession, root: str, topic: str = schemas.ER
     out = f"{checkpoint}/records"
     done = _committed(spark, f"{checkpoint}/offsets")
     _run(ingest.replay_topic(read_topic(spark, topic, root), out, f"{checkpoint}/offsets"))
-    new = sorted(b for b in _batch_ids(spark, out) if b > done)
-    if not new:
-        return spark.createDataFrame([], REPLAY_SCHEMA)
-    return (spark.read.parquet(*[f"{out}/{marts.BATCH_COLUMN}={b}" for b in new])
-            .select(*[c.split()[0] for c in REPLAY_SCHEMA.split(", ")]))
+    return batch_log.read_batches(spark, out, REPLAY_SCHEMA, after=done)
 
 
 def _committed(spark: SparkSession, checkpoint: str) -> int:
@@ -158,10 +180,30 @@ def _committed(spark: SparkSession, checkpoint: str) -> int:
     return max((int(n) for n in names if n.isdigit()), default=-1)
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    fs, hpath = marts._fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{marts.BATCH_COLUMN}="
-    return [int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(hpath)
-            if s.getPath().getName().startswith(prefix)]
+REPLAY_START = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
+
+
+def replay_from_offsets(spark: SparkSession, root: str, start: Offsets | dt.datetime = REPLAY_START,
+                        position: str | None = None) -> DataFrame:
+    """Replay all topics from a chosen start in each partition up to their ends now.
+
+    ``start`` gives a first offset for any (topic, partition), the others then start at their
+    earliest record; or it is a moment, and each partition starts at its first record from then on.
+    With ``position``, a folder for the place reached, the next run goes on from there.
+    """
+    records = read_topic(prepare(spark), None, root, streaming=False)
+    reached = marts.read_current(spark, position) if position else None
+    if reached is not None:
+        found = from_offsets(records, {(r["topic"], r["partition"]): r["next"] for r in reached.collect()})
+    elif isinstance(start, dt.datetime):
+        found = from_offsets(records, offsets_since(records, start), others=False)
+    else:
+        found = from_offsets(records, start)
+    ends = found.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
+    if position:
+        ends = spark.createDataFrame(ends.collect(), ends.schema)  # one row a partition
+        # a record that arrives from here on is left to the next run
+        last = F.col("next").alias("_next")
+        found = found.join(F.broadcast(ends.select("topic", "partition", last)), ["topic", "partition"]).where("offset < _next")
+        marts.merge_into(spark, position, ends, ["topic", "partition"])
+    return M.decode_payloads(found).select("topic", "partition", "seq", "device_id", "ingested_at", "payload")

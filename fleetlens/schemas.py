@@ -85,3 +85,19 @@ RESOURCE_FEED_TAG = "resource_info"
 ERROR_FEED_TAG = "memory_info"
 
 CHANNELS = ("top", "cpuinfo", "battery", "logcat", "packages")
+
+# Rows of the two mart tables, by collection.
+_MART_ROW = "device_id string, partition int, seq bigint, ingested_at timestamp, "
+MART_ROWS = {
+    RESOURCE_COLLECTION: _MART_ROW + "created_at string, memory_info array<double>, cpu_usage string, battery_level string",
+    ERROR_COLLECTION: _MART_ROW + "raw_log string, Date string, Time string, LogType string, ErrorMessage string",
+}
+
+# The live feed of documents stored in the marts.
+LIVE_FEED = ("feed string, coll string, partition int, seq bigint, device_id string, wall_time timestamp, payload string")
+
+# Polls and alerts that streams keep.
+POLLS = "device_id string, seq bigint, trigger_line string, trigger_at timestamp, cpu_line string, battery_line string"
+ALERTS = "device_id string, start_seq bigint, start_at timestamp, min_level bigint, end_seq bigint"
+STATUS = ("device_id string, seq bigint, time string, cpu string, battery string, total_gb string, used_gb string, "
+          "free_gb string")

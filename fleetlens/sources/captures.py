@@ -7,8 +7,10 @@ infer a schema, so a malformed file yields NULL fields rather than a changed tab
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens import schemas
+from fleetlens.functions import codecs
 
 
 def read_captures(spark: SparkSession, path: str, streaming: bool = False,
@@ -23,3 +25,16 @@ def read_captures(spark: SparkSession, path: str, streaming: bool = False,
     if fmt == "json":
         reader = reader.option("mode", "PERMISSIVE")
     return reader.format(fmt).load(path)
+
+
+def read_capture_text(spark: SparkSession, path: str) -> DataFrame:
+    """Capture files of JSON lines under ``path`` as a stream that keeps broken lines.
+
+    A text line that is exactly one JSON object gives its five fields, and a null ``raw``. Any other,
+    such as the last line of a writer that was interrupted, gives only ``raw``, its unchanged text.
+    """
+    fields = "device_id string, seq bigint, captured_at string, channel string, line string"
+    lines = spark.readStream.option("lineSep", "\n").text(path).withColumn("row", codecs.parse_object(F.col("value"), fields))
+    whole = codecs.is_object(F.col("value"))
+    return lines.select("row.device_id", "row.seq", F.col("row.captured_at").try_cast("timestamp").alias("captured_at"),
+                        "row.channel", "row.line", F.when(~whole, F.col("value")).alias("raw"))

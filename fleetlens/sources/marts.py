@@ -1,4 +1,4 @@
-"""Mart tables: append-only tables, merge-by-key tables and per-batch changelogs.
+"""Mart tables: append-only tables and merge-by-key tables.
 
 All writes are plain Parquet under a folder the caller names (normally inside the
 session's ``spark.checkpoint.dir``). No external table format is needed:
@@ -8,8 +8,8 @@ session's ``spark.checkpoint.dir``). No external table format is needed:
 - ``merge_into`` merges a batch by key into a new snapshot of the table
   (copy-on-write). Readers always see a complete snapshot; rerunning a merge with the
   same batch leaves the same content.
-- ``changelog_writer`` stores each micro-batch of an update-mode stream under its batch
-  id, overwriting on a retry; ``read_changelog`` reduces it to the newest row per key.
+- ``append_to_mart`` hands each micro-batch to a writer, for example to a log of batches
+  (``sources.batch_log``) or to a document store (``sources.document_store``).
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 SNAPSHOT_PREFIX = "snapshot="
-BATCH_COLUMN = "_batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,6 +29,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders in ``path`` that a finished write left there."""
+    fs, hpath = _fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [str(f.getPath()) for f in found if f.isDirectory() and fs.exists(f.getPath().suffix("/_SUCCESS"))]
+
+
 def _snapshots(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
     """Snapshot numbers of a merge table; with ``complete`` only finished ones."""
     fs, hpath = _fs(spark, path)
@@ -116,67 +122,10 @@ def append_stream(df: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch under its batch id.
-
-    A retried batch overwrites its own folder, so the log holds every batch exactly once.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}"))
-    return write
-
-
-def update_stream(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                  available_now: bool = True) -> StreamingQuery:
-    """Run a stateful query in update mode, logging each micro-batch's rows by batch id."""
-    writer = (df.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog_writer(path)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def settled_stream(df: DataFrame, settle: Callable[[DataFrame], DataFrame], path: str,
-                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Log each micro-batch as ``settle`` reduces it; ``read_settled`` gives the whole."""
-    log = changelog_writer(path)
-    return append_to_mart(df, path, checkpoint, lambda batch, n: log(settle(batch), n),
-                          available_now=available_now)
-
-
-def read_settled(spark: SparkSession, path: str, settle: Callable[[DataFrame], DataFrame],
-                 schema) -> DataFrame:
-    """The result of ``settle`` over all micro-batches, from what it made of each.
-
-    ``settle`` must give the same from its own results as from the rows behind them.
-    ``schema`` is that of the stream, for a stream that has had no input yet.
-    """
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return settle(spark.createDataFrame([], schema))
-    return settle(spark.read.parquet(path).drop(BATCH_COLUMN))
-
-
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str],
-                   schema=None) -> DataFrame:
-    """The newest row per key of a changelog written by ``changelog_writer``."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath) or len(fs.listStatus(hpath)) == 0:
-        if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    return (log.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("_row"))
-            .select(*keys, "_row.*"))
-
-
 def append_to_mart(df: DataFrame, table: str, checkpoint: str,
                    writer: Callable[[DataFrame, int], None] | None = None,
                    partition_by: Sequence[str] = (),
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
     """Append every micro-batch of a stream to a mart.
 
     By default the mart is the Parquet table at ``table`` (exactly-once with the
@@ -185,7 +134,7 @@ def append_to_mart(df: DataFrame, table: str, checkpoint: str,
     """
     if writer is None:
         return append_stream(df, table, checkpoint, partition_by, available_now)
-    w = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(writer))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
@@ -193,12 +142,12 @@ def append_to_mart(df: DataFrame, table: str, checkpoint: str,
 
 def tail_mart(spark: SparkSession, table: str, schema, since=None,
               time_column: str = "ingested_at") -> DataFrame:
-    """Stream the rows appended to a Parquet mart after subscribing.
+    """Stream the rows that ``append_stream`` adds to a mart, also while it keeps adding.
 
-    The marts only ever receive inserts, so the appended rows are the change feed; with
-    ``since`` only rows whose ``time_column`` is later are kept.
+    Only rows of committed batches are read. With ``since`` rows whose ``time_column`` is not
+    later are left out. There is no watermark: a document counts however late it is stored.
     """
+    fs, folder = _fs(spark, table)
+    fs.mkdirs(folder)  # a mart without documents yet
     rows = spark.readStream.schema(schema).parquet(table)
-    if since is not None:
-        rows = rows.where(F.col(time_column) > F.lit(since).cast("timestamp"))
-    return rows
+    return rows if since is None else rows.where(F.col(time_column) > F.lit(since).cast("timestamp"))

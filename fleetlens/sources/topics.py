@@ -7,15 +7,20 @@ both. The Kafka paths need the Kafka connector on the classpath.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+import operator
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
+from fleetlens.sources import batch_log, seen
+from fleetlens.sources.marts import finished_folders
 from fleetlens.sources.tables import read_table, stream_table
 
 # A message's offset: number of its batch, task that wrote it, place within the task.
@@ -23,103 +28,97 @@ TASK_BITS, PLACE_BITS = 11, 28
 TOPIC_PARTITIONS = 8
 
 
+Offsets = Mapping[tuple[str, int], int]
+
+
+def from_offsets(records: DataFrame, start: Offsets, others: bool = True) -> DataFrame:
+    """Records at or above the start offset of their (topic, partition).
+
+    Partitions that ``start`` doesn't name are read from their first record, or not at all unless
+    ``others``. The conditions reach the scan, which passes over files of earlier offsets.
+    """
+    def at(topic: str, partition: int) -> Column:
+        return (F.col("topic") == topic) & (F.col("partition") == partition)
+
+    if not start and others:
+        return records
+    named = functools.reduce(operator.or_, (at(*p) & (F.col("offset") >= first) for p, first in start.items()), F.lit(False))
+    return records.where(named | ~functools.reduce(operator.or_, (at(*p) for p in start), F.lit(False)) if others else named)
+
+
+def offsets_since(records: DataFrame, moment: dt.datetime) -> Offsets:
+    """The smallest offset of each (topic, partition) whose record has a timestamp at or after ``moment``."""
+    found = (records.where(F.col("timestamp") >= F.lit(moment).cast("timestamp"))
+             .groupBy("topic", "partition").agg(F.min("offset").alias("first")).collect())
+    return {(r["topic"], r["partition"]): r["first"] for r in found}
+
+
 def read_topic(spark: SparkSession, topic: str | None, root: str | None = None,
                kafka: Mapping[str, str] | None = None, streaming: bool = True,
-               starting_offsets: str = "earliest",
+               starting_offsets: str | Offsets = "earliest",
                max_records_per_trigger: int | None = None) -> DataFrame:
     """Records of ``topic`` (all topics when None) as a stream or a batch.
 
     ``kafka`` holds connector options (at least ``kafka.bootstrap.servers``); without it
-    the records come from ``<root>/topic_messages.parquet``.
+    the records come from ``<root>/topic_messages.parquet``. ``starting_offsets`` may give a first
+    offset for any (topic, partition); others start at their earliest record.
     """
+    chosen = {} if isinstance(starting_offsets, str) else starting_offsets
     if kafka is not None:
         reader = spark.readStream if streaming else spark.read
         reader = reader.format("kafka").options(**kafka)
         if topic is not None:
             reader = reader.option("subscribe", topic)
-        reader = reader.option("startingOffsets", starting_offsets)
+        reader = reader.option("startingOffsets", "earliest" if chosen else starting_offsets)
         if streaming and max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_records_per_trigger)
-        return reader.load()
+        return from_offsets(reader.load(), chosen)
     if root is None:
         raise ValueError("name a Kafka broker or a folder holding topic_messages")
     df = stream_table(spark, root, "topic_messages") if streaming else \
         read_table(spark, root, "topic_messages")
-    return df if topic is None else df.where(F.col("topic") == topic)
-
-
-def publish_topic(payloads: DataFrame, topic: str, checkpoint: str | None = None,
-                  path: str | None = None, kafka: Mapping[str, str] | None = None,
-                  compression: str = "gzip") -> StreamingQuery | None:
-    """Publish ``(device_id, payload)`` rows as topic records keyed by device.
-
-    Keys keep a device's records in one partition, so offsets order them. To Kafka the
-    rows go with ``compression``; without a broker they are appended to the file-backed
-    topic at ``path`` in the record schema (offset and partition are then the device's
-    ``seq`` and a hash of its key). Streaming input needs ``checkpoint``.
-    """
-    records = payloads.select(
-        F.col("device_id").cast("binary").alias("key"),
-        F.col("payload").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-        *([] if kafka is not None else [
-            F.pmod(F.hash("device_id"), F.lit(8)).alias("partition"),
-            F.col("seq").alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType")]))
-    if kafka is not None:
-        opts = {**kafka, "topic": topic, "kafka.compression.type": compression}
-        if payloads.isStreaming:
-            return (records.writeStream.format("kafka").options(**opts)
-                    .option("checkpointLocation", checkpoint).start())
-        records.write.format("kafka").options(**opts).save()
-        return None
-    if path is None:
-        raise ValueError("name a Kafka broker or a path for the file-backed topic")
-    if payloads.isStreaming:
-        return (records.writeStream.format("parquet").option("path", path)
-                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    records.write.mode("append").parquet(path)
-    return None
-
-
-def _batches(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the finished batches of an appended topic."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = files.listStatus(folder) if files.exists(folder) else []
-    return [str(f.getPath()) for f in found if files.exists(f.getPath().suffix("/_SUCCESS"))]
+    return from_offsets(df if topic is None else df.where(F.col("topic") == topic), chosen)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """Records that ``append_new`` wrote: the record schema and ``seq``, the device's seq."""
     schema = T.StructType([*schemas.TOPIC_MESSAGES.fields, T.StructField("seq", T.LongType())])
-    found = _batches(spark, path)
+    found = finished_folders(spark, path)
     return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
+def _seen(spark: SparkSession, path: str) -> DataFrame:
+    """Bits of the messages that the topic has; those of new batches are added first."""
+    log = f"{path}-seen"
+    known = batch_log.tables(spark, log)
+    for number, folder in enumerate(sorted(finished_folders(spark, path))):
+        if not known or number > known[-1].last:
+            sent = spark.read.parquet(folder).select(F.col("key").cast("string").alias("device_id"), "seq")
+            batch_log.add_batch(seen.seen_bits(sent), log, number, seen.joined_bits)
+    return batch_log.read_batches(spark, log, seen.SCHEMA)
+
+
 def append_new(payloads: DataFrame, topic: str, path: str) -> None:
     """Append the messages ``(device_id, seq, payload)`` that the file-backed topic lacks.
 
     A message is known by its device and seq, so a repeated batch or a rerun appends nothing,
-    and a batch that broke off leaves nothing behind that readers see. A device keeps one
-    partition. Offsets are unique there, with gaps, and rise with the device's seq within a
-    batch and from batch to batch. One writer at a time.
+    and a batch that broke off leaves nothing behind that readers see. What was sent is kept as
+    one bit a message, so the topic itself isn't read again. A device keeps one partition. Offsets
+    are unique there, with gaps, and rise with the device's seq within a batch and from batch to
+    batch. One writer at a time.
     """
     spark = payloads.sparkSession
-    number = len(_batches(spark, path))
+    number = len(finished_folders(spark, path))
     if number >= 1 << (63 - TASK_BITS - PLACE_BITS):
         raise ValueError(f"no offsets left in {path}")
-    old = read_appended(spark, path).select(F.col("key").alias("old_key"), F.col("seq").alias("old_seq"))
+    new = payloads.dropDuplicates(["device_id", "seq"])
+    if number:
+        new = seen.unseen(new, _seen(spark, path))
     tasks = min(1 << TASK_BITS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = ["partition", "key", "seq"]
-    new = (payloads.dropDuplicates(["device_id", "seq"])
-           .select(F.col("device_id").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"),
-                   F.lit(topic).alias("topic"), "seq",
-                   F.pmod(F.hash("device_id"), F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition")))
-    if number:
-        new = new.join(old, F.col("key").eqNullSafe(F.col("old_key")) & F.col("seq").eqNullSafe(F.col("old_seq")),
-                       "left_anti")
+    new = new.select(F.col("device_id").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"),
+                     F.lit(topic).alias("topic"), "seq",
+                     F.pmod(F.hash("device_id"), F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition"))
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     place = F.when(place < 1 << PLACE_BITS, place).otherwise(
         F.raise_error(F.lit("too many messages in one task; raise spark.sql.shuffle.partitions")).cast("long"))
@@ -128,3 +127,15 @@ def append_new(payloads: DataFrame, topic: str, path: str) -> None:
      .select("key", "value", "topic", "partition", (first + place).alias("offset"),
              F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), "seq")
      .write.parquet(f"{path}/{number:08d}-{uuid.uuid4().hex}"))
+
+
+def forward_topic(spark: SparkSession, path: str, checkpoint: str, options: Mapping[str, str],
+                  sink: str = "kafka", available_now: bool = True) -> StreamingQuery:
+    """Send what ``append_new`` adds to the topic at ``path`` on to a broker, each message once read.
+
+    ``options`` are those of the sink, for Kafka ``kafka.bootstrap.servers`` at least. Keys keep a
+    device's messages in one partition.
+    """
+    records = (spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(f"{path}/*").select("key", "value", "topic"))
+    writer = records.writeStream.format(sink).options(**options).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

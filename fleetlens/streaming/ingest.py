@@ -5,22 +5,27 @@
 - ``capture_ingest``: capture lines -> channel-partitioned table plus quarantine.
 - ``mart_change_tail``: change feed -> insert events after a moment (append).
 - ``live_status``: change feed -> one status row per device (update mode).
+- ``live_feed``: documents that the marts receive -> one tagged feed (append).
 - ``replay_topic``: a topic's backlog up to now, resuming from committed offsets.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetlens import schemas
 from fleetlens.functions import codecs
 from fleetlens.operators import feeds as FD
+from fleetlens.operators import lines as L
 from fleetlens.operators import messages as M
-from fleetlens.sources import marts
+from fleetlens.sources import batch_log, marts
+from fleetlens.streaming import results
 
 
 def resource_topic_to_mart(records: DataFrame, mart: str, checkpoint: str,
@@ -83,6 +88,18 @@ def mart_change_tail(changes: DataFrame, since: dt.datetime, out: str, checkpoin
     return marts.append_stream(tail, out, checkpoint, available_now=available_now)
 
 
+def live_feed(spark: SparkSession, mart_tables: dict[str, tuple[str, StructType]], feed: str, checkpoint: str,
+              since: dt.datetime | None = None, available_now: bool = True) -> StreamingQuery:
+    """Watch the marts and append each document stored in them to one tagged feed.
+
+    ``mart_tables`` maps a collection to the path and schema of its mart. The checkpoint keeps
+    the place in every mart, so a restart neither skips nor repeats a document.
+    """
+    events = [FD.live_feed(marts.tail_mart(spark, path, schema, since), coll)
+              for coll, (path, schema) in mart_tables.items()]
+    return marts.append_stream(functools.reduce(DataFrame.union, events), feed, checkpoint, available_now=available_now)
+
+
 def live_status(changes: DataFrame, out: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Keep one status row per device: its newest arrived resource document.
@@ -98,7 +115,7 @@ def live_status(changes: DataFrame, out: str, checkpoint: str,
                      *[doc[f].alias(f) for f in FD.DOCUMENT_FIELDS])
              .where(F.col("device_id").isNotNull()))
     status = FD.format_status(FD.latest_resource(cands))
-    return marts.update_stream(status, out, checkpoint, available_now=available_now)
+    return results.update_stream(status, ["device_id"], out, checkpoint, available_now)
 
 
 def replay_topic(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -111,74 +128,11 @@ def replay_topic(records: DataFrame, out: str, checkpoint: str) -> StreamingQuer
         M.device_of().alias("device_id"), "partition", F.col("offset").alias("seq"),
         F.col("timestamp").alias("ingested_at"),
         codecs.decode_json_string(F.col("value").cast("string")).alias("line"))
-    return (decoded.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(marts.changelog_writer(out))
-            .trigger(availableNow=True).start())
-
-
-def collect_resources(captures: DataFrame, checkpoint: str, path: str | None = None,
-                      kafka: dict | None = None):
-    """Publish one resource message per poll of a capture stream, keyed by device.
-
-    Polls are published once, when the device's next trigger closes them or after the
-    device has been idle for the assembler's timeout. Messages go to Kafka when connector
-    options are given, else to the file-backed topic at ``path``.
-    """
-    from fleetlens.sources.topics import publish_topic
-    from fleetlens.streaming import stateful
-
-    polls = stateful.assemble_polls(captures, emit_open=False)
-    return publish_topic(poll_payloads(polls), schemas.RESOURCE_TOPIC, checkpoint,
-                         path=path, kafka=kafka)
-
-
-def poll_payloads(polls: DataFrame) -> DataFrame:
-    """Resource messages ``(device_id, seq, payload)`` of assembled polls."""
-    from fleetlens.functions import text
-    from fleetlens.operators import resources as R
-
-    kb = text.memory_kb("trigger_line")
-    return R.resource_payloads(polls.select(
-        "device_id", "seq",
-        F.date_format(F.timestamp_micros("trigger_us"), R.STAMP_FORMAT).alias("created_at"),
-        text.kb_to_gb(kb[0]).alias("total_gb"), text.kb_to_gb(kb[1]).alias("used_gb"),
-        text.kb_to_gb(kb[2]).alias("free_gb"),
-        text.cpu_text("cpu_line").alias("cpu_usage"),
-        text.battery_text("battery_line").alias("battery_level")))
-
-
-def collect_errors(captures: DataFrame, packages: DataFrame, checkpoint: str,
-                   path: str | None = None, kafka: dict | None = None,
-                   lateness: str = "1 hour"):
-    """Publish every E or F log line of a capture stream that names one of its device's
-    installed packages, JSON-encoded with its newline, keyed by device.
-
-    ``packages`` is the static ``(device_id, package)`` list; the stream joins it by
-    device with a literal substring test.
-    """
-    from fleetlens.operators import lines as L
-    from fleetlens.sources.topics import publish_topic
-
-    # Copies of a line arrive together, and a line may lack a capture time, so copies are
-    # recognised by arrival: state for a line is kept for ``lateness`` of processing time.
-    errors = (captures.where(F.col("channel") == "logcat")
-              .select("device_id", "seq", "line")
-              .transform(L.with_priority)
-              .where(F.col("priority").isin("E", "F"))
-              .withColumn("_arrived", F.current_timestamp())
-              .withWatermark("_arrived", lateness)
-              .dropDuplicatesWithinWatermark(["device_id", "seq"]))
-    payloads = L.match_packages(errors, packages, "left_semi").select(
-        "device_id", "seq",
-        codecs.encode_json_string(F.concat(F.col("line"), F.lit("\n"))).alias("payload"))
-    return publish_topic(payloads, schemas.ERROR_TOPIC, checkpoint, path=path, kafka=kafka)
+    return marts.append_to_mart(decoded, out, checkpoint, lambda batch, number: batch_log.add_batch(batch, out, number))
 
 
 def error_payloads(captures: DataFrame, packages: DataFrame) -> DataFrame:
     """Messages ``(device_id, seq, payload)`` of the E and F lines that name a package of their device."""
-    from fleetlens.operators import lines as L
-
     errors = (captures.where(F.col("channel") == "logcat").select("device_id", "seq", "line")
               .transform(L.with_priority).where(F.col("priority").isin("E", "F")))
     return L.match_packages(errors, packages, "left_semi").select(

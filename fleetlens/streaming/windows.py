@@ -1,7 +1,7 @@
 """Event-time windows and keyed aggregates over streams.
 
 Counts and latest readings are streaming DataFrames in update mode; a sink keyed by the group
-columns (``sources.marts.update_stream`` + ``read_changelog``) holds the final result. First
+columns (``streaming.results.update_stream``) holds the final result. First
 copies, like resends and sessions (``operators.ordered.joined_runs``), are settled in each
 micro-batch, kept in a table, and settled once more by the same function when the table is read,
 so the stream itself remembers none of them.
@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.functions import text
+from fleetlens.functions import codecs, text
 from fleetlens.operators import lines as L
 from fleetlens.operators.messages import resend_group
 
 
 def resource_readings(messages: DataFrame) -> DataFrame:
     """Keyed resource records: the record's identity, device, time and numeric readings."""
-    parsed = F.from_json(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
+    parsed = codecs.parse_resource(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
     return (messages.where((F.col("topic") == schemas.RESOURCE_TOPIC) & F.col("key").isNotNull())
             .select(resend_group().alias("record"), F.col("key").cast("string").alias("device_id"),
                     "timestamp", parsed["memory_info"]["Used"].alias("used"),
@@ -83,7 +83,7 @@ def error_bursts(lines: DataFrame, threshold: int = 20, minutes: int = 10) -> Da
 
 def latest_topic_reading(messages: DataFrame) -> DataFrame:
     """Per device, its latest resource record (timestamp, then offset, then partition)."""
-    parsed = F.from_json(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE)
+    parsed = codecs.parse_resource(F.col("value").cast("string"))
     recs = (messages.where((F.col("topic") == schemas.RESOURCE_TOPIC) & F.col("key").isNotNull())
             .select(F.col("key").cast("string").alias("device_id"), "timestamp", "partition",
                     "offset", parsed.alias("p")))

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import episodes as E
+from fleetlens.operators import feeds as FD
 from fleetlens.operators import messages as M
 from fleetlens.operators import resources as R
 from fleetlens.operators import rollups
 from fleetlens.plans import streams
-from fleetlens.sources import marts
 from fleetlens.sources.tables import read_table, stream_table
-from fleetlens.streaming import ingest, stateful, windows
+from fleetlens.streaming import ingest, results, windows
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -62,40 +62,33 @@ def parts(spark):
     return out
 
 
-def run_changelog(spark, stream, keys):
-    folder = tempfile.mkdtemp(prefix="fleetlens-stream-")
-    q = marts.update_stream(stream, f"{folder}/t", f"{folder}/c")
-    q.awaitTermination()
-    assert q.exception() is None
-    return marts.read_changelog(spark, f"{folder}/t", keys, schema=stream.schema)
+def finished(query):
+    query.awaitTermination()
+    assert query.exception() is None
 
 
 def same(a, b):
     assert sorted(spark_rows(a), key=str) == sorted(spark_rows(b), key=str)
 
 
-def test_stream_samples_equal_batch(spark, parts):
-    stream = stateful.assemble_samples(stream_table(spark, parts, "device_lines", 1))
-    got = run_changelog(spark, stream, ["device_id", "seq"])
-    batch = read_table(spark, parts, "device_lines")
-    expected = R.poll_summary(batch).select(
-        "device_id", "seq",
-        F.regexp_extract("trigger_line", stateful.TOTAL_USED_PATTERN, 1).try_cast("bigint")
-        .alias("total_kb"),
-        F.regexp_extract("trigger_line", stateful.TOTAL_USED_PATTERN, 2).try_cast("bigint")
-        .alias("used_kb"),
-        F.regexp_replace(F.substring_index("cpu_line", "%", 1), r"^\s+|\s+$", "")
-        .alias("cpu_usage"),
-        F.regexp_replace(F.get(F.split("battery_line", ":"), 1), r"^\s+|\s+$", "")
-        .alias("battery_level"))
-    same(got.select(*expected.columns), expected)
-
-
-def test_stream_alerts_equal_batch(spark, parts):
-    stream = stateful.track_low_battery(stream_table(spark, parts, "device_lines", 1))
-    got = run_changelog(spark, stream, ["device_id", "start_seq"])
-    expected = E.low_battery_alerts(read_table(spark, parts, "device_lines")).drop("min_level")
-    same(got, expected)
+@pytest.mark.parametrize("result, open_rows, from_seq, keys, rows", [
+    (R.poll_summary, R.open_poll_lines, F.min, ["device_id", "seq"], lambda lines: lines),
+    (E.battery_alerts, E.open_readings, F.max, ["device_id", "start_seq"], lambda lines: R.battery_levels(lines, distinct=False)),
+])
+def test_results_across_micro_batches_equal_batch(spark, parts, tmp_path, result, open_rows, from_seq, keys, rows):
+    """Polls and alerts go on in later files; copies of old lines come again with the last one."""
+    folder = tmp_path / "device_lines.parquet"
+    folder.mkdir()
+    for name in sorted(os.listdir(os.path.join(parts, folder.name))):
+        os.link(os.path.join(parts, folder.name, name), folder / name)
+        if name == "part-2.parquet":
+            read_table(spark, parts, "device_lines").sample(0.1, 3).coalesce(1).write.parquet(str(tmp_path / "copies"))
+            (again,) = (tmp_path / "copies").glob("*.parquet")
+            os.link(again, folder / "part-3.parquet")
+        stream = rows(stream_table(spark, str(tmp_path), "device_lines", 1))
+        finished(results.continued_stream(stream, result, open_rows, from_seq, keys, f"{tmp_path}/t", f"{tmp_path}/c"))
+    expected = result(rows(read_table(spark, parts, "device_lines")))
+    same(results.read_updated(spark, f"{tmp_path}/t", keys, expected.schema).select(expected.columns), expected)
 
 
 @pytest.mark.parametrize("job, table, batch", [
@@ -114,11 +107,11 @@ def test_newest_file_first_equals_batch(spark, parts, tmp_path, job, table, batc
         same(got, batch(read_table(spark, str(tmp_path), table)).select(*got.columns))
 
 
-def test_stream_topic_status_equal_batch(spark, parts):
+def test_stream_topic_status_equal_batch(spark, parts, tmp_path):
     stream = windows.latest_topic_reading(stream_table(spark, parts, "topic_messages", 1))
-    got = run_changelog(spark, stream, ["device_id"])
-    expected = windows.latest_topic_reading(read_table(spark, parts, "topic_messages"))
-    same(got, expected)
+    finished(results.update_stream(stream, ["device_id"], f"{tmp_path}/t", f"{tmp_path}/c"))
+    same(results.read_updated(spark, f"{tmp_path}/t", ["device_id"], stream.schema),
+         windows.latest_topic_reading(read_table(spark, parts, "topic_messages")))
 
 
 def test_resource_mart_restart_loses_and_repeats_nothing(spark, parts):
@@ -148,53 +141,14 @@ def test_resource_mart_restart_loses_and_repeats_nothing(spark, parts):
     same(got, expected)
 
 
-def test_resource_collector_publishes_every_closed_poll(spark, parts):
-    out = tempfile.mkdtemp(prefix="fleetlens-collect-")
-    q = ingest.collect_resources(stream_table(spark, parts, "device_lines", 1), f"{out}/c",
-                                 path=f"{out}/topic")
-    q.awaitTermination()
-    assert q.exception() is None
-    got = spark.read.parquet(f"{out}/topic").select(
-        F.col("key").cast("string").alias("device_id"), F.col("offset").alias("seq"),
-        F.col("value").cast("string").alias("payload"))
-    batch = R.resource_payloads(R.resource_samples(read_table(spark, parts, "device_lines")))
-    # Every poll closed by a later trigger is published exactly as the batch job writes
-    # it; a device's last poll is published only once the watermark passes its idle gap.
-    last = batch.groupBy("device_id").agg(F.max("seq").alias("seq"))
-    closed = batch.join(last, ["device_id", "seq"], "left_anti")
-    got_rows, batch_rows = set(spark_rows(got)), set(spark_rows(batch))
-    assert set(spark_rows(closed)) <= got_rows <= batch_rows
-    assert got.count() == len(got_rows)
-
-
-def test_error_collector_equals_batch_publish(spark, parts):
-    from fleetlens.operators import lines as L
-    out = tempfile.mkdtemp(prefix="fleetlens-errors-")
-    packages = L.device_packages(read_table(spark, parts, "device_lines"))
-    q = ingest.collect_errors(stream_table(spark, parts, "device_lines", 1), packages,
-                              f"{out}/c", path=f"{out}/topic")
-    q.awaitTermination()
-    assert q.exception() is None
-    got = spark.read.parquet(f"{out}/topic").select(
-        F.col("key").cast("string").alias("device_id"), F.col("offset").alias("seq"),
-        F.col("value").cast("string").alias("payload"))
-    from fleetlens.functions import codecs
-    expected = L.package_error_lines(read_table(spark, parts, "device_lines")).select(
-        "device_id", "seq",
-        codecs.encode_json_string(F.concat("line", F.lit("\n"))).alias("payload"))
-    same(got, expected)
-
-
-def test_mart_round_trip_through_change_events(spark, parts):
-    from fleetlens.operators import feeds as FD
+def test_mart_round_trip_through_the_live_feed(spark, parts):
+    """Reading the newest document per device back from feed events equals reading the mart."""
     mart = M.resource_documents(M.decode_payloads(
         read_table(spark, parts, "topic_messages"), "Android_System_Resource").drop("topic"))
-    events = FD.to_change_events(mart, "AndroidResourceMonitoring")
-    got = FD.latest_resource(FD.resource_candidates(events)).drop("updated_at", "token")
-    best = F.max_by(F.struct("seq", "created_at", "memory_info", "cpu_usage", "battery_level"),
-                    F.struct("seq", "ingested_at"))
-    expected = mart.groupBy("device_id").agg(best.alias("d")).select("device_id", "d.*")
-    same(got, expected)
+    event = F.from_json("payload", "resource_info struct<fullDocument: struct<device_id: string, seq: bigint, "
+                        "created_at: string, memory_info: array<float>, cpu_usage: string>>")["resource_info"]["fullDocument"]
+    events = FD.live_feed(mart, "AndroidResourceMonitoring").select(event.alias("d")).select("d.*")
+    same(events.withColumn("memory_info", F.col("memory_info").cast("array<double>")), mart.select(events.columns))
 
 
 def test_capture_files_round_trip(spark):
