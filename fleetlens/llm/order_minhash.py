@@ -4,9 +4,9 @@ The k-mers of a text are numbered by occurrence, so repeats count. Their hashes
 bins; in each bin the two smallest are taken in the order in which they stand in the text and
 hashed together. A moved passage changes the pairs that a set of k-mers wouldn't notice.
 
-Every text has two sketches, one of pairs of neighbouring words and one of runs of four
-characters, since a few words say little and some scripts have no spaces. All of it is
-built-in SQL functions.
+A k-mer is three pieces of text in a row. Pieces follow from the letters alone: about a syllable of
+ASCII text, or a single character of other scripts. So one rule holds for words, for long texts without
+spaces and for scripts that have none. All of it is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PLACE_BITS = 28  # enough for the characters of the longest texts
+#: Up to three ASCII characters that are no vowels or digits with up to two that are, or one other character.
+PIECE = r"(?s)[\x00-/:-@B-DF-HJ-NP-TV-`b-df-hj-np-tv-\x7F]{1,3}[0-9AEIOUaeiou]{0,2}|[0-9AEIOUaeiou]{1,2}|."
 _PLACE = (1 << PLACE_BITS) - 1
 BIN_SHIFT = 58
 GROUP = 64  # bounds that are searched together
@@ -28,7 +30,7 @@ def _sketch(df: DataFrame, units: Column, k: int, name: str) -> DataFrame:
     """
     rest = ", ".join(f"get(u_, i + {j})" for j in range(1, k))
     return (df.withColumn("u_", units)
-            .withColumn("s_", F.expr(f"array_sort(transform(u_, (x, i) -> (xxhash64(x, {rest}) & ~{_PLACE}L) | i))"))
+            .withColumn("s_", F.expr(f"sort_array(transform(u_, (x, i) -> (xxhash64(x, {rest}) & ~{_PLACE}L) | i))"))
             .withColumn("first_", F.expr(
                 "filter(sequence(0, greatest(size(s_) - 1, 0)), "
                 f"j -> j = 0 or shiftright(get(s_, j), {PLACE_BITS}) <> shiftright(get(s_, j - 1), {PLACE_BITS}))"))
@@ -36,7 +38,7 @@ def _sketch(df: DataFrame, units: Column, k: int, name: str) -> DataFrame:
                 "case when size(first_) < size(s_) then "
                 "flatten(transform(first_, (a, i) -> sequence(1, coalesce(get(first_, i + 1), size(s_)) - a))) end"))
             .withColumn("s_", F.expr(
-                "case when number_ is null then s_ else array_sort(transform(s_, (x, j) -> if(get(number_, j) = 1, x, "
+                "case when number_ is null then s_ else sort_array(transform(s_, (x, j) -> if(get(number_, j) = 1, x, "
                 f"(xxhash64(shiftright(x, {PLACE_BITS}), get(number_, j)) & ~{_PLACE}L) | (x & {_PLACE})))) end"))
             .withColumn("s_", F.expr(
                 f"filter(s_, (x, j) -> j < 2 or shiftright(get(s_, j - 2), {BIN_SHIFT}) <> shiftright(x, {BIN_SHIFT}))"))
@@ -54,27 +56,24 @@ def _sketch(df: DataFrame, units: Column, k: int, name: str) -> DataFrame:
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``_words and ``name``_letters, the sketches of the column ``text`` (not null)."""
-    words = F.expr(f"filter(split({text}, '[ \\\\t-\\\\r]+'), x -> x <> '')")
-    letters = F.expr(f"case when {text} <> '' then split({text}, '') else cast(array() as array<string>) end")
-    return _sketch(_sketch(df, words, 2, f"{name}_words"), letters, 4, f"{name}_letters")
+    """Add ``name``, the sketch of the column ``text`` (not null)."""
+    return _sketch(df, F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), 3, name)
 
 
 def fingerprint_text(name: str) -> Column:
-    """A fingerprint as hexadecimal numbers of ten digits, word part and letter part."""
-    part = "concat_ws(' ', transform({}, x -> lpad(lower(hex(x)), 10, '0')))"
-    return F.expr(f"concat({part.format(name + '_words')}, '|', {part.format(name + '_letters')})")
+    """A fingerprint as hexadecimal numbers of ten digits."""
+    return F.expr(f"concat_ws(' ', transform({name}, x -> lpad(lower(hex(x)), 10, '0')))")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of bins filled in either fingerprint whose pairs agree, 0 to 1; two empty ones are alike."""
-    def part(kind: str) -> str:
-        x, y = f"{a}_{kind}", f"{b}_{kind}"
-        bins = "transform({}, x -> shiftright(x, 32))"
-        return (f"if(size({x}) = 0 or size({y}) = 0, 0D, size(array_intersect({x}, {y})) / "
-                f"cast(size(array_union({bins.format(x)}, {bins.format(y)})) as double))")
-    return F.expr(f"case when size({a}_words) + size({a}_letters) + size({b}_words) + size({b}_letters) = 0 then 1D "
-                  f"else greatest({part('words')}, {part('letters')}) end")
+    """About the share of k-mers that two texts have in common and in the same order, 0 to 1; empty ones are alike.
+
+    A pair agrees only if both of its k-mers do, so the share is the square root of that of agreeing pairs
+    among the bins filled in either fingerprint.
+    """
+    bins = "transform({}, x -> shiftright(x, 32))"
+    return F.expr(f"case when size({a}) + size({b}) = 0 then 1D when size({a}) = 0 or size({b}) = 0 then 0D else "
+                  f"sqrt(size(array_intersect({a}, {b})) / size(array_union({bins.format(a)}, {bins.format(b)}))) end")
 
 
 def with_next_row(df: DataFrame, key: str, tie: str, columns: list[str], buckets: int) -> DataFrame:
@@ -117,13 +116,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     rows = rows.withColumns({"key": F.expr("coalesce(cast(doc_id as long), cast(-9223372036854775808 as bigint))"),
                              "tie": F.xxhash64("text")})
     rows = with_next_row(with_fingerprint(rows, "text", "own"), "key", "tie",
-                         ["text", "own_words", "own_letters"], buckets)
+                         ["text", "own"], buckets)
     rows = (rows.withColumn("n_chars", F.length("text").cast("long"))
-            .withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 4 as int)), "
+            .withColumn("edited_text", F.expr("concat(substring(text, 1, cast(n_chars - n_chars div 4 as int)), "
                                          "substring(next_text, 1, cast(n_chars div 4 as int)))"))
             .drop("text", "next_text"))
-    rows = with_fingerprint(rows, "edited", "edited")
-    rows = rows.withColumnsRenamed({"next_own_words": "next_words", "next_own_letters": "next_letters"})
-    return rows.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+    rows = with_fingerprint(rows, "edited_text", "edited")
+    return rows.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
                        fingerprint_text("own").alias("fingerprint"), fingerprint_text("edited").alias("edited_fingerprint"),
-                       likeness("own", "edited").alias("near_edited"), likeness("own", "next").alias("near_next"))
+                       likeness("own", "edited").alias("near_edited"), likeness("own", "next_own").alias("near_next"))
