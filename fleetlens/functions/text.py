@@ -29,11 +29,11 @@ PACKAGE_PATTERN = r"package:([A-Za-z0-9_.\-]+)"
 # either right after whitespace (compact layout) or after a pid and a tid (wide layout).
 PRIORITY_PATTERN = r"^\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\s+(?:\d+\s+\d+\s+)?([VDIWEF]) "
 
-# A whole logcat line split into fields: date, time, pid, tid, priority, tag, message.
+# What stands before the message of a logcat line: date, time, pid, tid, priority, tag.
 # The tag holds no ':' and ends at the first ': '; the message is the rest of the line.
-LOGCAT_PATTERN = (
-    r"(?s)^(\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{3})(?:\s+(\d+)\s+(\d+)\s+|\s+)"
-    r"([VDIWEF]) ([^:]*): (.*)$"
+LOGCAT_HEADER_PATTERN = (
+    r"^(\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{3})(?:\s+(\d+)\s+(\d+)\s+|\s+)"
+    r"([VDIWEF]) ([^:]*): "
 )
 
 # Tag and message of an error line for the analytics jobs: the tag is the text after the

@@ -7,7 +7,7 @@ aggregated before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text
@@ -36,23 +36,20 @@ def battery_alerts(readings: DataFrame, threshold: int = LOW_BATTERY,
     Per device in seq order, an alert starts at a reading at or below the threshold whose
     previous reading was above it (or absent) and ends at the next reading above it
     (``end_seq`` NULL while open). ``min_level`` is the lowest level during the alert.
-    Every reading is tagged with the start of the latest alert at or before it; the
-    readings after an alert's end carry its start too, and the first of them ends it.
+    The readings that follow one above the threshold, up to and with the next such one, form a
+    group: its low readings are one alert, and the other one, if it has come, ends it.
     """
-    readings = (readings
-                .withColumn("_bucket", ordered.seq_bucket("seq", width))
-                .transform(lambda df: ordered.previous_row(
-                    df, ["device_id"], "_bucket", ["seq"], ["level"], distinct_on=["seq"]))
-                .withColumn("low", F.col("level") <= threshold)
-                .withColumn("starts", F.col("low") & F.coalesce(
-                    F.col("prev_level") > threshold, F.lit(True))))
-    tagged = ordered.group_start(readings, ["device_id"], "_bucket", ["seq"], "starts",
-                                 "alert")
-    return (tagged.where(F.col("alert").isNotNull())
-            .groupBy("device_id", F.col("alert.seq").alias("start_seq"))
-            .agg(F.max(F.when(F.col("starts"), F.col("captured_at"))).alias("start_at"),
-                 F.min(F.when(F.col("low"), F.col("level"))).alias("min_level"),
-                 F.min(F.when(~F.col("low"), F.col("seq"))).alias("end_seq")))
+    low = F.col("level") <= threshold
+    grouped = ordered.ordered_scan(
+        readings.withColumn("_bucket", ordered.seq_bucket("seq", width)), ["device_id"], "_bucket", ["seq"],
+        distinct_on=["seq"], running_max_before={"above": F.when(~low, F.col("seq"))})
+    return (grouped.groupBy("device_id", "above")
+            .agg(F.min(F.when(low, F.struct("seq", "captured_at"))).alias("start"),
+                 F.min(F.when(low, F.col("level"))).alias("min_level"),
+                 F.min(F.when(~low, F.col("seq"))).alias("end_seq"))
+            .where("start is not null")
+            .select("device_id", F.col("start.seq").alias("start_seq"), F.col("start.captured_at").alias("start_at"),
+                    "min_level", "end_seq"))
 
 
 def open_readings(readings: DataFrame, threshold: int = LOW_BATTERY) -> DataFrame:
@@ -118,29 +115,22 @@ def joined_sessions(moments: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
                                {"lines": F.sum, "fatal": F.sum})
 
 
-def crash_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                   bucket_seconds: int = ordered.TIME_BUCKET_SECONDS) -> DataFrame:
-    """Sessions of each device's error lines separated by at least ``gap_seconds`` quiet.
+def _all_tags(column: str) -> Column:
+    """Distinct tags of many lists; equal lists are merged before the shuffle."""
+    return F.array_distinct(F.flatten(F.collect_set(column)))
 
-    Lines are ordered by capture time, then seq.
-    """
-    errs = (error_lines(lines, distinct=False)
-            .withColumn("tag", text.error_tag("line"))
-            .withColumn("_bucket", ordered.time_bucket("captured_at", bucket_seconds)))
-    order = ["captured_at", "seq"]
-    with_prev = ordered.previous_row(errs, ["device_id"], "_bucket", order, ["captured_at"],
-                                     distinct_on=["seq"])
-    starts = F.coalesce(
-        F.unix_micros("captured_at") - F.unix_micros("prev_captured_at")
-        >= F.lit(gap_seconds * 1_000_000), F.lit(True))
-    sessions = ordered.group_start(with_prev, ["device_id"], "_bucket", order, starts,
-                                   "session")
-    return (sessions.groupBy("device_id", "session")
-            .agg(F.min("captured_at").alias("start_at"), F.max("captured_at").alias("end_at"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("priority") == "F").alias("fatal"),
-                 F.count_distinct("tag").alias("distinct_tags"))
-            .drop("session"))
+
+def crash_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each device's error lines separated by at least ``gap_seconds`` of quiet, in one scan."""
+    errors = (error_lines(lines, distinct=False)
+              .select("device_id", "seq", F.col("captured_at").alias("first_at"), F.col("captured_at").alias("last_at"),
+                      F.lit(1).cast("bigint").alias("lines"), (F.col("priority") == "F").cast("bigint").alias("fatal"),
+                      F.array_compact(F.array(text.error_tag("line"))).alias("tags"))
+              .transform(L.distinct_lines).drop("seq"))
+    sessions = ordered.joined_runs(errors, "device_id", gap_seconds * 1_000_000 - 1,
+                                   {"lines": F.sum, "fatal": F.sum, "tags": _all_tags})
+    return sessions.select("device_id", F.col("first_at").alias("start_at"), F.col("last_at").alias("end_at"), "lines",
+                           "fatal", F.size("tags").cast("bigint").alias("distinct_tags"))
 
 
 def late_line_report(lines: DataFrame, threshold_seconds: float = 60.0,

@@ -146,27 +146,24 @@ def logcat_records(lines: DataFrame) -> DataFrame:
     """Every logcat line split into layout, date, time, pid, tid, priority, tag, message.
 
     Lines that do not start with a stamp and a priority (banners, empty lines) get layout
-    'none' and NULL fields.
+    'none' and NULL fields. The whole line is matched once, for its short header; the fields
+    come from the header and the message from its length.
     """
-    p = text.LOGCAT_PATTERN
-    matched = F.coalesce(F.regexp_like("line", F.lit(p)), F.lit(False))
+    header = F.regexp_extract("line", text.LOGCAT_HEADER_PATTERN, 0)
+    found = F.col("header") != ""
 
     def group(i: int) -> Column:
-        return F.when(matched, F.regexp_extract("line", p, i))
-
-    pid = F.regexp_extract("line", p, 3)
-    wide = matched & (pid != "")
+        return F.when(found, F.regexp_extract("header", text.LOGCAT_HEADER_PATTERN, i))
     return (lines.where(F.col("channel") == "logcat")
             .select("device_id", "seq", "line")
             .transform(distinct_lines)
+            .withColumn("header", header)
+            .withColumn("pid", group(3))
             .select("device_id", "seq",
-                    F.when(wide, "wide").when(matched, "compact").otherwise("none")
-                    .alias("layout"),
-                    group(1).alias("date"), group(2).alias("time"),
-                    F.when(wide, pid.try_cast("bigint")).alias("pid"),
-                    F.when(wide, F.regexp_extract("line", p, 4).try_cast("bigint")).alias("tid"),
-                    group(5).alias("priority"), group(6).alias("tag"),
-                    group(7).alias("message")))
+                    F.when(F.col("pid") != "", "wide").when(found, "compact").otherwise("none").alias("layout"),
+                    group(1).alias("date"), group(2).alias("time"), F.col("pid").try_cast("bigint").alias("pid"),
+                    group(4).try_cast("bigint").alias("tid"), group(5).alias("priority"), group(6).alias("tag"),
+                    F.when(found, F.substring("line", F.length("header") + 1, F.length("line"))).alias("message")))
 
 
 def error_log_payloads(lines: DataFrame) -> DataFrame:

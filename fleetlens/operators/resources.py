@@ -7,7 +7,7 @@ first CPU and battery probe lines of its poll and the trigger's capture time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import codecs, text
@@ -115,6 +115,24 @@ def poll_summary(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> Dat
         F.col("battery.line").alias("battery_line"))
 
 
+def latest_polls(lines: DataFrame) -> DataFrame:
+    """The last poll of each device, as ``poll_summary`` gives it.
+
+    Finds each device's last trigger first, one row a device, and reads only the lines from there on.
+    """
+    rows = lines.select("device_id", "seq", "captured_at", "channel", "line")
+    last = rows.where(L.is_trigger()).groupBy("device_id").agg(F.max("seq").alias("last"))
+    used = (rows.where(F.col("channel").isin("top", "cpuinfo", "battery")).join(last, "device_id")
+            .where((F.col("seq") == F.col("last")) | (F.col("seq") > F.col("last")) & (L.is_cpu_probe() | L.is_battery_probe())))
+
+    def first_of(kind: Column, column: str) -> Column:
+        return F.min_by(column, F.when(kind, F.col("seq")))
+    opening = F.col("seq") == F.col("last")
+    return used.groupBy("device_id", F.col("last").alias("seq")).agg(
+        first_of(opening, "line").alias("trigger_line"), first_of(opening, "captured_at").alias("trigger_at"),
+        first_of(L.is_cpu_probe(), "line").alias("cpu_line"), first_of(L.is_battery_probe(), "line").alias("battery_line"))
+
+
 def open_poll_lines(lines: DataFrame, width: int = ordered.SEQ_BUCKET_WIDTH) -> DataFrame:
     """The lines that make up each device's latest poll, three at most: later lines may add to it."""
     latest = _polls(lines, width).groupBy("device_id").agg(

@@ -136,16 +136,12 @@ def captures_to_live_status(spark: SparkSession, root: str) -> DataFrame:
     The newest sample of each device is serialised as the collector's message, parsed
     as the mart job does (memory through 32-bit floats) and formatted as the dashboard
     prints it. Newest means largest seq, which the message round trip carries unchanged,
-    so the newest sample is chosen first (a partially aggregated grouping) and only one
-    message per device is serialised and parsed.
+    so only each device's last poll is assembled.
     """
     from fleetlens.functions import codecs
     from fleetlens.operators import feeds as FD
 
-    samples = R.resource_samples(_lines(spark, root))
-    newest = (samples.groupBy("device_id")
-              .agg(F.max_by(F.struct(*samples.columns), F.col("seq")).alias("s"))
-              .select("s.*"))
+    newest = R.samples_of(R.latest_polls(_lines(spark, root)))
     parsed = codecs.parse_resource(F.col("payload"))
     latest = R.resource_payloads(newest).select(
         "device_id", "seq", parsed["created_at"].alias("created_at"),
