@@ -14,7 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,9 @@ from fleetlens.llm.crf import Chain, fit, viterbi
 SAMPLE_PAGES = 1000
 SAMPLE_CHARS = 100_000  # a longer page does not serve for training
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
-                  r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|</[^>]*(?:>|\Z)|<\Z", re.S)
+#: A quote opens a value only right after the equals sign; elsewhere it is a letter like others.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)"
+                  r"|</[^>]*(?:>|\Z)|<\Z", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "iframe"}
 #: Elements whose text is never main text, with the pattern of their tags.
@@ -76,11 +77,10 @@ def _after_raw(page: str, at: int, name: str) -> int:
 
 def _parts(found: re.Match) -> tuple[str, str, str]:
     """Slash of an end tag, name in small letters, and the rest of a tag; no name for comments and the like."""
-    end, name, rest = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
-    return end or "", (name or "").lower(), rest or ""
+    return found[1] or "", (found[2] or "").lower(), found[3] or ""
 
 
-def _after_control(page: str, at: int, control: str, around: set[str]) -> int:
+def _after_control(page: str, at: int, control: str, around: Counter[str]) -> int:
     """Where a button, list of choices or drawing that opened before ``at`` ends.
 
     That is its end tag or the end tag of an element ``around`` it. If it was left open, the
@@ -96,7 +96,7 @@ def _after_control(page: str, at: int, control: str, around: set[str]) -> int:
             inside[name] -= 1
         elif end and name == control:
             return at
-        elif end and (left_open or name in around) or left_open and name in _ENDS_CONTROL:
+        elif end and (left_open or around[name]) or left_open and name in _ENDS_CONTROL:
             return found.start()
         elif name and not end and not rest.endswith("/"):
             if name in _RAW:
@@ -127,6 +127,7 @@ def _cues(tag: str, rest: str, around: frozenset[int], apart: bool) -> tuple[fro
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order; broken markup and cut pages are read as far as they go."""
     stack: list[tuple[str, frozenset[int], bool]] = []
+    opened: Counter[str] = Counter()  # elements on the stack
     parts: list[str] = []
     tag, linked, in_link, at = "", 0, False, 0
 
@@ -154,7 +155,7 @@ def blocks(page: str) -> Iterator[Block]:
             parts.append(" ")
         elif name in _CONTROLS:
             if not end and not rest.endswith("/"):
-                at = _after_control(page, at, name, {n for n, _, _ in stack})
+                at = _after_control(page, at, name, opened)
             parts.append(" ")
         elif name in _INLINE:
             in_link = not end if name == "a" else in_link
@@ -167,11 +168,13 @@ def blocks(page: str) -> Iterator[Block]:
             if name in _LEAF or name in _VOID:
                 continue
             if end:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == name:
-                        del stack[i:]
+                while opened[name]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
                         break
             else:
+                opened[name] += 1
                 _, around, apart = stack[-1] if stack else ("", frozenset(), False)
                 stack.append((name, *_cues(name, rest, around, apart)))
     yield from closed()
@@ -179,12 +182,11 @@ def blocks(page: str) -> Iterator[Block]:
 
 def block_features(found: list[Block]) -> np.ndarray:
     """A row for each block: ancestors' kinds, own tag, text, and the text of the blocks around it."""
-    own = np.zeros((len(found), len(CUES) + 4))
-    main = _CUE["main"]
+    own = np.zeros((len(found), len(CUES) + 3))
     text = np.zeros((len(found) + 2, _TEXT_FEATURES))
     for i, block in enumerate(found):
         own[i, list(block.cues)] = 1
-        own[i, len(CUES):] = block.tag == "li", block.tag[:1] == "h" and block.tag[1:].isdigit(), block.tag in ("p", ""), block.cues == {main}
+        own[i, len(CUES):] = block.tag == "li", block.tag[:1] == "h" and block.tag[1:].isdigit(), block.tag in ("p", "")
         size = len(block.text)
         words = block.text.count(" ") + 1
         text[i + 1] = (min(size, 2000) / 500, size < 25, words < 4, min(1.0, block.linked / size), block.text[-1] in ".!?:\"",
@@ -236,7 +238,8 @@ def train_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Chain:
     """A chain fitted to at most ``sample`` pages (page_id, html) with a marked article, and to the layouts.
 
     In those pages a block is main text if it stands in the article and in none of the other
-    kinds of containers. Pages are chosen by a hash of page_id.
+    kinds of containers. Pages are chosen by a hash of page_id. Every second one is also shown without
+    the marks of its article, so that the chain learns to do without them.
     """
     fit_for_use = f"length(html) <= {SAMPLE_CHARS} and (html like '%<article%' or html like '%<main%')"
     chosen = (pages.where(fit_for_use).select("page_id").distinct()
@@ -245,6 +248,7 @@ def train_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Chain:
             .agg(F.min("html").alias("html")).orderBy("page_id").collect())
     main = _CUE["main"]
     labelled = [(found, [b.cues == {main} for b in found]) for r in rows if (found := list(blocks(r["html"])))]
+    labelled += [([replace(b, cues=b.cues - {main}) for b in found], labels) for found, labels in labelled[::2]]
     texts = sorted({b.text[:600].replace("{", "(") for found, labels in labelled for b, y in zip(found, labels) if y})
     labelled += _training_pages(texts)
     features = np.vstack([block_features(found) for found, _ in labelled])
