@@ -19,9 +19,15 @@ from fleetlens.llm.tables import corpus_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the line model, trained on all labels, takes for good ones."""
+    """Documents that the line model, trained on all labels, takes for good ones.
+
+    Null and empty texts are judged as any other; repeated rows stay. Columns named like those of the
+    score keep their own values.
+    """
     model = train_quality(docs, corpus_table(spark, root, "labels"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    own = {c: f"_own_{c}" for c in ("score", "predicted") if c in docs.columns}
+    kept = score_quality(docs.withColumnsRenamed(own), model).where("predicted = 1")
+    return kept.select([own.get(c, c) for c in docs.columns]).toDF(*docs.columns)
 
 
 def row_key() -> Column:
@@ -54,7 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token table of the documents, with the place and checksum of each."""
+    """The token table of the documents, with the place and checksum of each.
+
+    A null text is an empty one; repeated rows and ids each have a place of their own.
+    """
     return token_table(docs, tokenizer_path())
 
 
