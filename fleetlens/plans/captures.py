@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens import schemas
 from fleetlens.operators import lines as L
 from fleetlens.operators import resources as R
 from fleetlens.session import job_folder, prepare
-from fleetlens.sources import marts
+from fleetlens.sources import batch_log, marts
 from fleetlens.sources.tables import read_table
 
 
@@ -111,8 +112,6 @@ def captures_to_resource_topic(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the published messages as ``(device_id, seq, payload)``.
     """
-    from fleetlens import schemas
-
     payloads = R.resource_payloads(R.resource_samples(_lines(spark, root)))
     return _publish(spark, payloads, schemas.RESOURCE_TOPIC,
                     f"{_folder(spark, 'captures_to_resource_topic', root)}/topic")
@@ -120,7 +119,6 @@ def captures_to_resource_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def captures_to_error_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish error lines naming an installed package, JSON-encoded with their newline."""
-    from fleetlens import schemas
     from fleetlens.functions import codecs
 
     payloads = L.package_error_lines(_lines(spark, root)).select(
@@ -167,8 +165,7 @@ def capture_ingest(spark: SparkSession, root: str) -> DataFrame:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    return spark.read.parquet(f"{folder}/table").select(
-        "device_id", "seq", "captured_at", "channel", "line")
+    return batch_log.read_batches(spark, f"{folder}/table", schemas.DEVICE_LINES).select(schemas.DEVICE_LINES.names)
 
 
 def import_capture_files(spark: SparkSession, files: str) -> DataFrame:

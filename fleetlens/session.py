@@ -95,7 +95,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 # Layout of the jobs' checkpoints and tables. A checkpoint only fits the query shape that
 # wrote it, so this number changes whenever a stateful job's plan changes; older folders
 # are then left alone and new ones started.
-STATE_LAYOUT = 9
+STATE_LAYOUT = 10
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

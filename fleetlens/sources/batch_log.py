@@ -26,7 +26,7 @@ MERGED = 16
 BATCH_COLUMN = "_batch"
 Settle = Callable[[DataFrame], DataFrame]
 
-_NAME = re.compile(r"(\d+)-(\d+)-level(\d+)-[0-9a-f]+$")
+_NAME = re.compile(r"batches=(\d+)-(\d+)-level(\d+)-[0-9a-f]+$")
 
 
 class Table(NamedTuple):
@@ -48,28 +48,34 @@ def tables(spark: SparkSession, path: str) -> list[Table]:
     return kept
 
 
-def _write(results: DataFrame, path: str, first: int, last: int, level: int) -> None:
-    results.write.parquet(f"{path}/{first}-{last}-level{level}-{uuid.uuid4().hex}")
+def _write(results: DataFrame, path: str, first: int, last: int, level: int, partition_by: Sequence[str] = ()) -> None:
+    results.write.partitionBy(*partition_by).parquet(f"{path}/batches={first}-{last}-level{level}-{uuid.uuid4().hex}")
 
 
-def add_batch(results: DataFrame, path: str, batch_id: int, settle: Settle | None = None) -> None:
+def add_batch(results: DataFrame, path: str, batch_id: int, settle: Settle | None = None,
+              partition_by: Sequence[str] = ()) -> None:
     """Keep the results of one micro-batch, unless the log has them.
 
     With ``settle`` tables are merged: it must give the same from its own results as from the
-    rows behind them.
+    rows behind them. Without it tables may be partitioned.
     """
     spark = results.sparkSession
     if any(t.first <= batch_id <= t.last for t in tables(spark, path)):
         return
-    _write(results, path, batch_id, batch_id, 0)
+    _write(results, path, batch_id, batch_id, 0, partition_by)
     while settle and len(ends := tables(spark, path)[-MERGED:]) == MERGED and len({t.level for t in ends}) == 1:
-        _write(settle(spark.read.parquet(*[t.path for t in ends])), path, ends[0].first, ends[-1].last, ends[0].level + 1)
+        _write(settle(read_tables(spark, path, ends)), path, ends[0].first, ends[-1].last, ends[0].level + 1)
+
+
+def read_tables(spark: SparkSession, path: str, found: Sequence[Table]) -> DataFrame:
+    """The results in some tables of the log."""
+    return spark.read.option("basePath", path).parquet(*[t.path for t in found]).drop("batches")
 
 
 def read_batches(spark: SparkSession, path: str, schema, after: int = -1) -> DataFrame:
     """The results of all micro-batches, or of those ``after`` a batch; ``schema`` is for a log without any."""
-    found = [t.path for t in tables(spark, path) if t.first > after]
-    return spark.read.parquet(*found) if found else spark.createDataFrame([], schema)
+    found = [t for t in tables(spark, path) if t.first > after]
+    return read_tables(spark, path, found) if found else spark.createDataFrame([], schema)
 
 
 def newest(keys: Sequence[str]) -> Settle:

@@ -6,9 +6,13 @@ would take as much for a few hundred. A busy device has as many rows as it has s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources import batch_log
+
 SCHEMA = "device_id string, range bigint, bits binary"
 
 
@@ -23,6 +27,18 @@ def joined_bits(bits: DataFrame) -> DataFrame:
     return bits.groupBy("device_id", "range").agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
+def bits_of(spark: SparkSession, log: str, batches: Iterable[tuple[int, str]], device: Column) -> DataFrame:
+    """The bits of all written ``batches`` (number, path of a table with ``device`` and seq).
+
+    They are kept in ``log``, so each table is read once. Numbers rise.
+    """
+    known = batch_log.tables(spark, log)
+    for number, path in batches:
+        if not known or number > known[-1].last:
+            batch_log.add_batch(seen_bits(spark.read.parquet(path).select(device.alias("device_id"), "seq")), log, number, joined_bits)
+    return batch_log.read_batches(spark, log, SCHEMA)
+
+
 def unseen(rows: DataFrame, bits: DataFrame) -> DataFrame:
     """The rows whose (device_id, seq) has no bit yet; a null device is one of its own."""
     known = joined_bits(bits).toDF("_device", "_range", "_bits")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
-from fleetlens.sources import batch_log, seen
+from fleetlens.sources import seen
 from fleetlens.sources.marts import finished_folders
 from fleetlens.sources.tables import read_table, stream_table
 
@@ -87,17 +87,6 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
-def _seen(spark: SparkSession, path: str) -> DataFrame:
-    """Bits of the messages that the topic has; those of new batches are added first."""
-    log = f"{path}-seen"
-    known = batch_log.tables(spark, log)
-    for number, folder in enumerate(sorted(finished_folders(spark, path))):
-        if not known or number > known[-1].last:
-            sent = spark.read.parquet(folder).select(F.col("key").cast("string").alias("device_id"), "seq")
-            batch_log.add_batch(seen.seen_bits(sent), log, number, seen.joined_bits)
-    return batch_log.read_batches(spark, log, seen.SCHEMA)
-
-
 def append_new(payloads: DataFrame, topic: str, path: str) -> None:
     """Append the messages ``(device_id, seq, payload)`` that the file-backed topic lacks.
 
@@ -108,12 +97,13 @@ def append_new(payloads: DataFrame, topic: str, path: str) -> None:
     batch. One writer at a time.
     """
     spark = payloads.sparkSession
-    number = len(finished_folders(spark, path))
+    written = sorted(finished_folders(spark, path))
+    number = len(written)
     if number >= 1 << (63 - TASK_BITS - PLACE_BITS):
         raise ValueError(f"no offsets left in {path}")
     new = payloads.dropDuplicates(["device_id", "seq"])
     if number:
-        new = seen.unseen(new, _seen(spark, path))
+        new = seen.unseen(new, seen.bits_of(spark, f"{path}-seen", enumerate(written), F.col("key").cast("string")))
     tasks = min(1 << TASK_BITS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = ["partition", "key", "seq"]
     new = new.select(F.col("device_id").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"),

@@ -24,7 +24,7 @@ from fleetlens.functions import codecs
 from fleetlens.operators import feeds as FD
 from fleetlens.operators import lines as L
 from fleetlens.operators import messages as M
-from fleetlens.sources import batch_log, marts
+from fleetlens.sources import batch_log, marts, seen
 from fleetlens.streaming import results
 
 
@@ -60,16 +60,22 @@ def capture_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: st
                    available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Ingest capture lines: valid rows once each, partitioned by channel; others quarantined.
 
-    De-duplication remembers every ``(device_id, seq)``, without a watermark: one phone with
-    a clock in the future would move it past the rows of all others, which would be lost.
+    A line counts once however late its copies come. What was ingested is kept as one bit a line
+    (``sources.seen``), not as state of the stream. Both tables are read with ``batch_log.read_batches``
+    or, for the quarantine, as plain Parquet.
     """
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        before = [(t.first, t.path) for t in batch_log.tables(spark, table) if t.first < number]
+        new = batch.dropDuplicates(["device_id", "seq"])
+        if before:
+            new = seen.unseen(new, seen.bits_of(spark, f"{table}-seen", before, F.col("device_id")))
+        batch_log.add_batch(new, table, number, partition_by=["channel"])
+
     checked = capture_validity(lines)
-    valid = (checked.where(F.col("reason").isNull()).drop("reason")
-             .dropDuplicates(["device_id", "seq"]))
-    bad = checked.where(F.col("reason").isNotNull())
-    q1 = marts.append_stream(valid, table, f"{checkpoint}/table", partition_by=["channel"],
-                             available_now=available_now)
-    q2 = marts.append_stream(bad, quarantine, f"{checkpoint}/quarantine",
+    q1 = marts.append_to_mart(checked.where(F.col("reason").isNull()).drop("reason"), table, f"{checkpoint}/table", write,
+                              available_now=available_now)
+    q2 = marts.append_stream(checked.where(F.col("reason").isNotNull()), quarantine, f"{checkpoint}/quarantine",
                              available_now=available_now)
     return q1, q2
 

@@ -67,7 +67,7 @@ def continued_stream(df: DataFrame, result: Settle, open_rows: Settle, from_seq:
         before = [t for t in batch_log.tables(spark, carried) if t.last < number]
         rows = batch
         if before:
-            kept = spark.read.parquet(before[-1].path)
+            kept = batch_log.read_tables(spark, carried, before[-1:]).select(batch.columns)
             known = kept.groupBy(F.col("device_id").alias("_device")).agg(from_seq("seq").alias("_from"))
             fresh = batch.join(known, F.col("device_id") == F.col("_device"), "left").where("_from is null or seq > _from")
             rows = fresh.select(batch.columns).unionByName(kept)
