@@ -2,10 +2,10 @@
 
 Each job takes a streaming DataFrame (a file stream or Kafka), an output location and a
 checkpoint folder, and returns the running ``StreamingQuery``. Stateless jobs append
-through the file sink (exactly-once with the checkpoint); stateful jobs run in update
-mode and log each micro-batch by its id, so the newest row per key is the result.
+through the file sink (exactly-once with the checkpoint); others keep the results of each
+micro-batch in a log.
 
-- ``ingest``: topic-to-mart jobs, capture ingest, change-feed tail, live status.
-- ``stateful``: per-device state with ``applyInPandasWithState`` (polls, alerts).
-- ``windows``: event-time windows, sessions and de-duplication with watermarks.
+- ``ingest``: topic-to-mart jobs, capture ingest, change-feed tail, live feed, live status.
+- ``results``: results that change as rows arrive, or that span micro-batches (polls, alerts).
+- ``windows``: event-time windows, sessions and de-duplication.
 """
