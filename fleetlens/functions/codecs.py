@@ -43,28 +43,27 @@ def is_object(payload: Column) -> Column:
     return F.coalesce(payload.rlike(r"^\s*\{") & parse_json_value(payload).isNotNull(), F.lit(False))
 
 
-def parse_object(payload: Column, schema: str) -> Column:
+def parse_object(payload: Column, schema: str, read: Column | None = None) -> Column:
     """A payload that is exactly one JSON object, read against ``schema``.
 
     Field names are case-sensitive. Anything else, also an object that more text follows, gives
-    a struct of NULLs, never an error.
+    a struct of NULLs, never an error. ``read`` is what to read instead of a valid payload.
     """
-    return F.from_json(F.when(payload.isNull() | is_object(payload), payload).otherwise(F.lit("{")), schema, STRICT_JSON)
+    read = payload if read is None else read
+    return F.from_json(F.when(payload.isNull() | is_object(payload), read).otherwise(F.lit("{")), schema, STRICT_JSON)
+
+
+#: A number where a resource message should have text.
+BARE_NUMBER = r'("(?:created_at|cpu_usage|battery_level)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 
 
 def parse_resource(payload: Column, schema: str = schemas.RESOURCE_MESSAGE) -> Column:
     """A resource message read against its schema (see ``parse_object``).
 
-    A JSON number read into a text field keeps its text: 7.50 gives '7.50', where the parser
-    alone gives '7.5'.
+    A JSON number in a text field keeps its text: it is put in quotes first, since the parser alone
+    gives '7.5' for 7.50.
     """
-    parsed = parse_object(payload, schema)
-    for field in ("created_at", "cpu_usage", "battery_level"):
-        written = F.try_element_at(
-            F.regexp_extract_all(payload, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)), F.lit(-1))
-        same = written.try_cast("double") == parsed[field].try_cast("double")
-        parsed = parsed.withField(field, F.when(same, written).otherwise(parsed[field]))
-    return parsed
+    return parse_object(payload, schema, F.regexp_replace(payload, BARE_NUMBER, '$1"$2"'))
 
 
 def memory_array(memory: Column) -> Column:

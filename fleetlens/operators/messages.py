@@ -112,8 +112,9 @@ def parsed_resources(messages: DataFrame) -> DataFrame:
     recs = (messages.where((F.col("topic") == schemas.RESOURCE_TOPIC) & F.col("key").isNotNull())
             .groupBy("key", "value").agg(first)
             .select("key", "value", "_first.*"))
-    parsed = codecs.parse_resource(F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)
-    return recs.select(
+    parsed = F.col("parsed")
+    return recs.withColumn("parsed", codecs.parse_resource(
+        F.col("value").cast("string"), schemas.RESOURCE_MESSAGE_DOUBLE)).select(
         F.col("key").cast("string").alias("device_id"), "partition", "offset", "timestamp",
         parsed["created_at"].alias("created_at"),
         parsed["memory_info"]["Total"].alias("total_gb"),
