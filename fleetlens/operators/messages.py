malformed_resource_messages: parse each message once and validate in one pass

Symptom: Validation took 6,921 CPU seconds for each GB of messages, nearly all of it in the two writes.
Evidence: The optimizer moved the filters on the reason below the parsing, so every field test parsed the JSON text again, and each of the two tables validated the whole topic anew.
Fix: The parsed document is a column of its own, and the validated messages are kept on disk while the resource mart and the quarantine table are written from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1475 -> 307 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.29 GB, longest task 70 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7733 -> 869 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.75 GB, longest task 200 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1454 -> 321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.29 GB, longest task 67 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -143,8 +143,11 @@ def validate_resource(payloads: DataFrame) -> DataFrame:
     'missing_field' (a field absent; names are case-sensitive), 'bad_memory' (memory_info
     neither null nor an object of numeric Total, Used, Free), 'bad_number' (cpu_usage or
     battery_level not a decimal number given as text or number).
+
+    Each payload is parsed once. A filter on ``reason`` would be moved below the parsing and repeat
+    it for every test, so keep the result (``persist``) before filtering.
     """
-    doc = codecs.parse_json_value(F.col("payload"))
+    doc = F.col("_doc")
     fields = ["created_at", "memory_info", "cpu_usage", "battery_level"]
     present = [F.variant_get(doc, f"$.{f}", "variant").isNotNull() for f in fields]
     mem = F.variant_get(doc, "$.memory_info", "variant")
@@ -164,7 +167,7 @@ def validate_resource(payloads: DataFrame) -> DataFrame:
               .when(~(present[0] & present[1] & present[2] & present[3]), "missing_field")
               .when(~F.coalesce(mem_ok, F.lit(False)), "bad_memory")
               .when(~(number_ok("cpu_usage") & number_ok("battery_level")), "bad_number"))
-    return payloads.withColumn("reason", reason)
+    return payloads.withColumn("_doc", codecs.parse_json_value(F.col("payload"))).withColumn("reason", reason).drop("_doc")
 
 
 RESEND_WINDOW_SECONDS = 10

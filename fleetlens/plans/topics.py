@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +70,17 @@ def malformed_resource_messages(spark: SparkSession, root: str) -> DataFrame:
     are written to the resource mart. Returns the quarantine rows.
     """
     folder = job_folder(spark, "malformed_resource_messages", _source(root))
+    # both tables are written from one pass of validation
     checked = M.validate_resource(M.decode_payloads(_messages(spark, root),
-                                                    schemas.RESOURCE_TOPIC))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        "partition", "seq", "device_id", "reason", "payload")
-    valid = M.resource_documents(checked.where(F.col("reason").isNull()))
-    marts.write_snapshot(spark, f"{folder}/resource_mart", valid)
-    return marts.write_snapshot(spark, f"{folder}/quarantine", quarantine)
+                                                    schemas.RESOURCE_TOPIC).drop("topic")).persist(StorageLevel.DISK_ONLY)
+    try:
+        quarantine = checked.where(F.col("reason").isNotNull()).select(
+            "partition", "seq", "device_id", "reason", "payload")
+        valid = M.resource_documents(checked.where(F.col("reason").isNull()))
+        marts.write_snapshot(spark, f"{folder}/resource_mart", valid)
+        return marts.write_snapshot(spark, f"{folder}/quarantine", quarantine)
+    finally:
+        checked.unpersist()
 
 
 def resource_mart_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from fleetlens import schemas
 from fleetlens.functions import codecs
 from fleetlens.operators import approx, rollups
 from fleetlens.operators import messages as M
+from fleetlens.plans import topics
+from fleetlens.sources import marts
 from fleetlens.streaming import windows
 
 GOOD = '{"created_at": "2026-03-02 10:00:00", "memory_info": {"Total": 4, "Used": 1, "Free": 3}, "cpu_usage": "7.5", "battery_level": "80"}'
@@ -59,3 +61,20 @@ def test_numbers_keep_their_text(spark):
     rows = records(spark, [GOOD.replace('"7.5"', n).replace('"80"', f'"{n}"') for n in numbers])
     found = M.resource_documents(M.decode_payloads(rows)).orderBy("seq").select("cpu_usage", "battery_level").collect()
     assert [tuple(r) for r in found] == [(n, n) for n in numbers]
+
+
+def test_messages_are_parsed_once_to_be_validated(spark, tmp_path, monkeypatch):
+    null, cut = records(spark, [""]).withColumn("value", F.lit(None).cast("binary")), records(spark, [GOOD, GOOD, GOOD[:-1]])
+    null.union(cut).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    plans, write = [], marts.write_snapshot
+
+    def written(spark, path, df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(spark, path, df)
+
+    monkeypatch.setattr(marts, "write_snapshot", written)
+    quarantine = topics.malformed_resource_messages(spark, str(tmp_path))
+    assert sorted(r.reason for r in quarantine.collect()) == ["bad_json", "null_value"]
+    filters = [line for plan in plans for line in plan.splitlines() if "Filter" in line]
+    assert len(plans) == 2 and filters and not any("parseJson" in line for line in filters)
+    assert all("InMemoryRelation" in plan for plan in plans)
