op7_surrogate_documents: try patterns only where personal data can begin

Symptom: Replacing personal data took 1,360 CPU seconds for each GB of documents.
Evidence: Nearly all of it was one large pattern, tried at every character of every text in three scans; most texts have no personal data.
Fix: Mail addresses are only looked for in texts with an @, and the other patterns only at a digit, a plus sign, a bracket or the first letter of a title. What is found stays the same.
Effect: at 0.6 GB of input CPU 1174 -> 302 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 13981 -> 2091 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 18.27 GB, longest task 114 -> 19 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 547 -> 262 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -12,7 +12,7 @@ whom the document never names with a title is not found. All of it is built-in S
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import stored
@@ -28,7 +28,10 @@ KINDS = {
 }
 TRIES = 30  # hashes for a value whose surrogate is taken
 IS_NAME = r"value not like '%@%' and value rlike '^\\p{L}.* '"
-PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+#: All but mail addresses begin with one of a few characters; only there are their patterns tried.
+BEGINNING = "(?=[0-9+(" + "".join(sorted({title[0] for title in f"{MALE}|{FEMALE}".split("|")})) + "])"
+OTHERS = f"{BEGINNING}(?:" + "|".join(f"(?:{p})" for kind, p in KINDS.items() if kind != "email") + ")"
+PATTERN = f"(?:{KINDS['email']})|{OTHERS}"
 #: First names by script and gender.
 FIRST_NAMES = {
     ("latin", "male"): "Adam Bruno Carl David Erik Felix Hugo Ivan Jonas Leon Martin Oscar Paul Robert Simon Victor",
@@ -116,6 +119,11 @@ def _name_words(places: DataFrame) -> DataFrame:
                     F.col("word").alias("value")))
 
 
+def has_personal_data(text: Column) -> Column:
+    """Whether ``PATTERN`` is found in the text; mail addresses are only looked for in texts with an @."""
+    return (text.contains("@") & text.rlike(KINDS["email"])) | text.rlike(OTHERS)
+
+
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of replacements.
 
@@ -125,7 +133,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     pattern = F.lit(PATTERN)
     docs = docs.drop("n_replaced")
     found = F.regexp_extract_all("text", pattern, F.lit(0))
-    marked = docs.withColumn("text_id_", F.when(F.col("text").rlike(PATTERN), F.sha2("text", 256)))
+    marked = docs.withColumn("text_id_", F.when(has_personal_data(F.col("text")), F.sha2("text", 256)))
     texts = marked.where("text_id_ is not null").select("text_id_", F.posexplode(found).alias("at", "value"))
     places = stored(texts.distinct(), "personal-data")
     words = _name_words(places)

@@ -6,10 +6,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import jobs
 from fleetlens.llm.latent_search import leaked_items
-from fleetlens.llm.surrogates import replace_personal_data, surrogate_table
+from fleetlens.llm.surrogates import KINDS, PATTERN, has_personal_data, replace_personal_data, surrogate_table
 from tests.llm.test_corpus import table, words
 
 
@@ -54,3 +55,18 @@ def test_without_a_key_nobody_can_repeat_the_surrogates(spark, tmp_path):
     finally:
         spark.conf.unset("spark.fleetlens.surrogate.key")
     assert first == second
+
+
+def test_texts_are_searched_where_personal_data_can_begin(spark):
+    found = ["a_b@mail.example.org", "10.20.30.40", "4000 1234 5678 9010", "(030) 123 4567", "+49 30 1234567", "555-123-4567",
+             "Mr. Ray Doe", "Herr Doe", "Frau Doe", "Señora Doe", "Господин Петров", "Госпожа Петрова", "+1 555 5555a@b.example"]
+    clean = [None, "", "a@b", "@", "1.2.3", "Mr ray", "HMr Doe", "in 2026 (12) + 3", "x10.20.30.40.50"]
+    texts = [(form.format(t) if t else t, t in found) for t in found + clean for form in ("{}", "see {}, and", "x\n{}\n")]
+    rows = spark.createDataFrame(texts, "text string, found boolean")
+    plain = "|".join(f"(?:{p})" for p in KINDS.values())
+    got = rows.select("text", "found", has_personal_data(F.col("text")).alias("has"), *[
+        F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(n) for n, p in (("now", PATTERN), ("all", plain))]).collect()
+    assert all(bool(r.has) == r.found and r.now == r["all"] for r in got)
+    plan = replace_personal_data(rows.select("text"), "key")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "RLIKE(text#" in line]
+    assert filters and all("Contains(text" in line for line in filters)
