capture_file_import: check each line once whether it is a whole JSON object

Symptom: Importing capture files took 1,037 CPU seconds for each GB of capture lines.
Evidence: The import stage took 42 of 53 CPU seconds; its plan tested every line's JSON twice, once to read the fields and once to tell broken lines apart.
Fix: The outcome of the test is a column that both uses share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 697 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4728 -> 2809 s, shuffle 7.89 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 28.37 -> 28.37 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 988 -> 644 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -43,14 +43,16 @@ def is_object(payload: Column) -> Column:
     return F.coalesce(payload.rlike(r"^\s*\{") & parse_json_value(payload).isNotNull(), F.lit(False))
 
 
-def parse_object(payload: Column, schema: str, read: Column | None = None) -> Column:
+def parse_object(payload: Column, schema: str, read: Column | None = None, whole: Column | None = None) -> Column:
     """A payload that is exactly one JSON object, read against ``schema``.
 
     Field names are case-sensitive. Anything else, also an object that more text follows, gives
-    a struct of NULLs, never an error. ``read`` is what to read instead of a valid payload.
+    a struct of NULLs, never an error. ``read`` is what to read instead of a valid payload;
+    ``whole`` is the result of ``is_object``, if a column has it already.
     """
     read = payload if read is None else read
-    return F.from_json(F.when(payload.isNull() | is_object(payload), read).otherwise(F.lit("{")), schema, STRICT_JSON)
+    whole = is_object(payload) if whole is None else whole
+    return F.from_json(F.when(payload.isNull() | whole, read).otherwise(F.lit("{")), schema, STRICT_JSON)
 
 
 #: A number where a resource message should have text.

@@ -34,7 +34,7 @@ def read_capture_text(spark: SparkSession, path: str) -> DataFrame:
     such as the last line of a writer that was interrupted, gives only ``raw``, its unchanged text.
     """
     fields = "device_id string, seq bigint, captured_at string, channel string, line string"
-    lines = spark.readStream.option("lineSep", "\n").text(path).withColumn("row", codecs.parse_object(F.col("value"), fields))
-    whole = codecs.is_object(F.col("value"))
-    return lines.select("row.device_id", "row.seq", F.col("row.captured_at").try_cast("timestamp").alias("captured_at"),
-                        "row.channel", "row.line", F.when(~whole, F.col("value")).alias("raw"))
+    lines = spark.readStream.option("lineSep", "\n").text(path).withColumn("whole", codecs.is_object(F.col("value")))
+    rows = lines.withColumn("row", codecs.parse_object(F.col("value"), fields, whole=F.col("whole")))
+    return rows.select("row.device_id", "row.seq", F.col("row.captured_at").try_cast("timestamp").alias("captured_at"),
+                       "row.channel", "row.line", F.when(~F.col("whole"), F.col("value")).alias("raw"))
