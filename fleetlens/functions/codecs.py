capture_file_import: test a line's JSON a second way only if it has a ']'

Symptom: The import still took 760 CPU seconds for each GB of capture lines, most of it in testing their JSON.
Evidence: Each line was parsed as an element of an array and as a field of an object, though only text with a ']' can end the array early; 3% of the lines have one.
Fix: Other text is parsed as the element of an array alone. Jobs that read resource messages use the same test and give the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 697 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4728 -> 2809 s, shuffle 7.89 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 28.37 -> 28.37 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 988 -> 644 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -39,8 +39,15 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_object(payload: Column) -> Column:
-    """Whether the payload is exactly one JSON object; false for NULL."""
-    return F.coalesce(payload.rlike(r"^\s*\{") & parse_json_value(payload).isNotNull(), F.lit(False))
+    """Whether the payload is exactly one JSON object; false for NULL.
+
+    Text without a ']' can't end an array early, so it is only read as the element of one (see
+    ``parse_json_value``).
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    ended = ~payload.contains("]") | parse_json_value(payload).isNotNull()
+    return F.coalesce(payload.rlike(r"^\s*\{") & alone & ended, F.lit(False))
 
 
 def parse_object(payload: Column, schema: str, read: Column | None = None, whole: Column | None = None) -> Column:

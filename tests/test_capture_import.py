@@ -24,3 +24,4 @@ def test_each_line_is_checked_once(spark, tmp_path, capsys):
     read_capture_text(spark, str(tmp_path)).explain()
     checks = [line for line in capsys.readouterr().out.splitlines() if "parseJson" in line]
     assert len(checks) == 1 and "from_json" not in checks[0]
+    assert "Contains(value#" in checks[0]  # only text with a ']' is read a second way
